@@ -9,6 +9,7 @@ name over any snapshot of the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendwatch import DEFAULT_AS_OF
 from lendwatch.operators import call_center as cc
@@ -232,3 +233,94 @@ def default_counts_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payment_defaults_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pay.payment_defaults_by_store(_loans(spark, tables_dir), _payments(spark, tables_dir))
+
+
+# Dashboard -----------------------------------------------------------------
+
+
+def _store_root(spark: SparkSession, store_root: str | None, name: str) -> str:
+    from lendwatch.workspace import scratch_dir
+
+    return store_root or scratch_dir(spark, name)
+
+
+def dashboard_refresh(
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, store_root: str | None = None
+) -> DataFrame:
+    """Refresh all fifteen slots and return the published points."""
+    from lendwatch.plans import dashboard as db
+    from lendwatch.sources import load_relations
+
+    store = db.refresh(spark, load_relations(spark, tables_dir), _store_root(spark, store_root, "dashboard"), as_of)
+    return db.published_series(store)
+
+
+def _screen_refresh(spark, tables_dir, screen, as_of, store_root):
+    from lendwatch.plans import dashboard as db
+    from lendwatch.sources import load_relations
+
+    root = _store_root(spark, store_root, "dashboard")
+    store = db.refresh(spark, load_relations(spark, tables_dir), root, as_of, screens=(screen,))
+    return db.published_series(store, screens=(screen,))
+
+
+def screen1_refresh(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, store_root: str | None = None):
+    return _screen_refresh(spark, tables_dir, "screen1", as_of, store_root)
+
+
+def screen2_refresh(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, store_root: str | None = None):
+    return _screen_refresh(spark, tables_dir, "screen2", as_of, store_root)
+
+
+def screen4_refresh(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, store_root: str | None = None):
+    return _screen_refresh(spark, tables_dir, "screen4", as_of, store_root)
+
+
+def dashboard_series(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The fifteen series in long form, computed without publishing."""
+    from lendwatch.plans import dashboard as db
+    from lendwatch.sources import load_relations
+
+    return db.dashboard_series(load_relations(spark, tables_dir), as_of)
+
+
+def dashboard_document(
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, store_root: str | None = None
+) -> DataFrame:
+    """Refresh all slots, write the nested JSON document as one text file
+    and return it as read back."""
+    from lendwatch.plans import dashboard as db
+    from lendwatch.sources import load_relations
+
+    store = db.refresh(
+        spark, load_relations(spark, tables_dir), _store_root(spark, store_root, "dashboard"), as_of,
+        write_document=False,
+    )
+    folder = store.write_document()
+    return spark.read.text(folder).select(F.col("value").alias("document"))
+
+
+def series_push(
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, store_root: str | None = None,
+    screen: str = "screen2", metric: str = "production",
+) -> DataFrame:
+    """Pack the loan-production result into one slot, replace that slot and
+    return it as published."""
+    from lendwatch.plans import dashboard as db
+
+    result = pf.loan_production(_loans(spark, tables_dir), as_of).select(
+        F.lit(screen).alias("screen"), F.lit(metric).alias("metric"), "ord", "label",
+        F.col("loans").cast("double").alias("value"),
+    )
+    keys = spark.createDataFrame([(screen, metric)], "screen string, metric string")
+    store = db.DashboardStore(spark, _store_root(spark, store_root, "dashboard"))
+    store.replace(db.pack_series(result, keys), note=f"push {screen}.{metric} as_of={as_of}")
+    cur = store.current()
+    return cur.where((F.col("screen") == screen) & (F.col("metric") == metric))
+
+
+def dashboard_checks(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from lendwatch.plans import dashboard as db
+    from lendwatch.sources import load_relations
+
+    return db.dashboard_checks(db.dashboard_series(load_relations(spark, tables_dir), as_of))
