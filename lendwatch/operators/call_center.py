@@ -51,7 +51,7 @@ def call_wait_values(calls: DataFrame) -> DataFrame:
     )
 
 
-def _contact_calls(calls: DataFrame) -> DataFrame:
+def contact_calls(calls: DataFrame) -> DataFrame:
     """Loan-campaign agent calls with a usable wait value ``v``."""
     peer = F.col("peer_account")
     return (
@@ -69,7 +69,7 @@ def time_to_contact(calls: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, days
 
     Columns: call_date, label ('June 5'), avg_wait.
     """
-    kept = _contact_calls(
+    kept = contact_calls(
         calls.where(trailing_window("call_ts", as_of, days, START_OF_DAY))
     )
     return (
@@ -87,7 +87,7 @@ def time_to_contact_by_campaign(calls: DataFrame) -> DataFrame:
         .otherwise(F.lit(LOAN_CAMPAIGNS[1]))
     )
     return (
-        _contact_calls(calls)
+        contact_calls(calls)
         .groupBy(F.to_date("call_ts").alias("call_date"), campaign.alias("campaign"))
         .agg(F.count(F.lit(1)).alias("calls"), round_even(F.avg("v")).alias("avg_wait"))
     )
@@ -97,7 +97,7 @@ def contact_daily_totals(calls: DataFrame) -> DataFrame:
     """Per call date: kept calls and the sum of their wait values.  The
     additive form of the contact-time metric, used by the streaming job."""
     return (
-        _contact_calls(calls)
+        contact_calls(calls)
         .groupBy(F.to_date("call_ts").alias("call_date"))
         .agg(F.count(F.lit(1)).alias("calls"), F.sum("v").alias("wait_sum"))
     )
@@ -125,7 +125,7 @@ def _production(occupied_sum: str, logged_sum: str):
     return round_even(F.coalesce(F.col(occupied_sum) * 100 / F.col(logged_sum), F.lit(0.0)))
 
 
-def _kept_intervals(intervals: DataFrame) -> DataFrame:
+def kept_intervals(intervals: DataFrame) -> DataFrame:
     return agent_interval_values(intervals).where(F.col("logged") > 0)
 
 
@@ -140,7 +140,7 @@ def agent_productivity(
     the staff of the call centre, not by the data volume.
     """
     per_agent = (
-        _kept_intervals(intervals.where(trailing_window("stat_ts", as_of, days, END_OF_DAY)))
+        kept_intervals(intervals.where(trailing_window("stat_ts", as_of, days, END_OF_DAY)))
         .groupBy("agent")
         .agg(F.sum("logged_capped").alias("l"), F.sum("occupation_capped").alias("o"))
         .select("agent", _production("o", "l").alias("production"))
@@ -152,7 +152,7 @@ def agent_productivity(
 def agent_productivity_daily(intervals: DataFrame) -> DataFrame:
     """Productivity per agent and calendar day over all interval history."""
     return (
-        _kept_intervals(intervals)
+        kept_intervals(intervals)
         .groupBy("agent", F.to_date("stat_ts").alias("stat_date"))
         .agg(
             F.count(F.lit(1)).alias("intervals"),
@@ -166,7 +166,7 @@ def agent_productivity_daily(intervals: DataFrame) -> DataFrame:
 def agent_daily_totals(intervals: DataFrame) -> DataFrame:
     """Additive per-agent-day sums behind the productivity metric."""
     return (
-        _kept_intervals(intervals)
+        kept_intervals(intervals)
         .groupBy("agent", F.to_date("stat_ts").alias("stat_date"))
         .agg(
             F.count(F.lit(1)).alias("intervals"),

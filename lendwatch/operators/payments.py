@@ -125,7 +125,7 @@ def third_payment_default(payments: DataFrame, as_of: dt.date | str = DEFAULT_AS
     return _defaults_in_window(_status_groups_after(_later_debits(payments, "d2")), TPD_LABEL, as_of, days)
 
 
-def _returned_counts(status: Column) -> tuple[Column, Column]:
+def returned_counts(status: Column) -> tuple[Column, Column]:
     returned = F.count_if(norm_in(status, RETURNED_STATUSES))
     settled = F.count_if(norm_in(status, SETTLED_STATUSES))
     return returned, settled
@@ -134,7 +134,7 @@ def _returned_counts(status: Column) -> tuple[Column, Column]:
 def returned_percent(payments: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
     """Rejected (or 'None') payments as a truncated percentage of settled
     payments effective in ``W(days)``, debits and credits alike."""
-    returned, settled = _returned_counts(F.col("payment_status"))
+    returned, settled = returned_counts(F.col("payment_status"))
     return (
         payments.where(trailing_window("effective_ts", as_of, days, END_OF_DAY))
         .agg(returned.alias("r"), settled.alias("s"))
@@ -144,7 +144,7 @@ def returned_percent(payments: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
 
 def returned_percent_by_month(payments: DataFrame) -> DataFrame:
     """The return rate per calendar month of payment history."""
-    returned, settled = _returned_counts(F.col("payment_status"))
+    returned, settled = returned_counts(F.col("payment_status"))
     return (
         payments.where(F.col("effective_ts").isNotNull())
         .groupBy(month_start("effective_ts").alias("month"))
@@ -155,7 +155,7 @@ def returned_percent_by_month(payments: DataFrame) -> DataFrame:
 
 def returns_daily_totals(payments: DataFrame) -> DataFrame:
     """Settled and returned payments per effective date."""
-    returned, settled = _returned_counts(F.col("payment_status"))
+    returned, settled = returned_counts(F.col("payment_status"))
     return (
         payments.where(F.col("effective_ts").isNotNull())
         .groupBy(F.to_date("effective_ts").alias("eff_date"))
@@ -175,7 +175,7 @@ def loan_payment_summary(payments: DataFrame) -> DataFrame:
     payments and the exact debit amount."""
     debit = is_debit()
     dated_debit_ts = F.when(debit, F.col("effective_ts"))
-    returned, _ = _returned_counts(F.col("payment_status"))
+    returned, _ = returned_counts(F.col("payment_status"))
     totals = payments.groupBy("loan_id").agg(
         F.count_if(debit).alias("debits"),
         F.count_if(F.col("is_debit") == 0).alias("credits"),

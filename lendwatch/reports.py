@@ -324,3 +324,92 @@ def dashboard_checks(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
     from lendwatch.sources import load_relations
 
     return db.dashboard_checks(db.dashboard_series(load_relations(spark, tables_dir), as_of))
+
+
+# Ingestion and record tables -------------------------------------------------
+
+
+def calls_ingest(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Load calls into a call table partitioned by date; returns the table."""
+    from lendwatch.plans import ingest
+    from lendwatch.workspace import scratch_dir
+
+    return ingest.calls_ingest(_calls(spark, tables_dir), table_root or scratch_dir(spark, "calls"))
+
+
+def agent_intervals_ingest(
+    spark: SparkSession, tables_dir: str, table_root: str | None = None, quarantine_root: str | None = None
+) -> DataFrame:
+    from lendwatch.plans import ingest
+    from lendwatch.workspace import scratch_dir
+
+    return ingest.agent_intervals_ingest(
+        _intervals(spark, tables_dir),
+        table_root or scratch_dir(spark, "agent_intervals"),
+        quarantine_root or scratch_dir(spark, "agent_intervals_quarantine"),
+    )
+
+
+def borrowers_ingest(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    from lendwatch.plans import ingest
+    from lendwatch.workspace import scratch_dir
+
+    return ingest.borrowers_ingest(_borrowers(spark, tables_dir), table_root or scratch_dir(spark, "borrowers"))
+
+
+def form_record_save(
+    spark: SparkSession, tables_dir: str, records_root: str | None = None, quarantine_root: str | None = None
+) -> DataFrame:
+    """Save the application forms as typed records; returns the record table."""
+    from lendwatch.plans import ingest
+    from lendwatch.workspace import scratch_dir
+
+    forms = _rd(spark, tables_dir, "application_forms")
+    return ingest.form_record_save(
+        forms,
+        records_root or scratch_dir(spark, "form_records"),
+        quarantine_root or scratch_dir(spark, "form_quarantine"),
+    ).select("form_id", "datatype", "display_number", "received_at", "payload")
+
+
+# Caller SQL: loans and principal per origination day and store over a
+# window given by parameters.
+ORIGINATIONS_BY_STORE_SQL = """
+SELECT to_date(origination_ts) AS orig_date,
+       lower(rtrim(store_name)) AS store,
+       count(*) AS loans,
+       sum(principal) AS principal
+FROM loan_accounts
+WHERE origination_ts BETWEEN CAST(:from_ts AS TIMESTAMP_NTZ) AND CAST(:to_ts AS TIMESTAMP_NTZ)
+GROUP BY 1, 2
+"""
+
+
+def run_query(
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, sql: str = ORIGINATIONS_BY_STORE_SQL,
+    days: int = 7,
+) -> DataFrame:
+    """Run caller SQL over the six relations, with ``:as_of``, ``:from_ts``
+    and ``:to_ts`` bound for the trailing window of ``days`` days."""
+    import datetime as dt
+
+    from lendwatch.functions import as_date
+    from lendwatch.sources import load_relations
+    from lendwatch.sources.sql import run_query as run
+
+    d = as_date(as_of)
+    rel = load_relations(spark, tables_dir)
+    views = {
+        "call_records": rel.calls,
+        "agent_intervals": rel.agent_intervals,
+        "borrowers": rel.borrowers,
+        "loan_accounts": rel.loans,
+        "loan_events": rel.loan_events,
+        "loan_payments": rel.payments,
+    }
+    args = {
+        "as_of": d.isoformat(),
+        "from_ts": f"{(d - dt.timedelta(days=days)).isoformat()} 00:00:00",
+        "to_ts": f"{d.isoformat()} 23:59:59",
+    }
+    return run(spark, sql, views, args)

@@ -1,7 +1,7 @@
 """Versioned tables: publish-by-commit for every table the jobs maintain.
 
 A write lands in its own ``data/version=<id>`` folder and becomes visible
-only when a one-row commit marker is appended under ``_commits``.  Readers
+only when a one-row commit marker is written under ``_commits/<id>``.  Readers
 join the data with the committed versions, so a stopped or failed job leaves
 readers on the previous version, never on a partial one, and no job deletes
 or overwrites files.  Version ids sort by commit time.
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lendwatch.workspace import path_exists
 
 VERSION = "version"
+COMMIT_SCHEMA = "version string, note string, committed_at timestamp_ntz, parts array<string>"
 
 
 def new_version_id() -> str:
@@ -40,20 +41,35 @@ class VersionedTable:
 
     # Writing -----------------------------------------------------------
 
-    def commit(self, df: DataFrame, partition_by: tuple[str, ...] = (), note: str = "") -> str:
-        """Write ``df`` as a new version and commit it; returns the id."""
+    def commit(
+        self,
+        df: DataFrame,
+        partition_by: tuple[str, ...] = (),
+        note: str = "",
+        parts: list[str] | None = None,
+    ) -> str:
+        """Write ``df`` as a new version and commit it; returns the id.
+
+        ``parts`` lists the values of the single ``partition_by`` column
+        that this version replaces; :meth:`read_latest_parts` uses it to
+        read only the newest version of each part.
+        """
         vid = new_version_id()
-        writer = df.withColumn(VERSION, F.lit(vid)).write.mode("append")
-        writer.partitionBy(VERSION, *partition_by).parquet(self.data_path)
-        self._mark(vid, note)
+        # Each version writes its own folder, so concurrent writers (several
+        # streams publishing to one store) never share a staging folder.
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.data_path}/{VERSION}={vid}")
+        self._mark(vid, note, parts)
         return vid
 
-    def _mark(self, vid: str, note: str) -> None:
+    def _mark(self, vid: str, note: str, parts: list[str] | None = None) -> None:
         marker = self.spark.createDataFrame(
-            [(vid, note, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "version string, note string, committed_at timestamp_ntz",
+            [(vid, note, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), parts or [])],
+            COMMIT_SCHEMA,
         )
-        marker.coalesce(1).write.mode("append").json(self.commits_path)
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.commits_path}/{vid}")
 
     # Reading -----------------------------------------------------------
 
@@ -63,10 +79,12 @@ class VersionedTable:
     def commits(self) -> DataFrame:
         """Committed versions: version, note, committed_at."""
         if not self.exists():
-            return self.spark.createDataFrame([], "version string, note string, committed_at timestamp_ntz")
-        return self.spark.read.schema("version string, note string, committed_at timestamp_ntz").json(
-            self.commits_path
-        )
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(self.commits_path)
+
+    def notes(self) -> set[str]:
+        """Notes of the committed versions (for example batch ids)."""
+        return {r["note"] for r in self.commits().select("note").distinct().collect()}
 
     def latest_version(self) -> str | None:
         row = self.commits().agg(F.max(VERSION).alias("v")).first()
@@ -103,3 +121,30 @@ class VersionedTable:
             .drop("_newest", VERSION)
         )
 
+
+    def read_latest_parts(self, part_col: str) -> DataFrame | None:
+        """For a table whose versions each replace some values of
+        ``part_col``, the rows of the newest version of every part.
+
+        The newest version per part comes from the commit markers, and the
+        data read is pruned to those (version, part) folders.
+        """
+        if not self.exists():
+            return None
+        newest = (
+            self.commits()
+            .select(VERSION, F.explode("parts").alias("part"))
+            .groupBy("part")
+            .agg(F.max(VERSION).alias(VERSION))
+            .groupBy(VERSION)
+            .agg(F.collect_list("part").alias("parts"))
+            .collect()
+        )
+        if not newest:
+            return None
+        data = self.spark.read.option("basePath", self.data_path).parquet(self.data_path)
+        cond = None
+        for r in newest:
+            c = (F.col(VERSION) == F.lit(r[VERSION])) & F.col(part_col).cast("string").isin(list(r["parts"]))
+            cond = c if cond is None else (cond | c)
+        return data.where(cond).drop(VERSION)
