@@ -16,9 +16,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch import DEFAULT_AS_OF
-from lendwatch.functions import month_start, norm, norm_in, percent_trunc, trailing_window
+from lendwatch.functions import (
+    as_date,
+    day_end,
+    month_start,
+    norm,
+    norm_in,
+    percent_trunc,
+    trailing_window,
+    ts_literal,
+)
 from lendwatch.functions.time import END_OF_DAY
-from lendwatch.operators.portfolio import store_key
+from lendwatch.operators.portfolio import last_months, store_key
 
 # Payment statuses, compared as the sources compare text.
 CLEARED = "Checked"
@@ -243,3 +252,39 @@ def payment_defaults_by_store(loans: DataFrame, payments: DataFrame) -> DataFram
             F.count_if(F.col("tpd")).alias("tpd_loans"),
         )
     )
+
+
+# Statuses of a debit that came back after it was made.
+BOUNCED_STATUSES = ("Returned", "Rejected", "None")
+
+
+def monthly_paid_minus_returned(
+    payments: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, months: int = 3
+) -> DataFrame:
+    """For each of the last ``months`` calendar months up to ``as_of``:
+    debits made (count and exact amount), debits that came back (returned,
+    rejected or 'None'), and made minus returned.  Months without payments
+    show zeros."""
+    starts = last_months(as_of, months)
+    window = (F.col("effective_ts") >= ts_literal(f"{starts[0].isoformat()} 00:00:00")) & (
+        F.col("effective_ts") <= day_end(as_of)
+    )
+    dated = debits(payments).where(window)
+    bounced = norm_in("payment_status", BOUNCED_STATUSES)
+    per_month = dated.groupBy(month_start("effective_ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("made"),
+        F.sum("amount").cast("decimal(28,2)").alias("made_amount"),
+        F.count_if(bounced).alias("returned"),
+        F.sum(F.when(bounced, F.col("amount"))).cast("decimal(28,2)").alias("returned_amount"),
+    )
+    calendar = payments.sparkSession.createDataFrame([(s,) for s in starts], "month date")
+    zero = F.lit(0).cast("decimal(28,2)")
+    return calendar.join(per_month, "month", "left").select(
+        "month",
+        F.coalesce("made", F.lit(0)).cast("bigint").alias("made"),
+        F.coalesce("returned", F.lit(0)).cast("bigint").alias("returned"),
+        (F.coalesce("made", F.lit(0)) - F.coalesce("returned", F.lit(0))).cast("bigint").alias("net"),
+        F.coalesce("made_amount", zero).alias("made_amount"),
+        F.coalesce("returned_amount", zero).alias("returned_amount"),
+        (F.coalesce("made_amount", zero) - F.coalesce("returned_amount", zero)).cast("decimal(28,2)").alias("net_amount"),
+    )

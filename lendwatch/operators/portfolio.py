@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lendwatch import DEFAULT_AS_OF
 from lendwatch.functions import (
     as_date,
+    day_end,
     day_label,
     day_start,
     is_blank,
@@ -57,6 +58,17 @@ NEW_CUSTOMERS_LABEL = "New customers count"
 CHARGED_OFF_LABEL = "Percent of Charged Off"
 
 
+def last_months(as_of, months: int) -> list[dt.date]:
+    """First days of the ``months`` calendar months ending with ``as_of``'s."""
+    d = as_date(as_of)
+    y, m = d.year, d.month
+    starts = []
+    for _ in range(months):
+        starts.append(dt.date(y, m, 1))
+        y, m = (y, m - 1) if m > 1 else (y - 1, 12)
+    return sorted(starts)
+
+
 def _rows(*structs: Column) -> Column:
     """Rows from a fixed list of structs; used with ``inline`` to turn one
     aggregated row into a labelled series (NULLs kept)."""
@@ -377,3 +389,40 @@ def approx_customers_by_store(loans: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("client_id", rsd).cast("double").alias("customers"),
         F.count(F.lit(1)).alias("loans"),
     )
+
+
+def return_customer_count(loans: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, months: int = 3) -> DataFrame:
+    """For each of the last ``months`` calendar months up to ``as_of``: the
+    distinct clients with a loan whose collections started that month, and
+    how many of them are returning customers, i.e. borrowed before that
+    loan was originated.
+
+    A client's first origination comes from a map-side combined ``min``,
+    so the house account with very many loans stays one row per client.
+    """
+    starts = last_months(as_of, months)
+    cs = F.col("collection_start_ts")
+    window = (cs >= day_start(starts[0])) & (cs <= day_end(as_of))
+    in_collections = loans.where(F.col("client_id").isNotNull() & window).select(
+        "client_id", "origination_ts", month_start("collection_start_ts").alias("month")
+    )
+    firsts = (
+        loans.where(F.col("client_id").isNotNull())
+        .groupBy("client_id")
+        .agg(F.min("origination_ts").alias("first_origination"))
+    )
+    per_client = (
+        in_collections.join(firsts, "client_id")
+        .groupBy("month", "client_id")
+        .agg(F.max(F.col("first_origination") < F.col("origination_ts")).alias("returning"))
+    )
+    per_month = per_client.groupBy("month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("returning")).alias("returning_customers"),
+    )
+    calendar = loans.sparkSession.createDataFrame([(s,) for s in starts], "month date")
+    return calendar.join(per_month, "month", "left").select(
+        "month",
+        F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
+        F.coalesce("returning_customers", F.lit(0)).cast("bigint").alias("returning_customers"),
+    )

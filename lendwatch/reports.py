@@ -413,3 +413,11 @@ def run_query(
         "to_ts": f"{d.isoformat()} 23:59:59",
     }
     return run(spark, sql, views, args)
+
+
+def monthly_paid_minus_returned(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return pay.monthly_paid_minus_returned(_payments(spark, tables_dir), as_of)
+
+
+def return_customer_count(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return pf.return_customer_count(_loans(spark, tables_dir), as_of)
