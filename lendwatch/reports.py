@@ -421,3 +421,18 @@ def monthly_paid_minus_returned(spark: SparkSession, tables_dir: str, as_of=DEFA
 
 def return_customer_count(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return pf.return_customer_count(_loans(spark, tables_dir), as_of)
+
+
+def dashboard_backfill(
+    spark: SparkSession, tables_dir: str, from_date="2024-01-01", to_date=DEFAULT_AS_OF, table_root: str | None = None
+) -> DataFrame:
+    """Dashboard series for every reporting date in the range, one partition
+    per date, as read back."""
+    from lendwatch.plans import backfill as bf
+    from lendwatch.sources import load_relations
+    from lendwatch.workspace import scratch_dir
+
+    table = bf.backfill(
+        spark, load_relations(spark, tables_dir), table_root or scratch_dir(spark, "backfill"), from_date, to_date
+    )
+    return bf.backfilled(table)
