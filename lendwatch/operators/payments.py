@@ -28,6 +28,7 @@ from lendwatch.functions import (
 )
 from lendwatch.functions.time import END_OF_DAY
 from lendwatch.operators.portfolio import last_months, store_key
+from lendwatch.workspace import reliable_checkpoint
 
 # Payment statuses, compared as the sources compare text.
 CLEARED = "Checked"
@@ -54,17 +55,41 @@ def defaulting(status: Column | str = "payment_status") -> Column:
     return s.isNotNull() & (norm(s) != F.lit(CLEARED.lower()))
 
 
+def dense_positions(times: DataFrame, key: str, order: str, pieces: int | None = None) -> DataFrame:
+    """Position of each distinct ``(key, order)`` pair among its key's
+    values, from 1, with no gaps, without holding any key in one task.
+
+    The pairs are range-partitioned on ``(key, order)``, so a key with very
+    many values spans several partitions.  Each (partition, key) piece is
+    ranked locally; the piece's offset is the number of the key's values in
+    earlier partitions, from a small table of piece sizes (one row per key
+    and partition it touches).
+    """
+    n = pieces or times.sparkSession.sparkContext.defaultParallelism
+    # Piece numbers depend on the sampled range bounds, so they are stored
+    # once (a reliable checkpoint) and both branches below read them.
+    ranged = reliable_checkpoint(
+        times.repartitionByRange(n, key, order).withColumn("_piece", F.spark_partition_id())
+    )
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_piece", key).orderBy(order))
+    )
+    sizes = local.groupBy(key, "_piece").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
+    return local.join(offsets, [key, "_piece"]).select(
+        key, order, (F.col("_local") + F.col("_offset")).cast("int").alias("position")
+    )
+
+
 def payment_positions(payments: DataFrame) -> DataFrame:
     """Each debit with its position among its loan's distinct debit times
-    (ties share a position, no gaps).  Ranking runs over the distinct
-    (loan, time) pairs, which collapses same-day retries before the window;
-    the ranks are joined back on both keys."""
+    (ties share a position, no gaps).  Same-time retries collapse to one
+    (loan, time) pair before ranking, and the ranking splits a loan with very
+    many debit times over several tasks; positions join back on both keys."""
     d = debits(payments)
     times = d.select("loan_id", "effective_ts").distinct()
-    ranked = times.withColumn(
-        "position",
-        F.row_number().over(Window.partitionBy("loan_id").orderBy("effective_ts")).cast("int"),
-    )
+    ranked = dense_positions(times, "loan_id", "effective_ts")
     return d.select("payment_id", "loan_id", "effective_ts", "payment_status").join(
         ranked, ["loan_id", "effective_ts"]
     ).select("payment_id", "loan_id", "effective_ts", "payment_status", "position")

@@ -27,7 +27,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
     if root:
-        return root.rstrip("/")
+        root = root.rstrip("/")
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
+        return root
     master = spark.sparkContext.master or ""
     if master.startswith("local"):
         root = tempfile.mkdtemp(prefix="lendwatch-checkpoints-")
@@ -48,3 +51,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` once in the shared checkpoint folder and cut its
+    lineage, so every later branch reads the same rows (a local checkpoint
+    would be lost with its executor)."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)

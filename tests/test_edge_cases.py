@@ -257,3 +257,15 @@ def test_percent_is_null_without_denominator(spark):
     p = payments_df(spark, [(1, "2022-03-01", "Pending", 1)])
     assert one_value(pay.returned_percent(p, AS_OF), "percent") is None
     assert one_value(pay.first_payment_default(p.limit(0), AS_OF), "loans") == 0
+
+
+def test_positions_of_a_hot_loan_span_partitions(spark):
+    # One loan holds most of the debit times; positions must still be 1..n.
+    rows = [(1, f"2021-{m:02d}-{d:02d}", "Checked", 1) for m in range(1, 13) for d in range(1, 29)]
+    rows += [(2, "2022-01-05", "Rejected", 1), (2, "2022-01-05", "Checked", 1), (3, "2022-02-01", None, 1)]
+    p = payments_df(spark, rows)
+    times = pay.debits(p).select("loan_id", "effective_ts").distinct()
+    got = pay.dense_positions(times, "loan_id", "effective_ts", pieces=7).collect()
+    hot = sorted((r["effective_ts"], r["position"]) for r in got if r["loan_id"] == 1)
+    assert [pos for _, pos in hot] == list(range(1, 12 * 28 + 1))
+    assert {r["loan_id"]: r["position"] for r in got if r["loan_id"] != 1} == {2: 1, 3: 1}
