@@ -59,10 +59,19 @@ def trailing_window(
     return lower & (c <= day_end(as_of, end_time))
 
 
-def day_label(d: Column | str) -> Column:
-    """English month name, a space and the unpadded day: ``June 5``."""
+def day_label(d: Column | str, month_names: list[str] | None = None) -> Column:
+    """Month name, a space and the unpadded day: ``June 5``.
+
+    English by default; ``month_names`` (twelve names, January first) gives
+    the label in another language, e.g. ``marzo 14``.
+    """
     c = F.col(d) if isinstance(d, str) else d
-    return F.date_format(c, "MMMM d")
+    if month_names is None:
+        return F.date_format(c, "MMMM d")
+    if len(month_names) != 12:
+        raise ValueError("month_names needs twelve names, January first")
+    names = F.array(*[F.lit(n) for n in month_names])
+    return F.concat(F.element_at(names, F.month(c)), F.lit(" "), F.dayofmonth(c).cast("string"))
 
 
 def month_start(ts: Column | str) -> Column:

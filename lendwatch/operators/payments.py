@@ -96,23 +96,52 @@ def payment_positions(payments: DataFrame) -> DataFrame:
 
 
 def first_debit_times(payments: DataFrame) -> DataFrame:
-    """Per loan with debits: d1, its earliest debit time, and d2, its
-    earliest debit time after d1 (NULL when there is none)."""
-    d = debits(payments).select("loan_id", "effective_ts")
-    d1 = d.groupBy("loan_id").agg(F.min("effective_ts").alias("d1"))
+    """Per loan with debits: d1, its earliest debit time; d2, its earliest
+    debit time after d1 (NULL when there is none); and the earliest and
+    latest times of a defaulting debit.  Two map-side combined aggregates
+    and one join back to the debits."""
+    ts = F.col("effective_ts")
+    d = debits(payments).select("loan_id", "effective_ts", defaulting().alias("bad"))
+    per_loan = d.groupBy("loan_id").agg(
+        F.min(ts).alias("d1"),
+        F.min(F.when(F.col("bad"), ts)).alias("first_default"),
+        F.max(F.when(F.col("bad"), ts)).alias("last_default"),
+    )
     d2 = (
-        d.join(d1, "loan_id")
-        .where(F.col("effective_ts") > F.col("d1"))
+        d.join(per_loan.select("loan_id", "d1"), "loan_id")
+        .where(ts > F.col("d1"))
         .groupBy("loan_id")
-        .agg(F.min("effective_ts").alias("d2"))
+        .agg(F.min(ts).alias("d2"))
+    )
+    return per_loan.join(d2, "loan_id", "left")
+
+
+def default_groups(payments: DataFrame) -> DataFrame:
+    """Groups of a loan's debits by status as compared (NULL its own group)
+    with the group's earliest time after d1 (``t_after_first``) and after d2
+    (``t_after_second``); groups with neither are absent.
+
+    Both come from one aggregation over the debits joined with the per-loan
+    times, so the second and third payment defaults share every shuffle.
+    """
+    ts = F.col("effective_ts")
+    times = first_debit_times(payments).select("loan_id", "d1", "d2")
+    later = (
+        debits(payments)
+        .select("loan_id", "effective_ts", norm("payment_status").alias("status"))
+        .join(times, "loan_id")
+        .where(ts > F.col("d1"))
+    )
+    return later.groupBy("loan_id", "status").agg(
+        F.min(ts).alias("t_after_first"),
+        F.min(F.when(ts > F.col("d2"), ts)).alias("t_after_second"),
     )
-    return d1.join(d2, "loan_id", "left")
 
 
 def first_payment_default(payments: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
     """Loans with a non-cleared debit at their first debit time d1, d1 in
-    ``W(days)``.  One aggregation: a loan defaulted at d1 exactly when its
-    earliest defaulting debit is at d1."""
+    ``W(days)``.  A loan defaulted at d1 exactly when its earliest
+    defaulting debit is at d1, so one aggregation decides it."""
     ts = F.col("effective_ts")
     per_loan = (
         debits(payments)
@@ -123,40 +152,25 @@ def first_payment_default(payments: DataFrame, as_of: dt.date | str = DEFAULT_AS
     return per_loan.agg(F.lit(FPD_LABEL).alias("label"), F.count_if(hit).alias("loans"))
 
 
-def _status_groups_after(later: DataFrame) -> DataFrame:
-    """Group later debits by (loan, status as compared); a group's time is
-    its earliest debit."""
-    return later.groupBy("loan_id", norm("payment_status").alias("status")).agg(
-        F.min("effective_ts").alias("t")
-    )
-
-
-def _defaults_in_window(groups: DataFrame, label: str, as_of, days: int) -> DataFrame:
+def _defaults_in_window(groups: DataFrame, time_col: str, label: str, as_of, days: int) -> DataFrame:
     # Sum over the groups in the window: NULL when none is, 0 when none defaults.
-    in_window = groups.where(trailing_window("t", as_of, days, END_OF_DAY))
+    in_window = groups.where(trailing_window(time_col, as_of, days, END_OF_DAY))
     return in_window.agg(
         F.lit(label).alias("label"),
         F.sum(F.when(defaulting("status"), F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias("defaults"),
     )
 
 
-def _later_debits(payments: DataFrame, after: str) -> DataFrame:
-    d = debits(payments).select("loan_id", "effective_ts", "payment_status")
-    return d.join(first_debit_times(payments).select("loan_id", after), "loan_id").where(
-        F.col("effective_ts") > F.col(after)
-    )
-
-
 def second_payment_default(payments: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
     """Non-cleared statuses first seen after a loan's first debit time,
     counted once per (loan, status) whose first sighting is in ``W(days)``."""
-    return _defaults_in_window(_status_groups_after(_later_debits(payments, "d1")), SPD_LABEL, as_of, days)
+    return _defaults_in_window(default_groups(payments), "t_after_first", SPD_LABEL, as_of, days)
 
 
 def third_payment_default(payments: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
     """As the second payment default, after the loan's second distinct debit
     time; loans without one contribute nothing."""
-    return _defaults_in_window(_status_groups_after(_later_debits(payments, "d2")), TPD_LABEL, as_of, days)
+    return _defaults_in_window(default_groups(payments), "t_after_second", TPD_LABEL, as_of, days)
 
 
 def returned_counts(status: Column) -> tuple[Column, Column]:
@@ -226,17 +240,7 @@ def loan_payment_summary(payments: DataFrame) -> DataFrame:
 def loan_default_flags(payments: DataFrame) -> DataFrame:
     """Per loan with debits, over its whole history: whether it defaulted at
     its first debit time, after it, and after its second debit time."""
-    ts = F.col("effective_ts")
-    per_loan = (
-        debits(payments)
-        .groupBy("loan_id")
-        .agg(
-            F.min(F.when(defaulting(), ts)).alias("first_default"),
-            F.max(F.when(defaulting(), ts)).alias("last_default"),
-        )
-    )
-    times = first_debit_times(payments)
-    return times.join(per_loan, "loan_id").select(
+    return first_debit_times(payments).select(
         "loan_id",
         F.coalesce(F.col("first_default") == F.col("d1"), F.lit(False)).alias("fpd"),
         F.coalesce(F.col("last_default") > F.col("d1"), F.lit(False)).alias("spd"),

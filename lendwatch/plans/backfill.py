@@ -241,10 +241,10 @@ def payment_defaults(rel: Relations, rng: Range) -> list[DataFrame]:
     fpd_hits = per_loan.where(F.col("first_default") == F.col("d1"))
     fpd = _windowed_counts(fpd_hits, "d1", rng, {"n": F.count(F.lit(1))})
     out = [_single(fpd, rng, "fpd", pay.FPD_LABEL, F.col("n"), 0)]
-    for metric, label, after in (("spd", pay.SPD_LABEL, "d1"), ("tpd", pay.TPD_LABEL, "d2")):
-        groups = pay._status_groups_after(pay._later_debits(rel.payments, after))
+    groups = pay.default_groups(rel.payments)
+    for metric, label, time_col in (("spd", pay.SPD_LABEL, "t_after_first"), ("tpd", pay.TPD_LABEL, "t_after_second")):
         sums = _windowed_counts(
-            groups, "t", rng,
+            groups, time_col, rng,
             {"bad": F.count_if(pay.defaulting("status")), "g": F.count(F.lit(1))},
         )
         value = F.when(F.coalesce(F.col("g"), F.lit(0)) > 0, F.coalesce(F.col("bad"), F.lit(0)))
