@@ -8,11 +8,12 @@ from lendwatch.functions.time import (
     day_end,
     ts_literal,
     trailing_window,
+    within_days,
     day_label,
     month_start,
 )
 from lendwatch.functions.fields import param_field, wait_text, wait_value, digits_value, loan_key
-from lendwatch.functions.numbers import json_number, capped, percent_trunc, round_even
+from lendwatch.functions.numbers import json_number, capped, percent_trunc, round_even, distinct_estimate
 
 __all__ = [
     "norm",
@@ -23,6 +24,7 @@ __all__ = [
     "day_end",
     "ts_literal",
     "trailing_window",
+    "within_days",
     "day_label",
     "month_start",
     "param_field",
@@ -34,4 +36,5 @@ __all__ = [
     "capped",
     "percent_trunc",
     "round_even",
+    "distinct_estimate",
 ]

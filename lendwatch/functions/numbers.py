@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Seconds in one agent interval; logged and occupied time is capped at it.
 INTERVAL_CAP_SECONDS = 900
 
+# Precision of the distinct-count sketches: 2 ** 14 buckets, about 0.8%
+# relative error once a sketch leaves its exact small-set mode.
+SKETCH_LG_K = 14
+
 
 def json_number(json_text_field: Column | str) -> Column:
     """A JSON value read as text (by ``from_json`` into a string field) as a
@@ -39,3 +43,12 @@ def round_even(c: Column | str) -> Column:
     """Round a double to a whole number, exact halves to even."""
     x = F.col(c) if isinstance(c, str) else c
     return F.bround(x, 0)
+
+
+def distinct_estimate(c: Column | str, lg_config_k: int = SKETCH_LG_K) -> Column:
+    """Estimated number of distinct non-NULL values, from a mergeable HLL
+    sketch.  Small sets are counted almost exactly (the sketch keeps a list
+    of hashed coupons until it fills), larger ones with a relative error of
+    about 1.04 / sqrt(2 ** lg_config_k)."""
+    x = F.col(c) if isinstance(c, str) else c
+    return F.hll_sketch_estimate(F.hll_sketch_agg(x, lg_config_k)).cast("double")

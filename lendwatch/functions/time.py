@@ -78,3 +78,28 @@ def month_start(ts: Column | str) -> Column:
     """First day of the calendar month, as a date."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.trunc(F.to_date(c), "month")
+
+
+def within_days(
+    df,
+    ts: str,
+    as_of: _dt.date | str,
+    days: int,
+    end_time: str | None = END_OF_DAY,
+    date_col: str | None = None,
+):
+    """Rows of ``df`` whose ``ts`` lies in ``W(days)``.
+
+    When ``df`` also carries ``date_col`` (the calendar date of ``ts``, as
+    in the date-partitioned tables the ingest jobs write), the same window
+    is applied to it too, so Spark prunes whole date partitions instead of
+    reading every file: zone-less timestamps get no row-group skipping.
+    """
+    out = df.where(trailing_window(ts, as_of, days, end_time))
+    if date_col and date_col in df.columns:
+        d = as_date(as_of)
+        lo = F.lit(d - _dt.timedelta(days=days))
+        out = out.where(F.col(date_col) >= lo)
+        if end_time is not None:
+            out = out.where(F.col(date_col) <= F.lit(d))
+    return out

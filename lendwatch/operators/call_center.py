@@ -18,15 +18,17 @@ from lendwatch.functions import (
     capped,
     day_label,
     digits_value,
+    distinct_estimate,
     json_number,
     loan_key,
     norm,
     norm_in,
     round_even,
-    trailing_window,
     wait_text,
+    within_days,
     wait_value,
 )
+from lendwatch.functions.numbers import SKETCH_LG_K
 from lendwatch.functions.time import END_OF_DAY, START_OF_DAY
 
 # Dialer campaigns whose calls measure contact time on new loans.
@@ -69,9 +71,7 @@ def time_to_contact(calls: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, days
 
     Columns: call_date, label ('June 5'), avg_wait.
     """
-    kept = contact_calls(
-        calls.where(trailing_window("call_ts", as_of, days, START_OF_DAY))
-    )
+    kept = contact_calls(within_days(calls, "call_ts", as_of, days, START_OF_DAY, "call_date"))
     return (
         kept.groupBy(F.to_date("call_ts").alias("call_date"))
         .agg(round_even(F.avg("v")).alias("avg_wait"))
@@ -140,7 +140,7 @@ def agent_productivity(
     the staff of the call centre, not by the data volume.
     """
     per_agent = (
-        kept_intervals(intervals.where(trailing_window("stat_ts", as_of, days, END_OF_DAY)))
+        kept_intervals(within_days(intervals, "stat_ts", as_of, days, END_OF_DAY, "stat_date"))
         .groupBy("agent")
         .agg(F.sum("logged_capped").alias("l"), F.sum("occupation_capped").alias("o"))
         .select("agent", _production("o", "l").alias("production"))
@@ -192,11 +192,11 @@ def calls_per_agent_day(calls: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_callers(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per call date, a HyperLogLog++ estimate of distinct caller numbers and
+def approx_distinct_callers(calls: DataFrame, lg_config_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per call date, an estimate of distinct caller numbers (exact text) and
     the exact number of distinct calls (repeat deliveries count once)."""
     return calls.groupBy(F.to_date("call_ts").alias("call_date")).agg(
-        F.approx_count_distinct("caller_number", rsd).cast("double").alias("callers"),
+        distinct_estimate("caller_number", lg_config_k).alias("callers"),
         F.count_distinct("call_id").alias("calls"),
     )
 

@@ -27,6 +27,7 @@ from lendwatch.functions import (
     percent_trunc,
     trailing_window,
 )
+from lendwatch.functions.numbers import SKETCH_LG_K, distinct_estimate
 from lendwatch.functions.time import END_OF_DAY, END_OF_LAST_MINUTE
 
 # Statuses of a loan that still carries a balance.
@@ -382,47 +383,10 @@ def past_due_aging_buckets(loans: DataFrame, as_of: dt.date | str = DEFAULT_AS_O
     )
 
 
-def approx_customers_by_store(loans: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per store, a HyperLogLog++ estimate of distinct borrowing clients and
-    the exact number of loans."""
+def approx_customers_by_store(loans: DataFrame, lg_config_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per store, a sketch estimate of distinct borrowing clients and the
+    exact number of loans."""
     return loans.groupBy(store_key().alias("store")).agg(
-        F.approx_count_distinct("client_id", rsd).cast("double").alias("customers"),
+        distinct_estimate("client_id", lg_config_k).alias("customers"),
         F.count(F.lit(1)).alias("loans"),
     )
-
-
-def return_customer_count(loans: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, months: int = 3) -> DataFrame:
-    """For each of the last ``months`` calendar months up to ``as_of``: the
-    distinct clients with a loan whose collections started that month, and
-    how many of them are returning customers, i.e. borrowed before that
-    loan was originated.
-
-    A client's first origination comes from a map-side combined ``min``,
-    so the house account with very many loans stays one row per client.
-    """
-    starts = last_months(as_of, months)
-    cs = F.col("collection_start_ts")
-    window = (cs >= day_start(starts[0])) & (cs <= day_end(as_of))
-    in_collections = loans.where(F.col("client_id").isNotNull() & window).select(
-        "client_id", "origination_ts", month_start("collection_start_ts").alias("month")
-    )
-    firsts = (
-        loans.where(F.col("client_id").isNotNull())
-        .groupBy("client_id")
-        .agg(F.min("origination_ts").alias("first_origination"))
-    )
-    per_client = (
-        in_collections.join(firsts, "client_id")
-        .groupBy("month", "client_id")
-        .agg(F.max(F.col("first_origination") < F.col("origination_ts")).alias("returning"))
-    )
-    per_month = per_client.groupBy("month").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.count_if(F.col("returning")).alias("returning_customers"),
-    )
-    calendar = loans.sparkSession.createDataFrame([(s,) for s in starts], "month date")
-    return calendar.join(per_month, "month", "left").select(
-        "month",
-        F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
-        F.coalesce("returning_customers", F.lit(0)).cast("bigint").alias("returning_customers"),
-    )

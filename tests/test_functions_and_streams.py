@@ -73,3 +73,18 @@ def test_returns_stream_survives_restart_and_late_rows(spark):
     got = {r["eff_date"].isoformat(): (r["settled"], r["returned"], r["percent"])
            for r in jobs.current_rows(spark, sink, ["eff_date"]).collect()}
     assert got == {"2024-01-01": (1, 1, 100), "2024-03-01": (3, 1, 33), "2024-03-02": (1, 1, 100)}
+
+
+def test_metrics_prune_date_partitions_of_ingested_tables(spark, data_root):
+    from lendwatch.operators import call_center as cc
+    from lendwatch.plans import ingest
+    from lendwatch.sources import read_source, table_path
+
+    tables = os.path.join(data_root, "sf0.01")
+    raw = read_source(spark, "call_records", table_path(tables, "call_records"))
+    loaded = ingest.calls_ingest(raw, scratch_dir(spark, "test-calls"))
+    from_raw = sorted(tuple(r) for r in cc.time_to_contact(raw).collect())
+    q = cc.time_to_contact(loaded)
+    assert sorted(tuple(r) for r in q.collect()) == from_raw
+    plan = q._jdf.queryExecution().executedPlan().toString()
+    assert "isnotnull(call_date" in plan.split("PartitionFilters")[1]
