@@ -269,3 +269,32 @@ def test_positions_of_a_hot_loan_span_partitions(spark):
     hot = sorted((r["effective_ts"], r["position"]) for r in got if r["loan_id"] == 1)
     assert [pos for _, pos in hot] == list(range(1, 12 * 28 + 1))
     assert {r["loan_id"]: r["position"] for r in got if r["loan_id"] != 1} == {2: 1, 3: 1}
+
+
+def test_paid_minus_returned_per_month(spark):
+    p = payments_df(spark, [
+        (1, "2022-01-10", "Checked", 1), (1, "2022-01-12", "Returned", 1), (1, "2022-02-01", "Rejected", 1),
+        (1, "2022-03-19", "none ", 1), (1, "2022-03-19", "Checked", 1), (1, "2022-03-05", "Rejected", 0),
+        (1, "2021-12-31", "Checked", 1), (1, "2022-03-20", "Checked", 1),
+    ])
+    got = [(r["month"].isoformat(), r["made"], r["returned"], r["net"], r["net_amount"])
+           for r in pay.monthly_paid_minus_returned(p, AS_OF).orderBy("month").collect()]
+    assert got == [("2022-01-01", 2, 1, 1, Decimal("10.00")), ("2022-02-01", 1, 1, 0, Decimal("0.00")),
+                   ("2022-03-01", 2, 1, 1, Decimal("10.00"))]
+
+
+def test_returning_customers_per_month(spark):
+    def cs(day):
+        return ts(day + " 00:00:00")
+
+    l = loans_df(spark, [
+        {"client_id": 1, "origination_ts": ts("2021-01-01 00:00:00")},
+        {"client_id": 1, "origination_ts": ts("2021-06-01 00:00:00"), "collection_start_ts": cs("2022-02-10")},
+        {"client_id": 2, "origination_ts": ts("2021-06-01 00:00:00"), "collection_start_ts": cs("2022-02-11")},
+        {"client_id": 3, "origination_ts": ts("2021-06-01 00:00:00"), "collection_start_ts": cs("2022-03-01")},
+        {"client_id": 3, "origination_ts": ts("2021-09-01 00:00:00"), "collection_start_ts": cs("2022-03-02")},
+        {"client_id": None, "collection_start_ts": cs("2022-03-03")},
+    ])
+    got = [(r["month"].isoformat(), r["customers"], r["returning_customers"])
+           for r in pf.return_customer_count(l, AS_OF).orderBy("month").collect()]
+    assert got == [("2022-01-01", 0, 0), ("2022-02-01", 2, 1), ("2022-03-01", 1, 1)]
