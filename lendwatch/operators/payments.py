@@ -95,20 +95,33 @@ def payment_positions(payments: DataFrame) -> DataFrame:
     ).select("payment_id", "loan_id", "effective_ts", "payment_status", "position")
 
 
-def first_debit_times(payments: DataFrame) -> DataFrame:
-    """Per loan with debits: d1, its earliest debit time; d2, its earliest
-    debit time after d1 (NULL when there is none); and the earliest and
-    latest times of a defaulting debit.  Two map-side combined aggregates
-    and one join back to the debits."""
+def debit_rows(payments: DataFrame) -> DataFrame:
+    """The debit columns every default metric reads: loan, time, status as
+    compared, and whether the status is a default."""
+    return debits(payments).select(
+        "loan_id", "effective_ts", norm("payment_status").alias("status"), defaulting().alias("bad")
+    )
+
+
+def per_loan_debits(payments: DataFrame) -> DataFrame:
+    """Per loan with debits: d1, the earliest debit time, and the earliest
+    and latest times of a defaulting debit (a map-side combined aggregate)."""
     ts = F.col("effective_ts")
-    d = debits(payments).select("loan_id", "effective_ts", defaulting().alias("bad"))
-    per_loan = d.groupBy("loan_id").agg(
+    return debit_rows(payments).groupBy("loan_id").agg(
         F.min(ts).alias("d1"),
         F.min(F.when(F.col("bad"), ts)).alias("first_default"),
         F.max(F.when(F.col("bad"), ts)).alias("last_default"),
     )
+
+
+def first_debit_times(payments: DataFrame) -> DataFrame:
+    """Per loan with debits: d1, d2 (its earliest debit time after d1, NULL
+    when there is none) and the first and last defaulting debit times."""
+    ts = F.col("effective_ts")
+    per_loan = per_loan_debits(payments)
     d2 = (
-        d.join(per_loan.select("loan_id", "d1"), "loan_id")
+        debit_rows(payments)
+        .join(per_loan.select("loan_id", "d1"), "loan_id")
         .where(ts > F.col("d1"))
         .groupBy("loan_id")
         .agg(F.min(ts).alias("d2"))
@@ -126,12 +139,7 @@ def default_groups(payments: DataFrame) -> DataFrame:
     """
     ts = F.col("effective_ts")
     times = first_debit_times(payments).select("loan_id", "d1", "d2")
-    later = (
-        debits(payments)
-        .select("loan_id", "effective_ts", norm("payment_status").alias("status"))
-        .join(times, "loan_id")
-        .where(ts > F.col("d1"))
-    )
+    later = debit_rows(payments).join(times, "loan_id").where(ts > F.col("d1"))
     return later.groupBy("loan_id", "status").agg(
         F.min(ts).alias("t_after_first"),
         F.min(F.when(ts > F.col("d2"), ts)).alias("t_after_second"),
@@ -141,13 +149,8 @@ def default_groups(payments: DataFrame) -> DataFrame:
 def first_payment_default(payments: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
     """Loans with a non-cleared debit at their first debit time d1, d1 in
     ``W(days)``.  A loan defaulted at d1 exactly when its earliest
-    defaulting debit is at d1, so one aggregation decides it."""
-    ts = F.col("effective_ts")
-    per_loan = (
-        debits(payments)
-        .groupBy("loan_id")
-        .agg(F.min(ts).alias("d1"), F.min(F.when(defaulting(), ts)).alias("first_default"))
-    )
+    defaulting debit is at d1, so the shared per-loan aggregate decides it."""
+    per_loan = per_loan_debits(payments)
     hit = (F.col("first_default") == F.col("d1")) & trailing_window("d1", as_of, days, END_OF_DAY)
     return per_loan.agg(F.lit(FPD_LABEL).alias("label"), F.count_if(hit).alias("loans"))
 

@@ -232,12 +232,7 @@ def charged_off_percent(rel: Relations, rng: Range) -> DataFrame:
 
 
 def payment_defaults(rel: Relations, rng: Range) -> list[DataFrame]:
-    ts = F.col("effective_ts")
-    per_loan = (
-        pay.debits(rel.payments)
-        .groupBy("loan_id")
-        .agg(F.min(ts).alias("d1"), F.min(F.when(pay.defaulting(), ts)).alias("first_default"))
-    )
+    per_loan = pay.per_loan_debits(rel.payments)
     fpd_hits = per_loan.where(F.col("first_default") == F.col("d1"))
     fpd = _windowed_counts(fpd_hits, "d1", rng, {"n": F.count(F.lit(1))})
     out = [_single(fpd, rng, "fpd", pay.FPD_LABEL, F.col("n"), 0)]

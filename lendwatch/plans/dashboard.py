@@ -163,12 +163,24 @@ class DashboardStore:
         self.slots = VersionedTable(spark, f"{self.root}/slots")
 
     def replace(self, packed: DataFrame, note: str = "") -> str:
-        """Commit new series for the slots present in ``packed``."""
-        return self.slots.commit(packed.select("screen", "metric", "labels", "datasets"), note=note)
+        """Commit new series for the slots present in ``packed``.
+
+        Each version is partitioned by slot and its marker lists the slots
+        it replaces, so reading the current dashboard touches only the
+        newest version of each slot however many refreshes have run.
+        """
+        rows = packed.select("screen", "metric", "labels", "datasets").withColumn(
+            "slot", F.concat_ws(".", "screen", "metric")
+        )
+        slots = [r["slot"] for r in rows.select("slot").distinct().collect()]
+        return self.slots.commit(rows, partition_by=("slot",), note=note, parts=slots)
 
     def current(self) -> DataFrame:
         """The latest committed series of every published slot."""
-        return self.slots.read_latest_per("screen", "metric").select("screen", "metric", "labels", "datasets")
+        rows = self.slots.read_latest_parts("slot")
+        if rows is None:
+            return self.spark.createDataFrame([], SLOT_SCHEMA)
+        return rows.select("screen", "metric", "labels", "datasets")
 
     def write_document(self, path: str | None = None) -> str:
         """Write the nested JSON document of the current slots as one text
