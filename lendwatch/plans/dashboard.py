@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwatch import DEFAULT_AS_OF
-from lendwatch.functions import as_date
+from lendwatch.functions import as_date, day_label, day_start, is_blank, norm_in, percent_trunc, trailing_window
+from lendwatch.functions.time import END_OF_DAY, END_OF_LAST_MINUTE
 from lendwatch.operators import call_center as cc
 from lendwatch.operators import payments as pay
 from lendwatch.operators import portfolio as pf
@@ -37,14 +38,15 @@ SLOT_SCHEMA = "screen string, metric string, labels array<string>, datasets arra
 class Slot:
     screen: str
     metric: str
-    build: Callable[[Relations, dt.date], DataFrame]  # -> (ord, label, value)
+    build: Callable[[Relations, dt.date], DataFrame]  # -> (metric, ord, label, value)
 
 
-def _ordered_by(df: DataFrame, order: Column, label: Column, value: Column) -> DataFrame:
+def _ordered_by(df: DataFrame, order: Column | list[Column], label: Column, value: Column) -> DataFrame:
     # Number the points of a series; a series has at most one row per day,
     # agent or horizon, so this global ordering runs over a handful of rows.
+    keys = order if isinstance(order, list) else [order]
     return df.select(
-        F.row_number().over(Window.orderBy(order)).cast("int").alias("ord"),
+        F.row_number().over(Window.orderBy(*keys)).cast("int").alias("ord"),
         label.cast("string").alias("label"),
         value.cast("double").alias("value"),
     )
@@ -62,30 +64,162 @@ def _iso(c: str) -> Column:
     return F.date_format(F.col(c), "yyyy-MM-dd")
 
 
+def loan_book(loans: DataFrame, as_of: dt.date) -> DataFrame:
+    """One pass over the loans for four slots: loans originated per day and
+    open loans per effective day (two grouping sets) plus the rows of the
+    global set carrying the past-due and charge-off counts.
+
+    Every slot built from this plan shares its one scan and shuffle (Spark
+    reuses the identical exchange across the union's branches).
+    """
+    cs = F.col("collection_start_ts")
+    orig_in = trailing_window("origination_ts", as_of, 7, END_OF_DAY)
+    eff_in = trailing_window("effective_ts", as_of, 7, END_OF_LAST_MINUTE) & norm_in("loan_status", pf.OPEN_STATUSES)
+    charge_window = trailing_window(cs, as_of, 90, END_OF_DAY)
+    status = F.col("loan_status")
+    rows = loans.where(orig_in | eff_in | (cs >= day_start(as_of, 90))).select(
+        F.when(orig_in, F.to_date("origination_ts")).alias("orig_date"),
+        F.when(eff_in, F.to_date("effective_ts")).alias("eff_date"),
+        orig_in.alias("originated"),
+        eff_in.alias("open"),
+        *[trailing_window(cs, as_of, h, None if h == 90 else END_OF_DAY).alias(f"w{h}") for h in pf.PAST_DUE_HORIZONS],
+        (charge_window & status.isNotNull() & ~is_blank(status)).alias("counted"),
+        (charge_window & norm_in(status, pf.CHARGED_OFF_STATUSES)).alias("charged"),
+    )
+    flags = ["originated", "open", *[f"w{h}" for h in pf.PAST_DUE_HORIZONS], "counted", "charged"]
+    # One row that sets no flag, so the overall set has a row even when no
+    # loan qualifies; it adds nothing to any count.
+    guard = loans.sparkSession.range(1).select(
+        F.lit(None).cast("date").alias("orig_date"), F.lit(None).cast("date").alias("eff_date"),
+        *[F.lit(False).alias(f) for f in flags],
+    )
+    return rows.unionByName(guard).groupingSets([["orig_date"], ["eff_date"], []], "orig_date", "eff_date").agg(
+        F.grouping_id().alias("gid"), *[F.count_if(F.col(f)).alias(f) for f in flags]
+    )
+
+
+# grouping_id of each set: a bit per grouping column left out, orig_date first.
+_BY_ORIGINATION, _BY_EFFECTIVE, _OVERALL = 1, 2, 3
+
+
+def _point(metric: str, k1: Column, k2: Column, label: Column, value: Column) -> Column:
+    return F.struct(
+        F.lit(metric).alias("metric"), k1.cast("int").alias("k1"), k2.cast("date").alias("k2"),
+        label.cast("string").alias("label"), value.cast("double").alias("value"),
+    )
+
+
+def _loan_book_points(r: Relations, d: dt.date) -> DataFrame:
+    """Points of production, loans outstanding, loans past due and the
+    charge-off rate, all from one pass over the loans and in one branch of
+    the plan, so the loans are scanned and shuffled once."""
+    book = loan_book(r.loans, d)
+    gid, orig, eff = F.col("gid"), F.col("orig_date"), F.col("eff_date")
+    none = F.lit(None)
+    overall = [
+        _point("number_of_loans_past_due", F.lit(i + 1), none, F.lit(pf.LOANS_PAST_DUE_LABELS[h]), F.col(f"w{h}"))
+        for i, h in enumerate(pf.PAST_DUE_HORIZONS)
+    ] + [_point("charged_off_percent", F.lit(1), none, F.lit(pf.CHARGED_OFF_LABEL), percent_trunc("charged", "counted"))]
+    points = (
+        F.when((gid == _BY_ORIGINATION) & orig.isNotNull(),
+               F.array(_point("production", F.dayofmonth(orig), orig, day_label(orig), F.col("originated"))))
+        .when((gid == _BY_EFFECTIVE) & eff.isNotNull(),
+              F.array(_point("number_of_loans_outstanding", F.lit(0), eff, _iso("eff_date"), F.col("open"))))
+        .when(gid == _OVERALL, F.array(*overall))
+    )
+    rows = book.select(F.inline(points))
+    order = Window.partitionBy("metric").orderBy("k1", "k2")
+    return rows.select("metric", F.row_number().over(order).cast("int").alias("ord"), "label", "value")
+
+
+def new_store_loans(loans: DataFrame, borrowers: DataFrame, as_of: dt.date) -> DataFrame:
+    """Loans at the two named stores whose client is new, in one aggregate:
+    loans are reduced to per-client counts for both stores, joined once to
+    the new clients, and summed."""
+    key = pf.store_key()
+    per_client = (
+        loans.where(F.col("client_id").isNotNull())
+        .where(key.isin([pf.STORE_LEAD_BUY.rstrip(" ").lower(), pf.STORE_ORGANIC.rstrip(" ").lower()]))
+        .groupBy("client_id")
+        .agg(
+            F.count_if(key == F.lit(pf.STORE_LEAD_BUY.rstrip(" ").lower())).alias("st01"),
+            F.count_if(key == F.lit(pf.STORE_ORGANIC.rstrip(" ").lower())).alias("st02"),
+        )
+    )
+    new = borrowers.where(trailing_window("created_ts", as_of, 90, END_OF_DAY)).select("client_id")
+    return per_client.join(new, "client_id").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("st01", "st02")]
+    )
+
+
+def _new_store_points(r: Relations, d: dt.date) -> DataFrame:
+    totals = new_store_loans(r.loans, r.borrowers, d)
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.lit(1).alias("ord"), F.lit(pf.NEW_CUSTOMERS_LABEL).alias("label"),
+                 F.col(c).cast("double").alias("value"))
+        for m, c in (("newcustomers_st01", "st01"), ("newcustomers_st02", "st02"))
+    ])))
+
+
+def _one(metric: str, build: Callable[[Relations, dt.date], DataFrame]):
+    """A builder of one metric's (ord, label, value) rows, tagged with it."""
+    def tagged(r: Relations, d: dt.date) -> DataFrame:
+        return build(r, d).select(F.lit(metric).alias("metric"), "ord", "label", "value")
+
+    return tagged
+
+
+_contact_time = _one("timeToContact", lambda r, d: _ordered_by(
+    cc.time_to_contact(r.calls, d), F.col("call_date"), F.col("label"), F.col("avg_wait")))
+_productivity = _one("productivity", lambda r, d: cc.agent_productivity(r.agent_intervals, d).select(
+    F.col("rank").alias("ord"), F.col("agent").alias("label"), F.col("production").alias("value")))
+_dollars_outstanding = _one("dollar_outstanding", lambda r, d: _ordered_by(
+    pf.dollars_outstanding(r.loan_events, d), F.col("eff_date"), _iso("eff_date"), F.col("total")))
+_new_customers = _one("newcustomers", lambda r, d: _single(pf.new_customers(r.borrowers, d), "customers"))
+_dollars_past_due = _one("dollars_in_past_due", lambda r, d: _horizons(
+    pf.dollars_past_due(r.loan_events, r.loans, d), "total"))
+_returned = _one("returned_percent", lambda r, d: _single(pay.returned_percent(r.payments, d), "percent"))
+_fpd = _one("fpd", lambda r, d: _single(pay.first_payment_default(r.payments, d), "loans"))
+
+
+def _later_default_points(r: Relations, d: dt.date) -> DataFrame:
+    """Second and third payment defaults from one aggregate over the shared
+    (loan, status) groups, in one plan branch: separately, each would get
+    its own copy of the pipeline once Catalyst prunes the column it does not
+    use."""
+    groups = pay.default_groups(r.payments)
+    bad = pay.defaulting("status")
+    w1 = trailing_window("t_after_first", d, 90, END_OF_DAY)
+    w2 = trailing_window("t_after_second", d, 90, END_OF_DAY)
+    totals = groups.agg(
+        F.count_if(w1).alias("g1"), F.count_if(w1 & bad).alias("b1"),
+        F.count_if(w2).alias("g2"), F.count_if(w2 & bad).alias("b2"),
+    )
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.lit(1).alias("ord"), F.lit(label).alias("label"),
+                 F.when(F.col(g) > 0, F.col(b)).cast("double").alias("value"))
+        for m, label, g, b in (("spd", pay.SPD_LABEL, "g1", "b1"), ("tpd", pay.TPD_LABEL, "g2", "b2"))
+    ])))
+
+
+# The fifteen slots.  Slots sharing a builder are computed by one plan
+# branch (the loan book, the two store series, the later payment defaults).
 SLOTS: tuple[Slot, ...] = (
-    Slot("screen1", "timeToContact",
-         lambda r, d: _ordered_by(cc.time_to_contact(r.calls, d), F.col("call_date"), F.col("label"), F.col("avg_wait"))),
-    Slot("screen2", "productivity",
-         lambda r, d: cc.agent_productivity(r.agent_intervals, d).select(
-             F.col("rank").alias("ord"), F.col("agent").alias("label"), F.col("production").alias("value"))),
-    Slot("screen2", "production",
-         lambda r, d: pf.loan_production(r.loans, d).select(
-             "ord", "label", F.col("loans").cast("double").alias("value"))),
-    Slot("screen4", "number_of_loans_outstanding",
-         lambda r, d: _ordered_by(pf.loans_outstanding(r.loans, d), F.col("eff_date"), _iso("eff_date"), F.col("loans"))),
-    Slot("screen4", "dollar_outstanding",
-         lambda r, d: _ordered_by(pf.dollars_outstanding(r.loan_events, d), F.col("eff_date"), _iso("eff_date"), F.col("total"))),
-    Slot("screen4", "newcustomers", lambda r, d: _single(pf.new_customers(r.borrowers, d), "customers")),
-    Slot("screen4", "newcustomers_st01", lambda r, d: _single(pf.new_customers_st01(r.loans, r.borrowers, d), "loans")),
-    Slot("screen4", "newcustomers_st02", lambda r, d: _single(pf.new_customers_st02(r.loans, r.borrowers, d), "loans")),
-    Slot("screen4", "number_of_loans_past_due", lambda r, d: _horizons(pf.loans_past_due(r.loans, d), "loans")),
-    Slot("screen4", "dollars_in_past_due",
-         lambda r, d: _horizons(pf.dollars_past_due(r.loan_events, r.loans, d), "total")),
-    Slot("screen4", "returned_percent", lambda r, d: _single(pay.returned_percent(r.payments, d), "percent")),
-    Slot("screen4", "charged_off_percent", lambda r, d: _single(pf.charged_off_percent(r.loans, d), "percent")),
-    Slot("screen4", "fpd", lambda r, d: _single(pay.first_payment_default(r.payments, d), "loans")),
-    Slot("screen4", "spd", lambda r, d: _single(pay.second_payment_default(r.payments, d), "defaults")),
-    Slot("screen4", "tpd", lambda r, d: _single(pay.third_payment_default(r.payments, d), "defaults")),
+    Slot("screen1", "timeToContact", _contact_time),
+    Slot("screen2", "productivity", _productivity),
+    Slot("screen2", "production", _loan_book_points),
+    Slot("screen4", "number_of_loans_outstanding", _loan_book_points),
+    Slot("screen4", "dollar_outstanding", _dollars_outstanding),
+    Slot("screen4", "newcustomers", _new_customers),
+    Slot("screen4", "newcustomers_st01", _new_store_points),
+    Slot("screen4", "newcustomers_st02", _new_store_points),
+    Slot("screen4", "number_of_loans_past_due", _loan_book_points),
+    Slot("screen4", "dollars_in_past_due", _dollars_past_due),
+    Slot("screen4", "returned_percent", _returned),
+    Slot("screen4", "charged_off_percent", _loan_book_points),
+    Slot("screen4", "fpd", _fpd),
+    Slot("screen4", "spd", _later_default_points),
+    Slot("screen4", "tpd", _later_default_points),
 )
 
 SCREENS = ("screen1", "screen2", "screen4")
@@ -104,16 +238,23 @@ def dashboard_series(
     screens: tuple[str, ...] | None = None,
     metrics: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """Long-form points of the chosen slots (all fifteen by default)."""
+    """Long-form points of the chosen slots (all fifteen by default).  Each
+    builder runs once even when it serves several of the chosen slots."""
     d = as_date(as_of)
-    parts = [
-        s.build(rel, d).select(F.lit(s.screen).alias("screen"), F.lit(s.metric).alias("metric"), "ord", "label", "value")
-        for s in slots_for(screens, metrics)
-    ]
+    chosen = slots_for(screens, metrics)
+    builders: list = []
+    for s in chosen:
+        if s.build not in builders:
+            builders.append(s.build)
+    screen_of = {s.metric: s.screen for s in chosen}
+    parts = [b(rel, d) for b in builders]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    screen = F.coalesce(*[F.when(F.col("metric") == m, F.lit(sc)) for m, sc in screen_of.items()])
+    return out.where(F.col("metric").isin(list(screen_of))).select(
+        screen.alias("screen"), "metric", "ord", "label", "value"
+    )
 
 
 def slot_keys(spark: SparkSession, slots: list[Slot]) -> DataFrame:

@@ -180,3 +180,23 @@ def test_loan_state_upsert_keeps_latest_and_is_idempotent(spark):
     assert not state.merge(b2, "b2")
     got = {r["loan_id"]: (r["history_id"], r["loan_status"]) for r in state.current().collect()}
     assert got == {1: (3, "Paid Off"), 2: (6, "Tie")}
+
+
+def test_dashboard_over_empty_tables(spark):
+    from lendwatch.sources.tables import Relations
+
+    def empty(schema):
+        return spark.createDataFrame([], schema)
+
+    rel = Relations(
+        calls=empty(schemas.CALL_RECORDS), agent_intervals=empty(schemas.AGENT_INTERVALS),
+        borrowers=empty(schemas.BORROWERS), loans=empty(schemas.LOAN_ACCOUNTS),
+        loan_events=empty(schemas.LOAN_EVENTS), payments=empty(schemas.LOAN_PAYMENTS),
+    )
+    got = {(r["metric"], r["ord"]): r["value"] for r in db.dashboard_series(rel, "2024-06-30").collect()}
+    expected = {("newcustomers", 1): 0.0, ("newcustomers_st01", 1): 0.0, ("newcustomers_st02", 1): 0.0,
+                ("returned_percent", 1): None, ("charged_off_percent", 1): None, ("fpd", 1): 0.0,
+                ("spd", 1): None, ("tpd", 1): None}
+    expected.update({("number_of_loans_past_due", i): 0.0 for i in range(1, 5)})
+    expected.update({("dollars_in_past_due", i): None for i in range(1, 5)})
+    assert got == expected
