@@ -88,3 +88,34 @@ def test_metrics_prune_date_partitions_of_ingested_tables(spark, data_root):
     assert sorted(tuple(r) for r in q.collect()) == from_raw
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "isnotnull(call_date" in plan.split("PartitionFilters")[1]
+
+
+def test_read_source_from_catalog_table_casts_to_declared_schema(spark):
+    import uuid
+
+    from lendwatch.sources import read_source
+
+    name = f"lw_src_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{scratch_dir(spark, 'test-src-db')}'")
+    # Stored with looser types than declared: ids as int, time as text.
+    spark.createDataFrame([(1, "2024-01-01 10:00:00", "Application", "{}")],
+                          "form_id int, received_ts string, datatype string, payload string") \
+        .write.saveAsTable(f"{name}.forms")
+    df = read_source(spark, "application_forms", f"{name}.forms", fmt="table")
+    assert df.schema == schemas.APPLICATION_FORMS
+    assert df.first()["received_ts"] == dt.datetime(2024, 1, 1, 10, 0)
+
+
+def test_run_query_binds_named_parameters(spark, data_root):
+    from lendwatch import reports
+    from lendwatch.operators import portfolio as pf
+    from lendwatch.sources import read_source, table_path
+
+    tables = os.path.join(data_root, "sf0.01")
+    from helpers import normalise
+
+    got = normalise(tuple(r) for r in reports.run_query(spark, tables).collect())
+    loans = read_source(spark, "loan_accounts", table_path(tables, "loan_accounts"))
+    window = loans.where(trailing_window("origination_ts", "2024-06-30", 7))
+    want = normalise(tuple(r) for r in pf.loan_production_by_store(window).collect())
+    assert got == want and sum(got.values()) > 0
