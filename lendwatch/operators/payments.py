@@ -25,6 +25,7 @@ from lendwatch.functions import (
     percent_trunc,
     trailing_window,
     ts_literal,
+    within_days,
 )
 from lendwatch.functions.time import END_OF_DAY
 from lendwatch.operators.portfolio import last_months, store_key
@@ -187,7 +188,7 @@ def returned_percent(payments: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
     payments effective in ``W(days)``, debits and credits alike."""
     returned, settled = returned_counts(F.col("payment_status"))
     return (
-        payments.where(trailing_window("effective_ts", as_of, days, END_OF_DAY))
+        within_days(payments, "effective_ts", as_of, days, END_OF_DAY, "eff_date")
         .agg(returned.alias("r"), settled.alias("s"))
         .select(F.lit(RETURNED_LABEL).alias("label"), percent_trunc("r", "s").alias("percent"))
     )

@@ -26,6 +26,7 @@ from lendwatch.functions import (
     norm_in,
     percent_trunc,
     trailing_window,
+    within_days,
 )
 from lendwatch.functions.numbers import SKETCH_LG_K, distinct_estimate
 from lendwatch.functions.time import END_OF_DAY, END_OF_LAST_MINUTE
@@ -115,7 +116,7 @@ def dollars_outstanding(history: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF
     """Exact sum of outstanding principal of open-status history entries,
     per effective date in the last week (window ends at 23:59:00)."""
     return (
-        history.where(trailing_window("effective_ts", as_of, days, END_OF_LAST_MINUTE))
+        within_days(history, "effective_ts", as_of, days, END_OF_LAST_MINUTE, "eff_date")
         .where(norm_in("loan_status", OPEN_STATUSES))
         .groupBy(F.to_date("effective_ts").alias("eff_date"))
         .agg(F.sum("outstanding_principal").cast("decimal(28,2)").alias("total"))

@@ -177,3 +177,32 @@ def form_record_save(forms: DataFrame, records_root: str, quarantine_root: str)
     records.commit(saved, note="form records")
     quarantine.commit(rejected, note="rejected forms")
     return records.read_all().drop("version")
+
+
+# History and payments ---------------------------------------------------------
+
+
+def _dated(df: DataFrame) -> DataFrame:
+    return df.withColumn("eff_date", F.to_date("effective_ts"))
+
+
+def history_ingest(history: DataFrame, table_root: str | None = None) -> DataFrame:
+    """Loan history unchanged plus ``eff_date``, committed partitioned by it
+    so that windowed metrics read only the days they need (rows with no
+    effective time land in the NULL partition)."""
+    typed = _dated(history)
+    if table_root is None:
+        return typed
+    table = VersionedTable(history.sparkSession, table_root)
+    table.commit(typed.hint("rebalance", "eff_date"), partition_by=("eff_date",), note="loan_events")
+    return table.read_latest().select(*typed.columns)
+
+
+def payments_ingest(payments: DataFrame, table_root: str | None = None) -> DataFrame:
+    """Payments unchanged plus ``eff_date``, committed partitioned by it."""
+    typed = _dated(payments)
+    if table_root is None:
+        return typed
+    table = VersionedTable(payments.sparkSession, table_root)
+    table.commit(typed.hint("rebalance", "eff_date"), partition_by=("eff_date",), note="loan_payments")
+    return table.read_latest().select(*typed.columns)

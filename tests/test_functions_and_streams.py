@@ -119,3 +119,22 @@ def test_run_query_binds_named_parameters(spark, data_root):
     window = loans.where(trailing_window("origination_ts", "2024-06-30", 7))
     want = normalise(tuple(r) for r in pf.loan_production_by_store(window).collect())
     assert got == want and sum(got.values()) > 0
+
+
+def test_history_and_payment_windows_prune_ingested_dates(spark, data_root):
+    from lendwatch.operators import payments as pay
+    from lendwatch.operators import portfolio as pf
+    from lendwatch.plans import ingest
+    from lendwatch.sources import read_source, table_path
+
+    from helpers import normalise
+
+    tables = os.path.join(data_root, "odd")
+    history = read_source(spark, "loan_events", table_path(tables, "loan_events"))
+    payments = read_source(spark, "loan_payments", table_path(tables, "loan_payments"))
+    hist_t = ingest.history_ingest(history, scratch_dir(spark, "test-history"))
+    pay_t = ingest.payments_ingest(payments, scratch_dir(spark, "test-payments"))
+    for raw, loaded, metric in ((history, hist_t, pf.dollars_outstanding), (payments, pay_t, pay.returned_percent)):
+        q = metric(loaded)
+        assert normalise(q.collect()) == normalise(metric(raw).collect())
+        assert "isnotnull(eff_date" in q._jdf.queryExecution().executedPlan().toString().split("PartitionFilters")[1]
