@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from lendwatch import DEFAULT_AS_OF
 from lendwatch.functions import (
-    as_date,
     day_end,
     month_start,
     norm,

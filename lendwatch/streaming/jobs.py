@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendwatch.functions import round_even
-from lendwatch.functions import capped as cap_interval
 from lendwatch.operators import call_center as cc
 from lendwatch.operators import payments as pay
 from lendwatch.functions import percent_trunc

@@ -5,7 +5,6 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from lendwatch.functions import day_label, param_field, percent_trunc, trailing_window
 from lendwatch.sources import schemas, writers

@@ -3,7 +3,6 @@ state upsert, on small rows built here."""
 
 import datetime as dt
 import json
-import os
 import uuid
 from decimal import Decimal
 
