@@ -47,46 +47,58 @@ def latest_state(history: DataFrame) -> DataFrame:
     return _latest(history.where(F.col("effective_ts").isNotNull()), "loan_id")
 
 
+def _open_totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """Open loans, loans with a principal, and the exact principal sum."""
+    open_rows = rows.where(norm_in("loan_status", OPEN_STATUSES))
+    return open_rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("outstanding_principal").alias("nn"),
+        F.sum("outstanding_principal").cast("decimal(38,2)").alias("p"),
+    )
+
+
 def outstanding_principal_as_of(
     history: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, days: int = 7
 ) -> DataFrame:
     """Open loans and their outstanding principal at the end of each of the
     ``days + 1`` days ending on ``as_of``, from each loan's latest entry.
 
-    One scan: each loan's latest entry before the first day stands for all
-    days; an entry inside the span counts from the first day whose end it
-    precedes.  Each (loan, day) keeps its latest entry by a map-side
-    combinable ``max``.
+    One scan.  Each loan's latest entry at the end of the first day gives a
+    base total that holds for every day; only loans with entries inside the
+    span are followed day by day (their base rows and in-span entries are
+    spread over the days they can be latest for), and their base part is
+    swapped for their state on each day.  Latest entries come from a
+    map-side combinable ``max``.
     """
     last = as_date(as_of)
     first = last - dt.timedelta(days=days)
     ts = F.col("effective_ts")
     dated = history.where(ts.isNotNull() & (ts <= day_end(last)))
-    base = _latest(dated.where(ts <= day_end(first)), "loan_id").withColumn("from_day", F.lit(first))
+    base = _latest(dated.where(ts <= day_end(first)), "loan_id")
     # Smallest day whose 23:59:59 end is not before ts.
     start_day = F.when(
         ts <= F.to_timestamp_ntz(F.concat(F.to_date(ts).cast("string"), F.lit(" 23:59:59"))),
         F.to_date(ts),
     ).otherwise(F.date_add(F.to_date(ts), 1))
-    recent = dated.where(ts > day_end(first)).select(
-        "loan_id", *_STATE_FIELDS, start_day.alias("from_day")
-    )
-    spread = base.unionByName(recent).select(
+    recent = dated.where(ts > day_end(first)).select("loan_id", *_STATE_FIELDS, start_day.alias("from_day"))
+    moving = recent.select("loan_id").distinct()
+    moving_base = base.join(moving, "loan_id", "left_semi")
+    spread = moving_base.withColumn("from_day", F.lit(first)).unionByName(recent).select(
         "*", F.explode(F.sequence(F.col("from_day"), F.lit(last))).alias("as_of")
     )
-    per_loan_day = _latest(spread, "as_of", "loan_id")
-    open_rows = per_loan_day.where(norm_in("loan_status", OPEN_STATUSES))
-    totals = open_rows.groupBy("as_of").agg(
-        F.count(F.lit(1)).alias("loans"),
-        F.sum("outstanding_principal").cast("decimal(28,2)").alias("principal"),
+    per_day = _open_totals(_latest(spread, "as_of", "loan_id"), "as_of")
+    # Loans without in-span entries keep their base state on every day: one
+    # global total (always one row), repeated for each day.
+    steady = _open_totals(base.join(moving, "loan_id", "left_anti")).select(
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("as_of"), "n", "nn", "p"
     )
-    days_frame = history.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("as_of")
+    totals = steady.unionByName(per_day).groupBy("as_of").agg(
+        F.sum("n").alias("n"), F.sum("nn").alias("nn"), F.sum("p").alias("p")
     )
-    return days_frame.join(totals, "as_of", "left").select(
+    return totals.select(
         "as_of",
-        F.coalesce(F.col("loans"), F.lit(0)).cast("bigint").alias("loans"),
-        "principal",
+        F.col("n").cast("bigint").alias("loans"),
+        F.when(F.col("nn") > 0, F.col("p")).cast("decimal(28,2)").alias("principal"),
     )
 
 
