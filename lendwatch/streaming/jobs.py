@@ -51,15 +51,24 @@ def by_day(df: DataFrame, ts_col: str, lateness: str | None) -> DataFrame:
 
 @dataclass
 class StreamSink:
-    """Publishes each micro-batch of changed rows as a committed version."""
+    """Publishes each micro-batch of changed rows as a committed version.
+
+    The epochs already published are read once per run (a restart makes a
+    new sink) and kept in memory, so a replayed epoch is skipped without
+    re-reading every commit marker on each micro-batch.
+    """
 
     table: VersionedTable
+    published: set | None = None
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        if self.published is None:
+            self.published = self.table.notes()
         note = f"epoch={epoch_id}"
-        if note in self.table.notes():
+        if note in self.published:
             return
         self.table.commit(batch, note=note)
+        self.published.add(note)
 
 
 def _start(agg: DataFrame, sink_root: str, checkpoint: str, name: str, once: bool) -> StreamingQuery:
