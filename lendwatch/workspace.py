@@ -2,42 +2,23 @@
 
 Jobs that write (ingest tables, the dashboard store, streaming state) take
 explicit paths.  When a caller gives none, :func:`scratch_dir` places a fresh
-folder under the cluster's shared checkpoint folder, read from the session
-(``spark.checkpoint.dir``), so executors on any node can reach it.  Only a
-local-mode session without that setting gets a folder of its own.
+folder where every executor can reach it: under ``spark.checkpoint.dir``, or
+under the SQL warehouse if the session names no checkpoint folder.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
-
-    Raises when it is unset on a cluster: machine-local folders are not
-    reachable from other executors.
-    """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
-    if root:
-        root = root.rstrip("/")
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
-        return root
-    master = spark.sparkContext.master or ""
-    if master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="lendwatch-checkpoints-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
-        return root
-    raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
+    """The shared folder of the session for intermediate data."""
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work").rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
@@ -53,11 +34,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def reliable_checkpoint(df):
-    """Materialise ``df`` once in the shared checkpoint folder and cut its
-    lineage, so every later branch reads the same rows (a local checkpoint
-    would be lost with its executor)."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+def settle(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder once and read it back.
+
+    This cuts the lineage: later branches read the same rows, also after an
+    executor is lost, and the planner knows the table's true size.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """:func:`settle` without a name."""
+    return settle(df, "checkpoint")
