@@ -9,7 +9,8 @@ order is cut into ranges, so a document's set falls into fragments.
   only documents that agree in a number meet.  A passage or line that many
   documents share makes no candidates: the rest of their fragments differs.
 * Counts: the overlap of a candidate pair is counted in each of a few broad
-  ranges on its own, then summed per pair.
+  ranges on its own, then summed per pair.  Pairs whose first range leaves too
+  little to hope for are dropped before the other ranges are looked at.
 
 Documents that agree in a fragment are compared with the smallest of them
 first.  Only where this leaves them in different groups are the other pairs
@@ -83,15 +84,15 @@ def _fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
 
 def _describe(n: int):
     def run(batches):
-        ids, sizes, keys = [], [], []
+        names, rows = ["doc_id", "n_shingles", "n_first", "set_key"], []
         for doc_id, grams in _shingle_sets(batches, n):
-            ids.append(doc_id)
-            sizes.append(len(grams))
-            keys.append(int(np.bitwise_xor.reduce(mix(grams + np.uint64(1)))) & (2**63 - 1) if len(grams) else None)
-            if len(ids) == 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids, sizes, keys)], ["doc_id", "n_shingles", "set_key"])
-                ids, sizes, keys = [], [], []
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids, sizes, keys)], ["doc_id", "n_shingles", "set_key"])
+            key = int(np.bitwise_xor.reduce(mix(grams + np.uint64(1)))) & (2**63 - 1) if len(grams) else None
+            rows.append((doc_id, len(grams), int(np.searchsorted(grams, np.uint64(2**64 // COUNT_RANGES))), key))
+            if len(rows) == 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], names)
+                rows = []
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], names)
 
     return run
 
@@ -120,14 +121,14 @@ def _emit_fragments(n: int, percent: int):
     return run
 
 
-def _emit_ranges(n: int):
+def _emit_ranges(n: int, parts: range):
     shift = np.uint64(64 - COUNT_RANGES.bit_length() + 1)
 
     def run(batches):
         ids, parts, grams_out = [], [], []
         for doc_id, grams in _shingle_sets(batches, n):
             at = np.searchsorted(grams >> shift, np.arange(COUNT_RANGES + 1, dtype=np.uint64))
-            for part in range(COUNT_RANGES):
+            for part in parts:
                 if at[part + 1] > at[part]:
                     ids.append(doc_id)
                     parts.append(part)
@@ -147,31 +148,36 @@ def _ranges_batch(ids, parts, grams):
     return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(parts, pa.int32()), lists], ["doc_id", "part", "grams"])
 
 
-def _verified(texts: DataFrame, pairs: DataFrame, sizes: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose n-gram sets reach the threshold."""
-    x, y = F.col("size_a"), F.col("size_b")
-    pairs = (
-        pairs.join(sizes.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("size_a")), "a")
-        .join(sizes.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("size_b")), "b")
-        .where((100 * F.least(x, y) >= percent * F.greatest(x, y)))
-    )
-    pairs = settle(pairs, "candidate-pairs")
+def _range_overlaps(texts: DataFrame, pairs: DataFrame, n: int, parts: range) -> DataFrame:
+    """Per pair (a, b), over the given ranges: n-grams of a, of b, shared."""
     ids = settle(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    grams = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_emit_ranges(n), "doc_id long, part int, grams array<long>")
+    grams = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_emit_ranges(n, parts), "doc_id long, part int, grams array<long>")
     grams = settle(grams, "candidate-fragments")
     left = grams.select(F.col("doc_id").alias("a"), "part", F.col("grams").alias("grams_a"))
     right = grams.select(F.col("doc_id").alias("b"), "part", F.col("grams").alias("grams_b"))
-    both = F.sum("shared")
-    return (
-        pairs.join(left, "a")
-        .join(right, ["b", "part"])
-        .select("a", "b", "size_a", "size_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"))
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(both.alias("shared"))
-        .where(100 * F.col("shared") >= percent * (x + y - F.col("shared")))
-        .select("a", "b")
-    )
+    counts = pairs.select("a", "b").join(left, "a").join(right, ["b", "part"])
+    counts = counts.select("a", "b", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"))
+    return counts.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+
+
+def _verified(texts: DataFrame, pairs: DataFrame, sizes: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose n-gram sets reach the threshold."""
+    x, y = F.col("size_a"), F.col("size_b")
+    of = lambda side: sizes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"size_{side}"), F.col("n_first").alias(f"first_{side}")).distinct()
+    pairs = pairs.join(of("a"), "a").join(of("b"), "b")
+    pairs = settle(pairs.where(100 * F.least(x, y) >= percent * F.greatest(x, y)), "candidate-pairs")
+
+    def reach(shared):
+        return 100 * shared >= percent * (x + y - shared)
+
+    first = _range_overlaps(texts, pairs, n, range(1)).withColumnRenamed("shared", "begun")
+    begun = F.coalesce("begun", F.lit(0))
+    hope = begun + F.least(x - F.col("first_a"), y - F.col("first_b"))
+    pairs = settle(pairs.join(first, ["a", "b"], "left").withColumn("begun", begun).where(reach(hope)), "hopeful-pairs")
+    rest = _range_overlaps(texts, pairs, n, range(1, COUNT_RANGES))
+    shared = F.col("begun") + F.coalesce("shared", F.lit(0))
+    return pairs.join(rest, ["a", "b"], "left").where(reach(shared)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -186,7 +192,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     null doc_id links with nothing.  Rows that repeat a doc_id are one node.
     """
     texts = docs.select("doc_id", "text")
-    sizes = settle(texts.mapInArrow(_describe(n), "doc_id long, n_shingles long, set_key long"), "shingle-sets")
+    sizes = settle(texts.mapInArrow(_describe(n), "doc_id long, n_shingles long, n_first long, set_key long"), "shingle-sets")
     known = sizes.where("doc_id is not null and n_shingles > 0")
 
     # Equal sets: linked with the smallest of them, which stands for all.
