@@ -12,6 +12,9 @@ order is cut into ranges, so a document's set falls into fragments.
   ranges on its own, then summed per pair.  Pairs whose first range leaves too
   little to hope for are dropped before the other ranges are looked at.
 
+* Sketches: 256 parities of each set come along.  Two sets differ in at least as
+  many n-grams as their parities do, so most chance meetings end there.
+
 Documents that agree in a fragment are compared with the smallest of them
 first.  Only where this leaves them in different groups are the other pairs
 compared, so a group of k near copies costs about k comparisons and no link
@@ -21,10 +24,12 @@ between different groups is lost.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch.llm.links import components
@@ -35,6 +40,7 @@ from lendwatch.workspace import settle
 BROADCAST_IDS = 1_000_000
 #: Ranges of the global order in which overlaps are counted, a power of two.
 COUNT_RANGES = 8
+PARITIES = ("p0", "p1", "p2", "p3")
 
 
 def _shingle_sets(batches, n: int):
@@ -84,10 +90,12 @@ def _fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
 
 def _describe(n: int):
     def run(batches):
-        names, rows = ["doc_id", "n_shingles", "n_first", "set_key"], []
+        names, rows = ["doc_id", "n_shingles", "n_first", "set_key", *PARITIES], []
         for doc_id, grams in _shingle_sets(batches, n):
             key = int(np.bitwise_xor.reduce(mix(grams + np.uint64(1)))) & (2**63 - 1) if len(grams) else None
-            rows.append((doc_id, len(grams), int(np.searchsorted(grams, np.uint64(2**64 // COUNT_RANGES))), key))
+            odd = np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=256) & 1
+            parities = np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+            rows.append((doc_id, len(grams), int(np.searchsorted(grams, np.uint64(2**64 // COUNT_RANGES))), key, *parities))
             if len(rows) == 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], names)
                 rows = []
@@ -121,14 +129,14 @@ def _emit_fragments(n: int, percent: int):
     return run
 
 
-def _emit_ranges(n: int, parts: range):
+def _emit_ranges(n: int, wanted: range):
     shift = np.uint64(64 - COUNT_RANGES.bit_length() + 1)
 
     def run(batches):
         ids, parts, grams_out = [], [], []
         for doc_id, grams in _shingle_sets(batches, n):
             at = np.searchsorted(grams >> shift, np.arange(COUNT_RANGES + 1, dtype=np.uint64))
-            for part in parts:
+            for part in wanted:
                 if at[part + 1] > at[part]:
                     ids.append(doc_id)
                     parts.append(part)
@@ -161,12 +169,23 @@ def _range_overlaps(texts: DataFrame, pairs: DataFrame, n: int, parts: range) ->
     return counts.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
+def _alike(x: str, y: str, percent: int) -> Column:
+    """Whether size and parities of two sets, each a struct, allow the threshold."""
+    x, y = F.col(x), F.col(y)
+    size_x, size_y = x["n_shingles"], y["n_shingles"]
+    differ = reduce(add, [F.bit_count(x[p].bitwiseXOR(y[p])) for p in PARITIES])
+    sizes = 100 * F.least(size_x, size_y) >= percent * F.greatest(size_x, size_y)
+    return sizes & ((100 + percent) * differ <= (100 - percent) * (size_x + size_y))
+
+
 def _verified(texts: DataFrame, pairs: DataFrame, sizes: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose n-gram sets reach the threshold."""
     x, y = F.col("size_a"), F.col("size_b")
-    of = lambda side: sizes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"size_{side}"), F.col("n_first").alias(f"first_{side}")).distinct()
-    pairs = pairs.join(of("a"), "a").join(of("b"), "b")
-    pairs = settle(pairs.where(100 * F.least(x, y) >= percent * F.greatest(x, y)), "candidate-pairs")
+    sets = sizes.select("doc_id", F.struct("n_shingles", "n_first", *PARITIES).alias("set")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.withColumnsRenamed({"doc_id": side, "set": f"set_{side}"}), side)
+    own = {f"{k}_{side}": F.col(f"set_{side}")[c] for side in ("a", "b") for k, c in (("size", "n_shingles"), ("first", "n_first"))}
+    pairs = settle(pairs.where(_alike("set_a", "set_b", percent)).select("a", "b", *[c.alias(k) for k, c in own.items()]), "candidate-pairs")
 
     def reach(shared):
         return 100 * shared >= percent * (x + y - shared)
@@ -192,7 +211,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     null doc_id links with nothing.  Rows that repeat a doc_id are one node.
     """
     texts = docs.select("doc_id", "text")
-    sizes = settle(texts.mapInArrow(_describe(n), "doc_id long, n_shingles long, n_first long, set_key long"), "shingle-sets")
+    sizes = settle(texts.mapInArrow(_describe(n), "doc_id long, n_shingles long, n_first long, set_key long, " + ", ".join(f"{p} long" for p in PARITIES)), "shingle-sets")
     known = sizes.where("doc_id is not null and n_shingles > 0")
 
     # Equal sets: linked with the smallest of them, which stands for all.
@@ -216,10 +235,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     label = F.coalesce("component", "doc_id")
     apart = met.join(groups, met.doc_id == groups.node, "left").select("key", "doc_id", label.alias("label"))
     low = apart.groupBy("key").agg(F.min("label").alias("main"), F.max("label").alias("other")).where("main < other")
-    apart = settle(apart.join(low.drop("other"), "key"), "groups-apart")
+    sets = sizes.select("doc_id", F.struct("n_shingles", *PARITIES).alias("set")).distinct()
+    apart = settle(apart.join(low.drop("other"), "key").join(sets, "doc_id"), "groups-apart")
     x, y = apart.where("label <> main").alias("x"), apart.alias("y")
+    across = F.expr("x.key = y.key and x.label <> y.label and (y.label = y.main or x.label < y.label)")
     rest = (
-        x.join(y, F.expr("x.key = y.key and x.label <> y.label and (y.label = y.main or x.label < y.label)"))
+        x.join(y, across & _alike("x.set", "y.set", percent))
         .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
