@@ -12,13 +12,13 @@ order is cut into ranges, so a document's set falls into fragments.
   ranges on its own, then summed per pair.  Pairs whose first range leaves too
   little to hope for are dropped before the other ranges are looked at.
 
-* Sketches: 256 parities of each set come along.  Two sets differ in at least as
+* Sketches: 1024 parities of each set come along.  Two sets differ in at least as
   many n-grams as their parities do, so most chance meetings end there.
 
-Documents that agree in a fragment are compared with the smallest of them
-first.  Only where this leaves them in different groups are the other pairs
-compared, so a group of k near copies costs about k comparisons and no link
-between different groups is lost.
+Each document is first compared with one other, the smallest of those that
+agree with it in most fragments.  Only where this leaves documents that agree
+in different groups are other pairs compared, so a group of k near copies costs
+about k comparisons and no link between different groups is lost.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ from lendwatch.workspace import settle
 BROADCAST_IDS = 1_000_000
 #: Ranges of the global order in which overlaps are counted, a power of two.
 COUNT_RANGES = 8
-PARITIES = ("p0", "p1", "p2", "p3")
+PARITIES = tuple(f"p{i}" for i in range(16))
 
 
 def _shingle_sets(batches, n: int):
@@ -93,7 +93,7 @@ def _describe(n: int):
         names, rows = ["doc_id", "n_shingles", "n_first", "set_key", *PARITIES], []
         for doc_id, grams in _shingle_sets(batches, n):
             key = int(np.bitwise_xor.reduce(mix(grams + np.uint64(1)))) & (2**63 - 1) if len(grams) else None
-            odd = np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=256) & 1
+            odd = np.bincount((grams & np.uint64(64 * len(PARITIES) - 1)).astype(np.int64), minlength=64 * len(PARITIES)) & 1
             parities = np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
             rows.append((doc_id, len(grams), int(np.searchsorted(grams, np.uint64(2**64 // COUNT_RANGES))), key, *parities))
             if len(rows) == 10_000:
@@ -199,6 +199,22 @@ def _verified(texts: DataFrame, pairs: DataFrame, sizes: DataFrame, n: int, perc
     return pairs.join(rest, ["a", "b"], "left").where(reach(shared)).select("a", "b")
 
 
+def _across(met: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that agree in n fragments but lie in different groups; x is
+    the one of them that isn't in the fragment's main group, other the label
+    of its partner."""
+    label = F.coalesce("component", "doc_id")
+    apart = met.join(groups, met.doc_id == groups.node, "left").select("key", "doc_id", label.alias("label"))
+    low = apart.groupBy("key").agg(F.min("label").alias("main"), F.max("label").alias("last")).where("main < last")
+    apart = settle(apart.join(low.drop("last"), "key").join(sets, "doc_id"), "groups-apart")
+    x, y = apart.where("label <> main").alias("x"), apart.alias("y")
+    across = F.expr("x.key = y.key and x.label <> y.label and (y.label = y.main or x.label < y.label)")
+    pairs = x.join(y, across & _alike("x.set", "y.set", percent))
+    a, b = F.greatest("x.doc_id", "y.doc_id"), F.least("x.doc_id", "y.doc_id")
+    pairs = pairs.select(a.alias("a"), b.alias("b"), F.col("x.doc_id").alias("x"), F.col("y.label").alias("other"))
+    return pairs.groupBy("a", "b", "x", "other").agg(F.count("*").alias("n"))
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Group each document of ``docs`` (doc_id, text) with its near copies.
 
@@ -226,30 +242,24 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     met = settle(met.where("low < high").select("key", "doc_id"), "shared-fragments")
     met = met.join(stands, "doc_id").select("key", F.col("first").alias("doc_id")).distinct()
     low = met.groupBy("key").agg(F.min("doc_id").alias("b"))
-    stars = met.join(low, "key").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
-    stars = settle(stars, "first-pairs")
-    links = settle(links.unionByName(_verified(texts, stars, sizes, n, percent)), "near-links")
+    stars = met.join(low, "key").where("doc_id > b").groupBy(F.col("doc_id").alias("a"), "b").agg(F.count("*").alias("n"))
+    tested = settle(stars.groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b")), "first-pairs")
+    links = settle(links.unionByName(_verified(texts, tested, sizes, n, percent)), "near-links")
     groups = components(links)
 
-    # Fragments whose documents are still apart: compare across the groups.
-    label = F.coalesce("component", "doc_id")
-    apart = met.join(groups, met.doc_id == groups.node, "left").select("key", "doc_id", label.alias("label"))
-    low = apart.groupBy("key").agg(F.min("label").alias("main"), F.max("label").alias("other")).where("main < other")
+    # Where fragments still join different groups, try each document with the
+    # likeliest of the other group, then all pairs that are left.
     sets = sizes.select("doc_id", F.struct("n_shingles", *PARITIES).alias("set")).distinct()
-    apart = settle(apart.join(low.drop("other"), "key").join(sets, "doc_id"), "groups-apart")
-    x, y = apart.where("label <> main").alias("x"), apart.alias("y")
-    across = F.expr("x.key = y.key and x.label <> y.label and (y.label = y.main or x.label < y.label)")
-    rest = (
-        x.join(y, across & _alike("x.set", "y.set", percent))
-        .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
-    )
-    rest = settle(rest, "other-pairs")
-    if not rest.isEmpty():
-        more = settle(_verified(texts, rest, sizes, n, percent), "more-links")
-        if not more.isEmpty():
-            groups = components(links.unionByName(more))
+    for every in (False, True):
+        rest = settle(_across(met, groups, sets, percent).join(tested, ["a", "b"], "left_anti"), "other-pairs")
+        if rest.isEmpty():
+            break
+        if not every:
+            rest = rest.groupBy("x", "other").agg(F.max_by(F.struct("a", "b"), F.struct("n", "a", "b")).alias("p")).select("p.a", "p.b").distinct()
+            rest = settle(rest, "likely-pairs")
+            tested = tested.unionByName(rest)
+        links = settle(links.unionByName(_verified(texts, rest.select("a", "b").distinct(), sizes, n, percent)), "near-links")
+        groups = components(links)
     return sizes.join(groups, sizes.doc_id == groups.node, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
