@@ -218,10 +218,11 @@ def judge(stats: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFrame:
     than ``LEAST_GROUP`` documents even by language) and ``kept``."""
     sizes, groups = model
     columns = [c for c in stats.columns if c not in ("base_failed", "distance", "kept")]
-    rows = _grouped(stats.select(*columns).withColumns(_features()), sizes)
+    whole = F.struct(*columns).alias("_row")  # apart from the model's columns
+    rows = _grouped(stats.select(whole, "lang", "source", "n_words", "n_repeat_words", *[v.alias(k) for k, v in _features().items()]), sizes)
     rows = _with_distance(_joined(rows, groups.where(F.col("size") >= LEAST_GROUP)))
     return rows.select(
-        *columns,
+        "_row.*",
         base_failed().alias("base_failed"),
         "distance",
         (~base_failed() & (F.coalesce("distance", F.lit(0.0)) <= FARTHEST)).alias("kept"),
