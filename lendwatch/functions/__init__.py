@@ -13,7 +13,7 @@ from lendwatch.functions.time import (
     month_start,
 )
 from lendwatch.functions.fields import param_field, wait_text, wait_value, digits_value, loan_key
-from lendwatch.functions.numbers import json_number, capped, percent_trunc, round_even, distinct_estimate
+from lendwatch.functions.numbers import is_json_object, json_number, capped, percent_trunc, round_even, distinct_estimate
 
 __all__ = [
     "norm",
@@ -32,6 +32,7 @@ __all__ = [
     "wait_value",
     "digits_value",
     "loan_key",
+    "is_json_object",
     "json_number",
     "capped",
     "percent_trunc",

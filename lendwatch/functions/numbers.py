@@ -13,12 +13,23 @@ INTERVAL_CAP_SECONDS = 900
 SKETCH_LG_K = 14
 
 
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def is_json_object(c: Column | str) -> Column:
+    """True when the text is one complete JSON object (``{}`` included) with
+    nothing after it: as the only element, it makes an array of length 1."""
+    x = F.col(c) if isinstance(c, str) else c
+    alone = F.json_array_length(F.concat(F.lit("["), x, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(x).isNotNull() & alone, F.lit(False))
+
+
 def json_number(json_text_field: Column | str) -> Column:
     """A JSON value read as text (by ``from_json`` into a string field) as a
-    double: numbers and strings holding a number count; anything else is
-    NULL."""
+    double: numbers and strings holding a number, as JSON writes it, count;
+    anything else, such as ``900d`` or ``NaN``, is NULL."""
     c = F.col(json_text_field) if isinstance(json_text_field, str) else json_text_field
-    return c.try_cast("double")
+    return F.when(c.rlike(JSON_NUMBER), c.try_cast("double"))
 
 
 def capped(c: Column | str, cap: float = INTERVAL_CAP_SECONDS) -> Column:

@@ -19,6 +19,7 @@ from lendwatch.functions import (
     day_label,
     digits_value,
     distinct_estimate,
+    is_json_object,
     json_number,
     loan_key,
     norm,
@@ -106,7 +107,7 @@ def contact_daily_totals(calls: DataFrame) -> DataFrame:
 def agent_interval_values(intervals: DataFrame) -> DataFrame:
     """Per interval row: logged and occupied seconds read from the JSON
     text, raw and capped at 900.  Unreadable JSON gives NULLs."""
-    j = F.from_json("stats_json", INTERVAL_JSON_SCHEMA)
+    j = F.when(is_json_object("stats_json"), F.from_json("stats_json", INTERVAL_JSON_SCHEMA))
     return (
         intervals.select("agent", "stat_ts", j.alias("j"))
         .select(
@@ -195,9 +196,12 @@ def calls_per_agent_day(calls: DataFrame) -> DataFrame:
 def approx_distinct_callers(calls: DataFrame, lg_config_k: int = SKETCH_LG_K) -> DataFrame:
     """Per call date, an estimate of distinct caller numbers (exact text) and
     the exact number of distinct calls (repeat deliveries count once)."""
-    return calls.groupBy(F.to_date("call_ts").alias("call_date")).agg(
+    # Copies of a call go first: an exact count beside a sketch would make
+    # Spark keep one sketch per call.
+    once = calls.groupBy(F.to_date("call_ts").alias("call_date"), "call_id").agg(F.max("caller_number").alias("caller_number"))
+    return once.groupBy("call_date").agg(
         distinct_estimate("caller_number", lg_config_k).alias("callers"),
-        F.count_distinct("call_id").alias("calls"),
+        F.count("*").alias("calls"),
     )
 
 

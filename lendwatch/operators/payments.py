@@ -114,33 +114,37 @@ def per_loan_debits(payments: DataFrame) -> DataFrame:
     )
 
 
+def earliest_debits(payments: DataFrame) -> DataFrame:
+    """The three earliest distinct debit times of each loan and status as
+    compared (NULL its own group), with the loan's first two as d1 and d2.
+
+    No later time can be the first after d1 or d2, as a status has at most two
+    times up to d2.  Months are reduced on their own before they meet, so a
+    loan with very many debits reaches one task as a few rows per month.
+    """
+    ts, month = F.col("effective_ts"), F.trunc("effective_ts", "month")
+    rows = debit_rows(payments).select("loan_id", "status", "effective_ts").distinct().withColumn("month", month)
+    for group in (["loan_id", "status", "month"], ["loan_id", "status"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("effective_ts"))
+        rows = rows.withColumn("rank", rank).where("rank <= 3")
+    loan = Window.partitionBy("loan_id")
+    rows = rows.withColumn("d1", F.min(ts).over(loan))
+    return rows.withColumn("d2", F.min(F.when(ts > F.col("d1"), ts)).over(loan)).drop("month", "rank")
+
+
 def first_debit_times(payments: DataFrame) -> DataFrame:
     """Per loan with debits: d1, d2 (its earliest debit time after d1, NULL
     when there is none) and the first and last defaulting debit times."""
-    ts = F.col("effective_ts")
-    per_loan = per_loan_debits(payments)
-    d2 = (
-        debit_rows(payments)
-        .join(per_loan.select("loan_id", "d1"), "loan_id")
-        .where(ts > F.col("d1"))
-        .groupBy("loan_id")
-        .agg(F.min(ts).alias("d2"))
-    )
-    return per_loan.join(d2, "loan_id", "left")
+    second = earliest_debits(payments).groupBy("loan_id").agg(F.min("d2").alias("d2"))
+    return per_loan_debits(payments).join(second, "loan_id", "left")
 
 
 def default_groups(payments: DataFrame) -> DataFrame:
     """Groups of a loan's debits by status as compared (NULL its own group)
     with the group's earliest time after d1 (``t_after_first``) and after d2
-    (``t_after_second``); groups with neither are absent.
-
-    Both come from one aggregation over the debits joined with the per-loan
-    times, so the second and third payment defaults share every shuffle.
-    """
+    (``t_after_second``); groups with neither are absent."""
     ts = F.col("effective_ts")
-    times = first_debit_times(payments).select("loan_id", "d1", "d2")
-    later = debit_rows(payments).join(times, "loan_id").where(ts > F.col("d1"))
-    return later.groupBy("loan_id", "status").agg(
+    return earliest_debits(payments).where(ts > F.col("d1")).groupBy("loan_id", "status").agg(
         F.min(ts).alias("t_after_first"),
         F.min(F.when(ts > F.col("d2"), ts)).alias("t_after_second"),
     )

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwatch.functions.numbers import json_number
+from lendwatch.functions.numbers import is_json_object, json_number
 from lendwatch.sources.versioned import VersionedTable
 
 # Layout of application dates in submitted forms: yyyy-MM-dd HH:mm:ss.S
@@ -24,12 +24,6 @@ INTERVAL_FIELDS = "logged STRING, occupation STRING, state STRING"
 FORM_FIELDS = "DisplayNumber STRING, DateApplicationReceived STRING"
 
 
-def is_json_object(c: Column | str) -> Column:
-    """True when the text is one complete JSON object (``{}`` included)."""
-    x = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.json_object_keys(x).isNotNull(), F.lit(False))
-
-
 # Calls ---------------------------------------------------------------------
 
 
@@ -128,7 +122,7 @@ def form_date(text: Column) -> Column:
     part = [F.regexp_extract(text, FORM_DATE_PATTERN, i).cast("int") for i in range(1, 8)]
     seconds = (part[5] + part[6] / F.lit(10)).cast("decimal(8,6)")
     return F.when(
-        text.rlike(FORM_DATE_PATTERN),
+        text.rlike(FORM_DATE_PATTERN) & (part[5] < 60),
         F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], seconds),
     )
 
@@ -141,7 +135,7 @@ def form_rejection(forms: DataFrame) -> Column:
     """Why a form cannot be saved, or NULL when it can."""
     dtype, payload = F.col("datatype"), F.col("payload")
     return (
-        F.when(_blank(dtype), F.lit("missing datatype"))
+        F.when(dtype.isNull() | (dtype == ""), F.lit("missing datatype"))
         .when(_blank(payload), F.lit("empty payload"))
         .when(~is_json_object(payload), F.lit("payload is not a complete JSON object"))
         .when(F.size(F.json_object_keys(payload)) == 0, F.lit("empty payload object"))

@@ -22,6 +22,7 @@ from lendwatch.sources.versioned import VersionedTable
 
 STATE_COLUMNS = ("loan_id", "history_id", "effective_ts", "loan_status", "outstanding_principal", "outstanding_total")
 BUCKET = "bucket"
+DEFAULT_BUCKETS = 64
 
 
 def bucket_of(loan_id, buckets: int):
@@ -29,10 +30,19 @@ def bucket_of(loan_id, buckets: int):
 
 
 class LoanStateTable:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    """``buckets`` is fixed when the table is made; a later caller may leave it
+    out, and another number is refused because loans would be looked up in the
+    wrong buckets."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets
         self.table = VersionedTable(spark, root)
+        layout = VersionedTable(spark, f"{root}/layout")
+        if not layout.exists():
+            layout.commit(spark.range(1).select(F.lit(buckets or DEFAULT_BUCKETS).alias("buckets")))
+        self.buckets = layout.read_latest().first()["buckets"]
+        if buckets not in (None, self.buckets):
+            raise ValueError(f"the loan state in {root} has {self.buckets} buckets, not {buckets}")
 
     def merged_batches(self) -> set[str]:
         return {n for n in self.table.notes() if n}

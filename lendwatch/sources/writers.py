@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from lendwatch.functions import is_json_object
 from pyspark.sql.types import StructType
 
 PATH_FORMATS = ("parquet", "orc", "json")
@@ -77,13 +79,16 @@ def append_rows(
 
 def save_json_records(
     records: DataFrame, json_col: str, table: str, *, fmt: str = "table"
-) -> None:
+) -> DataFrame:
     """Parse a column of JSON objects with the target table's schema (keys
-    bound by name) and append them."""
+    bound by name) and append them.  Returns the records that hold no complete
+    object; these are not written."""
     spark = records.sparkSession
     schema = target_schema(spark, table, fmt)
-    parsed = records.select(F.from_json(F.col(json_col), schema).alias("r")).select("r.*")
+    readable = is_json_object(json_col)
+    parsed = records.where(readable).select(F.from_json(F.col(json_col), schema).alias("r")).select("r.*")
     append_rows(parsed, table, [f.name for f in schema.fields], fmt=fmt)
+    return records.where(~readable)
 
 
 def clear_table(spark: SparkSession, table: str) -> DataFrame:

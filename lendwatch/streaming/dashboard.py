@@ -12,6 +12,7 @@ tables, and landing is idempotent per epoch.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,7 @@ class IncrementalDashboard:
         self.spark = spark
         self.root = root.rstrip("/")
         self.as_of = as_of
+        self._publishing = threading.Lock()
         self.store = db.DashboardStore(spark, f"{self.root}/store")
 
     def landed(self, name: str) -> VersionedTable:
@@ -79,8 +81,11 @@ class IncrementalDashboard:
 
     def publish(self, metrics: tuple[str, ...] | None = None) -> None:
         chosen = db.slots_for(metrics=metrics)
-        series = db.dashboard_series(self.relations(), self.as_of, metrics=metrics)
-        self.store.replace(db.pack_series(series, db.slot_keys(self.spark, chosen)), note=f"as_of={self.as_of}")
+        # Streams share slots.  One at a time reads the landed rows and commits,
+        # so a slot never goes back to what an earlier reader saw.
+        with self._publishing:
+            series = db.dashboard_series(self.relations(), self.as_of, metrics=metrics)
+            self.store.replace(db.pack_series(series, db.slot_keys(self.spark, chosen)), note=f"as_of={self.as_of}")
 
     def start(self, sources: dict[str, str], files_per_trigger: int | None = None, once: bool = True):
         """Start one streaming query per relation; ``sources`` maps relation
