@@ -276,7 +276,10 @@ def scan_personal_data(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("personal")
     likely = F.col("text").rlike(r"@|\+[0-9]") & (F.length("text") <= TRAINING_CHARS)
-    sample = docs.where(likely).select("text", F.xxhash64("doc_id", "text").alias("h")).orderBy("h").limit(TRAINING_DOCUMENTS)
-    model = train([r["text"] for r in sample.collect()])
+    # The texts follow once the hashes have told which: tasks send no others.
+    sample = docs.where(likely).select("text", F.xxhash64("doc_id", "text").alias("h"))
+    last = sample.select("h").orderBy("h").limit(TRAINING_DOCUMENTS).agg(F.max("h")).first()[0]
+    chosen = sample.where(F.col("h") <= F.lit(last)).limit(TRAINING_DOCUMENTS).collect()
+    model = train([r["text"] for r in sorted(chosen, key=lambda r: r["h"])])
     others = [f for f in docs.schema.fields if f.name != "text"]
     return docs.mapInArrow(_scan(model), T.StructType(others).add("personal", T.ArrayType(SPAN)))
