@@ -148,9 +148,10 @@ def test_personal_data_model_on_held_out_passages():
     # Made-up people.
     lines = []
     for k in range(200):
-        lines.append(f"you can write to {_word(k)}.{k}@mail{k % 9}.example.com before the end of this week")
+        name = _word(k).translate(str.maketrans("0123456789", "ghijklmnop"))
+        lines.append(f"you can write to {name}.{k}@mail{k % 9}.example.com before the end of this week")
         lines.append(f"in the evening you can ring +1 ({200 + k}) 555-{1000 + k} and ask for the manager")
-    model = personal_data.train(lines[:300], passages=300)
+    model = personal_data.train(lines[:300])
     held_out = personal_data.examples(lines[300:], seed=3)
     right = sum(sorted((a, b) for _, a, b in model.find(t)) == sorted(spans) for t, spans in held_out)
     assert right >= 0.9 * len(held_out)
