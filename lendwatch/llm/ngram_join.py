@@ -19,6 +19,11 @@ Each document is first compared with one other, the smallest of those that
 agree with it in most fragments.  Only where this leaves documents that agree
 in different groups are other pairs compared, so a group of k near copies costs
 about k comparisons and no link between different groups is lost.
+
+A short fragment may hold nothing but a passage that thousands of unrelated
+documents quote.  There are a quarter more ranges than sets may differ in, so near
+copies agree in many fragments.  A document with fewer such common fragments than
+that must agree with any near copy in a rarer one too, and is looked up by those.
 """
 
 from __future__ import annotations
@@ -41,6 +46,10 @@ BROADCAST_IDS = 1_000_000
 #: Ranges of the global order in which overlaps are counted, a power of two.
 COUNT_RANGES = 8
 PARITIES = tuple(f"p{i}" for i in range(16))
+#: Groups of documents from which on a fragment that they share is common.
+COMMON_GROUPS = 32
+#: The lowest bits of a fragment's number hold its size class.
+LEVEL_BITS = 6
 
 
 def _shingle_sets(batches, n: int):
@@ -67,25 +76,30 @@ def _size_class(size: int, growth: float) -> int:
     return int(math.log(size) / math.log(growth))
 
 
-def _fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
+def _fragment_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """A number for each non-empty fragment, for each size class in which the
-    set can have a partner at least as large as itself."""
-    growth, size, out = 1.4, len(grams), []
+    set can have a partner at least as large as itself; and beside each number
+    in how many of its class any near copy agrees."""
+    growth, size, out, agree = 1.4, len(grams), [], []
     own, last = _size_class(size, growth), _size_class(size * 100 // percent, growth)
     high, sums = grams >> np.uint64(32), np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
     for level in range(own, last + 1):
         largest = math.ceil(growth ** (level + 1)) + 1
         differ = (100 - percent) * 2 * largest // (100 + percent)
-        cuts = differ + 3
+        cuts = differ * 5 // 4 + 3
         bounds = (np.arange(cuts + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(cuts)
         at = np.searchsorted(high, bounds)
         keys = sums[at[1:]] - sums[at[:-1]]
         filled = at[1:] > at[:-1]
         names = np.arange(cuts, dtype=np.uint64) + np.uint64(level << 40)
         # With so few filled fragments an empty one may be all that agrees.
-        sent = filled if filled.sum() > differ else np.ones(cuts, bool)
-        out.append(mix(keys[sent] + mix(names[sent])))
-    return np.concatenate(out)
+        enough = filled.sum() > differ
+        sent = filled if enough else np.ones(cuts, bool)
+        numbers = mix(keys[sent] + mix(names[sent]))
+        out.append(numbers >> np.uint64(LEVEL_BITS) << np.uint64(LEVEL_BITS) | np.uint64(level))
+        least = filled.sum() - min(differ, size * (100 - percent) // percent) if enough else 1
+        agree.append(np.full(len(numbers), least, np.int32))
+    return np.concatenate(out), np.concatenate(agree)
 
 
 def _describe(n: int):
@@ -108,7 +122,7 @@ def _describe(n: int):
 def _emit_fragments(n: int, percent: int):
     def run(batches):
         seen: set[int] = set()  # equal sets in one task are sent once
-        ids, keys, count = [], [], 0
+        found, count = [], 0
         for doc_id, grams in _shingle_sets(batches, n):
             if not len(grams) or doc_id is None:
                 continue
@@ -116,19 +130,22 @@ def _emit_fragments(n: int, percent: int):
             if same in seen:
                 continue
             seen.add(same)
-            found = _fragment_keys(grams, percent)
-            ids.append(np.full(len(found), doc_id, np.int64))
-            keys.append(found.view(np.int64))
-            count += len(found)
+            keys, agree = _fragment_keys(grams, percent)
+            found.append((keys.view(np.int64), np.full(len(keys), doc_id, np.int64), agree))
+            count += len(keys)
             if count > 200_000:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(ids))], ["key", "doc_id"])
-                ids, keys, count = [], [], 0
-        if ids:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(ids))], ["key", "doc_id"])
+                yield _fragments_batch(found)
+                found, count = [], 0
+        if found:
+            yield _fragments_batch(found)
 
     return run
 
 
+def _fragments_batch(found) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["key", "doc_id", "agree"])
+
+
 def _emit_ranges(n: int, wanted: range):
     shift = np.uint64(64 - COUNT_RANGES.bit_length() + 1)
 
@@ -199,20 +216,37 @@ def _verified(texts: DataFrame, pairs: DataFrame, sizes: DataFrame, n: int, perc
     return pairs.join(rest, ["a", "b"], "left").where(reach(shared)).select("a", "b")
 
 
+def _level() -> Column:
+    return F.col("key").bitwiseAND(2**LEVEL_BITS - 1).alias("level")
+
+
+def _promising(met: DataFrame) -> DataFrame:
+    """Rows of ``met`` without documents that share too few fragments with
+    others to have a near copy."""
+    few = met.groupBy("doc_id", _level()).agg(F.count("*").alias("n"), F.min("agree").alias("least"))
+    enough = few.where("n >= least").select("doc_id", "level")
+    return met.withColumn("level", _level()).join(enough, ["doc_id", "level"], "left_semi").drop("level")
+
+
 def _across(met: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that agree in n fragments but lie in different groups; x is
-    the one of them that isn't in the fragment's main group, other the label
-    of its partner."""
+    """Pairs (a, b) in different groups that agree in n fragments, as many as
+    near copies must; a is in the group with the larger label, other is the
+    label of b."""
     label = F.coalesce("component", "doc_id")
-    apart = met.join(groups, met.doc_id == groups.node, "left").select("key", "doc_id", label.alias("label"))
-    low = apart.groupBy("key").agg(F.min("label").alias("main"), F.max("label").alias("last")).where("main < last")
-    apart = settle(apart.join(low.drop("last"), "key").join(sets, "doc_id"), "groups-apart")
-    x, y = apart.where("label <> main").alias("x"), apart.alias("y")
-    across = F.expr("x.key = y.key and x.label <> y.label and (y.label = y.main or x.label < y.label)")
-    pairs = x.join(y, across & _alike("x.set", "y.set", percent))
-    a, b = F.greatest("x.doc_id", "y.doc_id"), F.least("x.doc_id", "y.doc_id")
-    pairs = pairs.select(a.alias("a"), b.alias("b"), F.col("x.doc_id").alias("x"), F.col("y.label").alias("other"))
-    return pairs.groupBy("a", "b", "x", "other").agg(F.count("*").alias("n"))
+    apart = met.join(groups, met.doc_id == groups.node, "left").select("key", "doc_id", "agree", label.alias("label"))
+    spread = apart.select("key", "label").distinct().groupBy("key").agg(F.count("*").alias("n_groups")).where("n_groups > 1")
+    common = (F.col("n_groups") > COMMON_GROUPS).alias("common")
+    apart = settle(apart.join(spread, "key").select("key", "doc_id", "label", "agree", common), "groups-apart")
+    apart = _promising(apart).withColumn("level", _level())
+    rarer = apart.groupBy("doc_id", "level").agg((F.min("agree") - F.count_if("common")).alias("rarer"))
+    apart = apart.drop("agree").join(rarer, ["doc_id", "level"]).where("not common or rarer < 1").join(sets, "doc_id")
+    apart = settle(apart.drop("common"), "rarer-fragments")
+    x, y = apart.alias("x"), apart.alias("y")
+    pairs = x.join(y, F.expr("x.key = y.key and x.label > y.label") & _alike("x.set", "y.set", percent))
+    pairs = pairs.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("y.label").alias("other"), "x.level").agg(
+        F.count("*").alias("n"), F.max(F.greatest("x.rarer", "y.rarer")).alias("least")
+    )
+    return pairs.where("n >= least").groupBy("a", "b", "other").agg(F.max("n").alias("n"))
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -235,12 +269,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     stands = settle(known.join(equal, ["n_shingles", "set_key"]).select("doc_id", "first").distinct(), "equal-sets")
     links = stands.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
-    fragments = texts.mapInArrow(_emit_fragments(n, percent), "key long, doc_id long")
+    fragments = texts.mapInArrow(_emit_fragments(n, percent), "key long, doc_id long, agree int")
     met = fragments.withColumn("low", F.min("doc_id").over(Window.partitionBy("key"))).withColumn(
         "high", F.max("doc_id").over(Window.partitionBy("key"))
     )
-    met = settle(met.where("low < high").select("key", "doc_id"), "shared-fragments")
-    met = met.join(stands, "doc_id").select("key", F.col("first").alias("doc_id")).distinct()
+    met = settle(met.where("low < high").select("key", "doc_id", "agree"), "shared-fragments")
+    met = met.join(stands, "doc_id").select("key", F.col("first").alias("doc_id"), "agree").distinct()
+    met = settle(_promising(met), "promising-fragments")
     low = met.groupBy("key").agg(F.min("doc_id").alias("b"))
     stars = met.join(low, "key").where("doc_id > b").groupBy(F.col("doc_id").alias("a"), "b").agg(F.count("*").alias("n"))
     tested = settle(stars.groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b")), "first-pairs")
@@ -251,11 +286,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     # likeliest of the other group, then all pairs that are left.
     sets = sizes.select("doc_id", F.struct("n_shingles", *PARITIES).alias("set")).distinct()
     for every in (False, True):
-        rest = settle(_across(met, groups, sets, percent).join(tested, ["a", "b"], "left_anti"), "other-pairs")
+        rest = _across(met, groups, sets, percent)
+        for a, b in ("ab", "ba"):
+            rest = rest.join(tested.select(F.col("a").alias(a), F.col("b").alias(b)), ["a", "b"], "left_anti")
+        rest = settle(rest, "other-pairs")
         if rest.isEmpty():
             break
         if not every:
-            rest = rest.groupBy("x", "other").agg(F.max_by(F.struct("a", "b"), F.struct("n", "a", "b")).alias("p")).select("p.a", "p.b").distinct()
+            rest = rest.groupBy("a", "other").agg(F.max_by(F.struct("a", "b"), F.struct("n", "a", "b")).alias("p")).select("p.a", "p.b").distinct()
             rest = settle(rest, "likely-pairs")
             tested = tested.unionByName(rest)
         links = settle(links.unionByName(_verified(texts, rest.select("a", "b").distinct(), sizes, n, percent)), "near-links")
