@@ -228,25 +228,27 @@ def _promising(met: DataFrame) -> DataFrame:
     return met.withColumn("level", _level()).join(enough, ["doc_id", "level"], "left_semi").drop("level")
 
 
-def _across(met: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _across(met: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) in different groups that agree in n fragments, as many as
     near copies must; a is in the group with the larger label, other is the
-    label of b."""
+    label of b.  Also the rows of ``met`` that join different groups: as groups
+    only merge, a later look needs no others."""
     label = F.coalesce("component", "doc_id")
     apart = met.join(groups, met.doc_id == groups.node, "left").select("key", "doc_id", "agree", label.alias("label"))
     spread = apart.select("key", "label").distinct().groupBy("key").agg(F.count("*").alias("n_groups")).where("n_groups > 1")
     common = (F.col("n_groups") > COMMON_GROUPS).alias("common")
     apart = settle(apart.join(spread, "key").select("key", "doc_id", "label", "agree", common), "groups-apart")
+    left = apart.select("key", "doc_id", "agree")
     apart = _promising(apart).withColumn("level", _level())
     rarer = apart.groupBy("doc_id", "level").agg((F.min("agree") - F.count_if("common")).alias("rarer"))
-    apart = apart.drop("agree").join(rarer, ["doc_id", "level"]).where("not common or rarer < 1").join(sets, "doc_id")
+    apart = apart.drop("agree").join(rarer, ["doc_id", "level"]).where("not common or rarer < 1")
     apart = settle(apart.drop("common"), "rarer-fragments")
     x, y = apart.alias("x"), apart.alias("y")
-    pairs = x.join(y, F.expr("x.key = y.key and x.label > y.label") & _alike("x.set", "y.set", percent))
+    pairs = x.join(y, F.expr("x.key = y.key and x.label > y.label"))
     pairs = pairs.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("y.label").alias("other"), "x.level").agg(
         F.count("*").alias("n"), F.max(F.greatest("x.rarer", "y.rarer")).alias("least")
     )
-    return pairs.where("n >= least").groupBy("a", "b", "other").agg(F.max("n").alias("n"))
+    return pairs.where("n >= least").groupBy("a", "b", "other").agg(F.max("n").alias("n")), left
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -284,9 +286,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
     # Where fragments still join different groups, try each document with the
     # likeliest of the other group, then all pairs that are left.
-    sets = sizes.select("doc_id", F.struct("n_shingles", *PARITIES).alias("set")).distinct()
     for every in (False, True):
-        rest = _across(met, groups, sets, percent)
+        rest, met = _across(met, groups)
         for a, b in ("ab", "ba"):
             rest = rest.join(tested.select(F.col("a").alias(a), F.col("b").alias(b)), ["a", "b"], "left_anti")
         rest = settle(rest, "other-pairs")
