@@ -237,3 +237,33 @@ def calls_with_loans(calls: DataFrame, loans: DataFrame) -> DataFrame:
     )
     matched = keyed.join(loans.select("loan_number", "loan_id", "client_id"), "loan_number")
     return matched.dropDuplicates(["call_id"]).select("call_id", "call_ts", "loan_id", "client_id")
+
+
+def first_contact_by_loan(calls: DataFrame, loans: DataFrame) -> DataFrame:
+    """Per loan, the first call about it on or after its origination date and
+    the days between, as fresh leads should be called the same day.
+
+    Calls are reduced to the first of each loan number and day before the join,
+    so a number that is called very often joins as one row a day.  A loan never
+    called, or without an origination time, has NULLs and ``same_day`` false.
+    """
+    first = F.min(F.struct("call_ts", "call_id"))
+    number = loan_key("params").alias("loan_number")
+    daily = calls.where(F.col("call_ts").isNotNull()).groupBy(number, F.to_date("call_ts").alias("call_day")).agg(first.alias("call"))
+    opened = loans.select("loan_id", "origination_ts", "loan_number", F.to_date("origination_ts").alias("opened"))
+    firsts = (
+        opened.select("loan_number", "opened").distinct()
+        .join(daily, "loan_number")
+        .where("call_day >= opened")
+        .groupBy("loan_number", "opened")
+        .agg(F.min("call").alias("call"))
+    )
+    days = F.date_diff(F.to_date("call.call_ts"), "opened")
+    return opened.join(firsts, ["loan_number", "opened"], "left").select(
+        "loan_id",
+        "origination_ts",
+        F.col("call.call_id").alias("first_call_id"),
+        F.col("call.call_ts").alias("first_call_ts"),
+        days.alias("days"),
+        F.coalesce(days == 0, F.lit(False)).alias("same_day"),
+    )

@@ -63,38 +63,18 @@ def outstanding_principal_as_of(
     """Open loans and their outstanding principal at the end of each of the
     ``days + 1`` days ending on ``as_of``, from each loan's latest entry.
 
-    One scan.  Each loan's latest entry at the end of the first day gives a
-    base total that holds for every day; only loans with entries inside the
-    span are followed day by day (their base rows and in-span entries are
-    spread over the days they can be latest for), and their base part is
-    swapped for their state on each day.  Latest entries come from a
-    map-side combinable ``max``.
+    One scan and one shuffle of the history: each loan's latest entries at the
+    end of every day are maxima of one aggregate, combined before the shuffle.
     """
     last = as_date(as_of)
-    first = last - dt.timedelta(days=days)
+    ends = [last - dt.timedelta(days=d) for d in range(days, -1, -1)]
     ts = F.col("effective_ts")
-    dated = history.where(ts.isNotNull() & (ts <= day_end(last)))
-    base = _latest(dated.where(ts <= day_end(first)), "loan_id")
-    # Smallest day whose 23:59:59 end is not before ts.
-    start_day = F.when(
-        ts <= F.to_timestamp_ntz(F.concat(F.to_date(ts).cast("string"), F.lit(" 23:59:59"))),
-        F.to_date(ts),
-    ).otherwise(F.date_add(F.to_date(ts), 1))
-    recent = dated.where(ts > day_end(first)).select("loan_id", *_STATE_FIELDS, start_day.alias("from_day"))
-    moving = recent.select("loan_id").distinct()
-    moving_base = base.join(moving, "loan_id", "left_semi")
-    spread = moving_base.withColumn("from_day", F.lit(first)).unionByName(recent).select(
-        "*", F.explode(F.sequence(F.col("from_day"), F.lit(last))).alias("as_of")
-    )
-    per_day = _open_totals(_latest(spread, "as_of", "loan_id"), "as_of")
-    # Loans without in-span entries keep their base state on every day: one
-    # global total (always one row), repeated for each day.
-    steady = _open_totals(base.join(moving, "loan_id", "left_anti")).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("as_of"), "n", "nn", "p"
-    )
-    totals = steady.unionByName(per_day).groupBy("as_of").agg(
-        F.sum("n").alias("n"), F.sum("nn").alias("nn"), F.sum("p").alias("p")
-    )
+    state = F.struct("effective_ts", "history_id", "loan_status", "outstanding_principal", "outstanding_total")
+    latest = [F.max(F.when(ts <= day_end(day), state)).alias(f"day{i}") for i, day in enumerate(ends)]
+    per_loan = history.where(ts.isNotNull() & (ts <= day_end(last))).groupBy("loan_id").agg(*latest)
+    by_day = [F.struct(F.lit(day).alias("as_of"), F.col(f"day{i}").alias("e")) for i, day in enumerate(ends)]
+    states = per_loan.select(F.inline(F.array(*by_day))).select("as_of", "e.loan_status", "e.outstanding_principal")
+    totals = _open_totals(states, "as_of")
     return totals.select(
         "as_of",
         F.col("n").cast("bigint").alias("loans"),

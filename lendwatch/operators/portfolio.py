@@ -399,25 +399,25 @@ def return_customer_count(loans: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF
     how many of them are returning customers, i.e. borrowed before that
     loan was originated.
 
-    A client's first origination comes from a map-side combined ``min``,
-    so the house account with very many loans stays one row per client.
+    Both sides are reduced before they meet: a client's first origination to
+    one row, the loans in collections to the latest origination per month.
+    So the house account with very many loans joins as a handful of rows.
     """
     starts = last_months(as_of, months)
     cs = F.col("collection_start_ts")
     window = (cs >= day_start(starts[0])) & (cs <= day_end(as_of))
-    in_collections = loans.where(F.col("client_id").isNotNull() & window).select(
-        "client_id", "origination_ts", month_start("collection_start_ts").alias("month")
+    in_collections = (
+        loans.where(F.col("client_id").isNotNull() & window)
+        .groupBy(month_start("collection_start_ts").alias("month"), "client_id")
+        .agg(F.max("origination_ts").alias("latest_origination"))
     )
     firsts = (
         loans.where(F.col("client_id").isNotNull())
         .groupBy("client_id")
         .agg(F.min("origination_ts").alias("first_origination"))
     )
-    per_client = (
-        in_collections.join(firsts, "client_id")
-        .groupBy("month", "client_id")
-        .agg(F.max(F.col("first_origination") < F.col("origination_ts")).alias("returning"))
-    )
+    returning = F.col("first_origination") < F.col("latest_origination")
+    per_client = in_collections.join(firsts, "client_id").select("month", returning.alias("returning"))
     per_month = per_client.groupBy("month").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("returning")).alias("returning_customers"),

@@ -90,6 +90,10 @@ def calls_with_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cc.calls_with_loans(_calls(spark, tables_dir), _loans(spark, tables_dir))
 
 
+def first_contact_by_loan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cc.first_contact_by_loan(_calls(spark, tables_dir), _loans(spark, tables_dir))
+
+
 # Loan book -----------------------------------------------------------------
 
 
