@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small made-up texts."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -50,6 +51,29 @@ def test_near_duplicates(docs, texts):
     assert got == {k: (len(sets[k]), group[k]) for k in texts}
 
 
+def test_near_duplicates_among_documents_that_quote_one_passage(spark):
+    """Fragments of the passage are common to all; near copies are still found."""
+    draw = random.Random(5)
+    passage = [f"quote{i}" for i in range(150)]
+    rows = []
+    for i in range(80):
+        own = [f"w{draw.randrange(10**6)}" for _ in range(60 + i)]
+        rows.append((2 * i, " ".join(own + passage)))
+        if i % 4 == 0:  # a near copy: one word changed, one added
+            rows.append((2 * i + 1, " ".join([*own[:20], "changed", *own[21:], *passage, "added"])))
+    groups = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), n=4, percent=85)
+    found = {r.doc_id: r.component_id for r in groups.collect()}
+
+    shingles = {i: {tuple(w[k : k + 4]) for k in range(len(w) - 3)} for i, w in ((i, t.split()) for i, t in rows)}
+    expected = {i: i for i in shingles}
+    for a in sorted(shingles):
+        for b in sorted(shingles):
+            if a < b and 100 * len(shingles[a] & shingles[b]) >= 85 * len(shingles[a] | shingles[b]):
+                low, high = sorted((expected[a], expected[b]))
+                expected = {i: low if c == high else c for i, c in expected.items()}
+    assert found == expected
+
+
 def test_repeats(docs, texts):
     seen, expected = set(), {}
     for k in sorted(texts):
