@@ -34,7 +34,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendwatch.llm.links import components
@@ -46,6 +46,7 @@ BROADCAST_IDS = 1_000_000
 #: Ranges of the global order in which overlaps are counted, a power of two.
 COUNT_RANGES = 8
 PARITIES = tuple(f"p{i}" for i in range(16))
+SET_NUMBERS = ("level", "doc_id", "n_shingles", "n_first", "set_key", *PARITIES)
 #: Groups of documents from which on a fragment that they share is common.
 COMMON_GROUPS = 32
 #: The lowest bits of a fragment's number hold its size class.
@@ -76,49 +77,60 @@ def _size_class(size: int, growth: float) -> int:
     return int(math.log(size) / math.log(growth))
 
 
-def _fragment_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each non-empty fragment, for each size class in which the
-    set can have a partner at least as large as itself; and beside each number
-    in how many of its class any near copy agrees."""
-    growth, size, out, agree = 1.4, len(grams), [], []
-    own, last = _size_class(size, growth), _size_class(size * 100 // percent, growth)
-    high, sums = grams >> np.uint64(32), np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
-    for level in range(own, last + 1):
+def _cut(grams: np.ndarray, percent: int):
+    """For each size class in which the set can have a partner at least as large
+    as itself: the class, where the ranges begin in the set, which of them to
+    send, and in how many of these any near copy agrees."""
+    growth, size = 1.4, len(grams)
+    high = grams >> np.uint64(32)
+    for level in range(_size_class(size, growth), _size_class(size * 100 // percent, growth) + 1):
         largest = math.ceil(growth ** (level + 1)) + 1
         differ = (100 - percent) * 2 * largest // (100 + percent)
         cuts = differ * 5 // 4 + 3
-        bounds = (np.arange(cuts + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(cuts)
-        at = np.searchsorted(high, bounds)
-        keys = sums[at[1:]] - sums[at[:-1]]
+        at = np.searchsorted(high, (np.arange(cuts + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(cuts))
         filled = at[1:] > at[:-1]
-        names = np.arange(cuts, dtype=np.uint64) + np.uint64(level << 40)
         # With so few filled fragments an empty one may be all that agrees.
-        enough = filled.sum() > differ
-        sent = filled if enough else np.ones(cuts, bool)
-        numbers = mix(keys[sent] + mix(names[sent]))
+        if filled.sum() > differ:
+            yield level, at, filled, int(filled.sum()) - min(differ, size * (100 - percent) // percent)
+        else:
+            yield level, at, np.ones(cuts, bool), 1
+
+
+def _fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
+    """A number for each fragment to send."""
+    sums, out = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))]), []
+    for level, at, sent, _ in _cut(grams, percent):
+        names = np.arange(len(sent), dtype=np.uint64) + np.uint64(level << 40)
+        numbers = mix((sums[at[1:]] - sums[at[:-1]])[sent] + mix(names[sent]))
         out.append(numbers >> np.uint64(LEVEL_BITS) << np.uint64(LEVEL_BITS) | np.uint64(level))
-        least = filled.sum() - min(differ, size * (100 - percent) // percent) if enough else 1
-        agree.append(np.full(len(numbers), least, np.int32))
-    return np.concatenate(out), np.concatenate(agree)
+    return np.concatenate(out)
 
 
-def _describe(n: int):
+def _describe(n: int, percent: int):
     def run(batches):
-        names, rows = ["doc_id", "n_shingles", "n_first", "set_key", *PARITIES], []
+        rows = []
         for doc_id, grams in _shingle_sets(batches, n):
             key = int(np.bitwise_xor.reduce(mix(grams + np.uint64(1)))) & (2**63 - 1) if len(grams) else None
             odd = np.bincount((grams & np.uint64(64 * len(PARITIES) - 1)).astype(np.int64), minlength=64 * len(PARITIES)) & 1
             parities = np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
-            rows.append((doc_id, len(grams), int(np.searchsorted(grams, np.uint64(2**64 // COUNT_RANGES))), key, *parities))
+            classes = list(_cut(grams, percent)) if len(grams) else []
+            n_first = int(np.searchsorted(grams, np.uint64(2**64 // COUNT_RANGES)))
+            rows.append(([c[3] for c in classes], classes[0][0] if classes else None, doc_id, len(grams), n_first, key, *parities))
             if len(rows) == 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], names)
+                yield _sets_batch(rows)
                 rows = []
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], names)
+            yield _sets_batch(rows)
 
     return run
 
 
+def _sets_batch(rows) -> pa.RecordBatch:
+    agree, *numbers = zip(*rows)
+    columns = [pa.array(agree, pa.list_(pa.int64())), *(pa.array(x, pa.int64()) for x in numbers)]
+    return pa.RecordBatch.from_arrays(columns, ["agree", *SET_NUMBERS])
+
+
 def _emit_fragments(n: int, percent: int):
     def run(batches):
         seen: set[int] = set()  # equal sets in one task are sent once
@@ -130,8 +142,8 @@ def _emit_fragments(n: int, percent: int):
             if same in seen:
                 continue
             seen.add(same)
-            keys, agree = _fragment_keys(grams, percent)
-            found.append((keys.view(np.int64), np.full(len(keys), doc_id, np.int64), agree))
+            keys = _fragment_keys(grams, percent)
+            found.append((keys.view(np.int64), np.full(len(keys), doc_id, np.int64)))
             count += len(keys)
             if count > 200_000:
                 yield _fragments_batch(found)
@@ -143,7 +155,7 @@ def _emit_fragments(n: int, percent: int):
 
 
 def _fragments_batch(found) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["key", "doc_id", "agree"])
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["key", "doc_id"])
 
 
 def _emit_ranges(n: int, wanted: range):
@@ -216,16 +228,21 @@ def _verified(texts: DataFrame, pairs: DataFrame, sizes: DataFrame, n: int, perc
     return pairs.join(rest, ["a", "b"], "left").where(reach(shared)).select("a", "b")
 
 
-def _level() -> Column:
-    return F.col("key").bitwiseAND(2**LEVEL_BITS - 1).alias("level")
+def _class_of(key: str) -> Column:
+    return F.col(key).bitwiseAND(2**LEVEL_BITS - 1)
+
+
+def _by_class() -> WindowSpec:
+    """The fragments of one document in one size class, no more than it has
+    n-grams.  Tables dealt by doc_id need no further shuffle for it."""
+    return Window.partitionBy("doc_id", _class_of("key"))
 
 
 def _promising(met: DataFrame) -> DataFrame:
     """Rows of ``met`` without documents that share too few fragments with
     others to have a near copy."""
-    few = met.groupBy("doc_id", _level()).agg(F.count("*").alias("n"), F.min("agree").alias("least"))
-    enough = few.where("n >= least").select("doc_id", "level")
-    return met.withColumn("level", _level()).join(enough, ["doc_id", "level"], "left_semi").drop("level")
+    enough = F.count("*").over(_by_class()) >= F.min("agree").over(_by_class())
+    return met.withColumn("enough", enough).where("enough").drop("enough")
 
 
 def _across(met: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -239,13 +256,12 @@ def _across(met: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     common = (F.col("n_groups") > COMMON_GROUPS).alias("common")
     apart = settle(apart.join(spread, "key").select("key", "doc_id", "label", "agree", common), "groups-apart")
     left = apart.select("key", "doc_id", "agree")
-    apart = _promising(apart).withColumn("level", _level())
-    rarer = apart.groupBy("doc_id", "level").agg((F.min("agree") - F.count_if("common")).alias("rarer"))
-    apart = apart.drop("agree").join(rarer, ["doc_id", "level"]).where("not common or rarer < 1")
-    apart = settle(apart.drop("common"), "rarer-fragments")
+    rarer = F.min("agree").over(_by_class()) - F.count_if("common").over(_by_class())
+    apart = _promising(apart.repartition("doc_id")).withColumn("rarer", rarer).where("not common or rarer < 1")
+    apart = settle(apart.select("key", "doc_id", "label", "rarer"), "rarer-fragments")
     x, y = apart.alias("x"), apart.alias("y")
     pairs = x.join(y, F.expr("x.key = y.key and x.label > y.label"))
-    pairs = pairs.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("y.label").alias("other"), "x.level").agg(
+    pairs = pairs.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("y.label").alias("other"), _class_of("x.key")).agg(
         F.count("*").alias("n"), F.max(F.greatest("x.rarer", "y.rarer")).alias("least")
     )
     return pairs.where("n >= least").groupBy("a", "b", "other").agg(F.max("n").alias("n")), left
@@ -263,21 +279,23 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     null doc_id links with nothing.  Rows that repeat a doc_id are one node.
     """
     texts = docs.select("doc_id", "text")
-    sizes = settle(texts.mapInArrow(_describe(n), "doc_id long, n_shingles long, n_first long, set_key long, " + ", ".join(f"{p} long" for p in PARITIES)), "shingle-sets")
+    sizes = settle(texts.mapInArrow(_describe(n, percent), "agree array<long>, " + ", ".join(f"{c} long" for c in SET_NUMBERS)), "shingle-sets")
     known = sizes.where("doc_id is not null and n_shingles > 0")
 
     # Equal sets: linked with the smallest of them, which stands for all.
     equal = known.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first"))
-    stands = settle(known.join(equal, ["n_shingles", "set_key"]).select("doc_id", "first").distinct(), "equal-sets")
+    stands = settle(known.join(equal, ["n_shingles", "set_key"]).select("doc_id", "first", "level", "agree").distinct(), "equal-sets")
     links = stands.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
-    fragments = texts.mapInArrow(_emit_fragments(n, percent), "key long, doc_id long, agree int")
+    fragments = texts.mapInArrow(_emit_fragments(n, percent), "key long, doc_id long")
     met = fragments.withColumn("low", F.min("doc_id").over(Window.partitionBy("key"))).withColumn(
         "high", F.max("doc_id").over(Window.partitionBy("key"))
     )
-    met = settle(met.where("low < high").select("key", "doc_id", "agree"), "shared-fragments")
-    met = met.join(stands, "doc_id").select("key", F.col("first").alias("doc_id"), "agree").distinct()
-    met = settle(_promising(met), "promising-fragments")
+    met = settle(met.where("low < high").select("key", "doc_id"), "shared-fragments")
+    # A doc_id with several texts meets the classes of each; one agreement is enough to stay then.
+    agree = F.coalesce(F.get("agree", (_class_of("key") - F.col("level")).cast("int")), F.lit(1))
+    met = met.join(stands, "doc_id").select("key", F.col("first").alias("doc_id"), agree.alias("agree"))
+    met = settle(_promising(met.repartition("doc_id").distinct()), "promising-fragments")
     low = met.groupBy("key").agg(F.min("doc_id").alias("b"))
     stars = met.join(low, "key").where("doc_id > b").groupBy(F.col("doc_id").alias("a"), "b").agg(F.count("*").alias("n"))
     tested = settle(stars.groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b")), "first-pairs")
