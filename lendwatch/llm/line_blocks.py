@@ -1,118 +1,65 @@
 """Blocks of lines that a document shares with an earlier one.
 
-Every line leads to the first document that has it.  Documents so linked by a
-rare line, or by several lines, are aligned by patience diff: lines that stand
-once in both are matched in their longest common order, and matches grow from
-there.  Blocks of matched lines are deleted from the later document.
-
-The first holder stands for all others of a line, so a line in a third of the
-corpus gives one link per document.
+A block is two or more lines in a row, blank ones aside, or one long line.  It
+is made of pairs of neighbouring lines, so a pair that an earlier document has
+as well is deleted, wherever it stands there.  Each pair and each long line only
+needs the smallest doc_id that has it: a license in a third of the corpus costs
+one row per document and pair, and no two documents are ever compared.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwatch.llm.words import NON_SPACE, mix, word_chunks
+from lendwatch.llm.words import NON_SPACE, Words, mix, ngram_hashes, word_chunks
 from lendwatch.workspace import settle
 
-#: Documents that may have a line which links on its own.
-RARE = 50
 #: A block of one line is deleted only if it has so many words.
 LONE_LINE_WORDS = 20
 
 
-def _line_rows(batches):
-    """Per text, a hash of each line's words (0 for a blank line) and the
-    number of words."""
+def _lines(words: Words, i: int, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the words of each line of text i, and their number."""
+    lo, hi = np.searchsorted(breaks, words.offsets[i : i + 2])
+    first, last = words.first[i], words.first[i + 1]
+    cuts = np.concatenate([[first], np.searchsorted(words.starts[first:last], breaks[lo:hi]) + first, [last]])
+    place = (np.arange(first, last) - np.repeat(cuts[:-1], np.diff(cuts))).astype(np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words.hashes[first:last] + place * np.uint64(0x9E3779B97F4A7C15)))])
+    size = np.diff(cuts)
+    return mix(sums[cuts[1:] - first] - sums[cuts[:-1] - first] + size.astype(np.uint64)), size
+
+
+def _blocks(batches):
+    """Slices of the batches; per text the number of lines, a hash of each
+    smallest block, and the first and last line of it."""
     for batch, words in word_chunks(batches, "text", NON_SPACE):
         breaks = np.flatnonzero(words.data[words.offsets[0] : words.offsets[-1]] == 0x0A) + words.offsets[0]
-        hashes, sizes = [], []
+        found = []
         for i in range(batch.num_rows):
-            lo, hi = np.searchsorted(breaks, words.offsets[i : i + 2])
-            first, last = words.first[i], words.first[i + 1]
-            cuts = np.concatenate([[first], np.searchsorted(words.starts[first:last], breaks[lo:hi]) + first, [last]])
-            place = (np.arange(first, last) - np.repeat(cuts[:-1], np.diff(cuts))).astype(np.uint64)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words.hashes[first:last] + place * np.uint64(0x9E3779B97F4A7C15)))])
-            size = np.diff(cuts)
-            line = mix(sums[cuts[1:] - first] - sums[cuts[:-1] - first] + size.astype(np.uint64))
-            hashes.append(np.where(size > 0, line, np.uint64(0)).view(np.int64))
-            sizes.append(size.astype(np.int32))
-        columns = [batch.column("doc_id"), pa.array(hashes, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32()))]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lines", "sizes"])
-
-
-def patience_matches(a: list, b: list) -> list[tuple[int, int]]:
-    """Pairs (i, j) with a[i] == b[j], increasing in both."""
-    out, work = [], [(0, len(a), 0, len(b))]
-    while work:
-        lo, hi, lo_b, hi_b = work.pop()
-        while lo < hi and lo_b < hi_b and a[lo] == b[lo_b]:
-            out.append((lo, lo_b))
-            lo, lo_b = lo + 1, lo_b + 1
-        while lo < hi and lo_b < hi_b and a[hi - 1] == b[hi_b - 1]:
-            hi, hi_b = hi - 1, hi_b - 1
-            out.append((hi, hi_b))
-        if lo == hi or lo_b == hi_b:
-            continue
-        count_a, count_b = Counter(a[lo:hi]), Counter(b[lo_b:hi_b])
-        at_b = {x: j for j, x in enumerate(b[lo_b:hi_b], lo_b) if count_b[x] == 1}
-        once = [(i, at_b[x]) for i, x in enumerate(a[lo:hi], lo) if count_a[x] == 1 and x in at_b]
-        # Longest increasing subsequence of the places in b.
-        ends, links = [], []
-        for k, (_, j) in enumerate(once):
-            at = bisect_left(ends, j, key=lambda e: once[e][1])
-            links.append(ends[at - 1] if at else None)
-            ends[at : at + 1] = [k]
-        k, chain = (ends[-1] if ends else None), []
-        while k is not None:
-            chain.append(once[k])
-            k = links[k]
-        edge_a, edge_b = lo, lo_b
-        for i, j in reversed(chain):
-            out.append((i, j))
-            work.append((edge_a, i, edge_b, j))
-            edge_a, edge_b = i + 1, j + 1
-        if chain:
-            work.append((edge_a, hi, edge_b, hi_b))
-    return sorted(out)
-
-
-def common_blocks(later: list, earlier: list, sizes: list) -> list[int]:
-    """Lines of ``later`` in blocks that ``earlier`` has as well.  Blank lines
-    (0) neither match nor break a block."""
-    a, b = ([i for i, x in enumerate(lines) if x] for lines in (later, earlier))
-    matches = patience_matches([later[i] for i in a], [earlier[j] for j in b])
-    out, block = [], []
-    for k, (i, j) in enumerate(matches):
-        block.append(a[i])
-        if k + 1 == len(matches) or matches[k + 1] != (i + 1, j + 1):
-            if len(block) > 1 or sizes[block[0]] >= LONE_LINE_WORDS:
-                out += block
-            block = []
-    return out
-
-
-def _align(batches):
-    for batch in batches:
-        rows = batch.to_pydict()
-        gone = [common_blocks(x, y, n) for x, y, n in zip(rows["later"], rows["earlier"], rows["sizes"])]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(gone, pa.list_(pa.int32()))], ["doc_id", "gone"])
+            lines, sizes = _lines(words, i, breaks)
+            full, long = np.flatnonzero(sizes), np.flatnonzero(sizes >= LONE_LINE_WORDS)
+            keys = np.concatenate([ngram_hashes(lines[full], 2)[:-1], lines[long]]).view(np.int64)
+            found.append((len(lines), keys, np.concatenate([full[:-1], long]), np.concatenate([full[1:], long])))
+        yield batch, found
+
+
+def _block_rows(batches):
+    for batch, found in _blocks(batches):
+        blocks = pa.array([np.unique(keys) for _, keys, _, _ in found], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), blocks], ["doc_id", "blocks"])
 
 
 def _delete(batches):
-    for batch in batches:
+    for batch, found in _blocks(batches):
         kept, total, removed = [], [], []
-        for text, gone in zip(batch.column("text").to_pylist(), batch.column("gone").to_pylist()):
-            lines, gone = (text or "").split("\n"), set(gone or ())
-            kept.append(None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone))
-            total.append(0 if text is None else len(lines))
+        for text, known, (n, keys, first, last) in zip(batch.column("text").to_pylist(), batch.column("known").to_pylist(), found):
+            seen = np.isin(keys, np.array(known or [], np.int64))
+            gone = {*first[seen].tolist(), *last[seen].tolist()}
+            kept.append("\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone) if gone else text)
+            total.append(0 if text is None else n)
             removed.append(len(gone))
         columns = [batch.column("doc_id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_lines", "n_removed", "text"])
@@ -123,19 +70,13 @@ def without_common_blocks(docs: DataFrame) -> DataFrame:
     document, one with a smaller doc_id, has in the same order.
 
     Returns (doc_id, n_lines, n_removed, text) for each row.  Lines are equal
-    if their words are; blank lines are kept.  Alignments look at the texts as
-    they came in.  A null text stays null and has no lines.  Rows with a null
+    if their words are; blank lines are kept.  Blocks are looked up in the texts
+    as they came in.  A null text stays null and has no lines.  Rows with a null
     doc_id stay whole; rows that repeat a doc_id never lose lines to each other.
     """
     texts = docs.select("doc_id", "text")
-    known = texts.where("doc_id is not null")
-    lines = settle(known.mapInArrow(_line_rows, "doc_id long, lines array<long>, sizes array<int>").dropDuplicates(["doc_id"]), "document-lines")
-    held = lines.select("doc_id", F.explode(F.array_distinct("lines")).alias("line")).where("line <> 0")
-    first = held.groupBy("line").agg(F.min("doc_id").alias("first"), F.count("*").alias("holders")).where("holders > 1")
-    links = held.join(first, "line").where("doc_id > first").groupBy("doc_id", "first").agg(F.count("*").alias("n"), F.min("holders").alias("rarest"))
-    pairs = links.where((F.col("rarest") <= RARE) | (F.col("n") > 1)).select("doc_id", "first")
-    earlier = lines.select(F.col("doc_id").alias("first"), F.col("lines").alias("earlier"))
-    both = pairs.join(lines.withColumnRenamed("lines", "later"), "doc_id").join(earlier, "first")
-    gone = both.select("doc_id", "later", "earlier", "sizes").mapInArrow(_align, "doc_id long, gone array<int>")
-    gone = gone.where(F.size("gone") > 0).groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
-    return texts.join(gone, "doc_id", "left").mapInArrow(_delete, "doc_id long, n_lines long, n_removed long, text string")
+    blocks = settle(texts.where("doc_id is not null").mapInArrow(_block_rows, "doc_id long, blocks array<long>"), "line-blocks")
+    held = blocks.select("doc_id", F.explode("blocks").alias("block"))
+    first = held.groupBy("block").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    known = held.join(first, "block").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("block").alias("known"))
+    return texts.join(known, "doc_id", "left").mapInArrow(_delete, "doc_id long, n_lines long, n_removed long, text string")

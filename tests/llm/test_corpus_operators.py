@@ -188,6 +188,20 @@ def test_line_blocks(spark):
     assert got == {1: (5, 0, rows[0][1]), 2: (6, 4, "own two\nbetween"), 3: (0, 0, None), 4: (1, 0, "own two")}
 
 
+def _without_blocks(spark, rows):
+    docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    return {r["doc_id"]: r["text"] for r in line_blocks.without_common_blocks(docs).collect()}
+
+
+def test_line_blocks_of_lines_that_very_many_documents_have(spark):
+    long = " ".join(_prose(600, 25))
+    rows = {k: f"a heading\nown {k}" for k in range(80)} | {100: "a heading\nits second line"}
+    rows |= {k: f"own {k}\nits second line" for k in range(101, 180)} | {180: "own 180\na heading\n\nits second line"}
+    rows |= {k: f"own {k}\n{long}" for k in range(200, 280)}
+    want = rows | {180: "own 180\n"} | {k: f"own {k}" for k in range(201, 280)}
+    assert _without_blocks(spark, rows) == want
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert ngram_join.near_duplicates(none).count() == 0
