@@ -202,6 +202,11 @@ def test_line_blocks_of_lines_that_very_many_documents_have(spark):
     assert _without_blocks(spark, rows) == want
 
 
+def test_line_blocks_whose_lines_first_stand_in_different_documents(spark):
+    rows = {1: "heading\nown 1", 2: "own 2\nlicense", 3: "own 3\nheading\nlicense", 4: "own 4\nheading\nlicense"}
+    assert _without_blocks(spark, rows) == rows | {4: "own 4"}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert ngram_join.near_duplicates(none).count() == 0
