@@ -4,7 +4,9 @@ Every text gets a few counts (words, symbols, repeated lines and phrases).
 Documents of one language and source form a group; its centre and spread come
 from the half to three quarters of the group that lie closest together (minimum
 covariance determinant), so junk in the group doesn't widen what passes as
-normal.  A document too far out by Mahalanobis distance is rejected.
+normal.  A document too far out by Mahalanobis distance is rejected.  A group
+too small for an estimate is judged by all documents of its language, or of the
+whole corpus if the language is small as well.
 
 All of it is DataFrame functions.  A step of the estimate is one aggregation:
 documents fall into narrow bins of distance, each bin keeps its sums and
@@ -36,7 +38,8 @@ LEAST_SPREAD = 0.15
 #: Squared distance beyond which a document is rejected; a normal group has
 #: one such document in 10^12.
 FARTHEST = 64.0
-#: Smaller groups are judged with the others of their language.
+#: Smaller groups are judged by their whole language, small languages by the
+#: whole corpus.
 LEAST_GROUP = 200
 #: Groups to send to all tasks at most; more are joined by shuffle.
 BROADCAST_GROUPS = 100_000
@@ -150,33 +153,50 @@ def _model_columns() -> list[str]:
 
 
 def _joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each row with the model of its group, or else of its language."""
+    """Each row with the model of its ``_lang`` and ``_source``."""
     small = groups.count() <= BROADCAST_GROUPS
     own = groups.withColumnsRenamed({"lang": "g_lang", "source": "g_source"})
     own = F.broadcast(own) if small else own
     return rows.join(own, F.col("_lang").eqNullSafe(F.col("g_lang")) & F.col("_source").eqNullSafe(F.col("g_source")), "left").drop("g_lang", "g_source")
 
 
-def _grouped(rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Give rows their group: language and source, or '*' for all sources of
-    the language that are too small for an estimate of their own."""
-    large = sizes.where(F.col("size") >= LEAST_GROUP).select(F.col("lang").alias("s_lang"), F.col("source").alias("s_source"), F.lit(True).alias("large"))
-    large = F.broadcast(large) if sizes.count() <= BROADCAST_GROUPS else large
+def _places(sizes: DataFrame) -> DataFrame:
+    """Which group judges the documents of each language and source, and which
+    groups they count towards.  '*' is a whole language, '**' the whole corpus;
+    both are only formed where they judge someone."""
+    langs = sizes.groupBy("lang").agg(F.sum("size").alias("lang_size"), F.min("size").alias("least")).withColumnRenamed("lang", "l_lang")
+    all_large = langs.where(F.col("lang_size") < LEAST_GROUP).isEmpty()
+    large, large_lang = F.col("size") >= LEAST_GROUP, F.col("lang_size") >= LEAST_GROUP
+    own = F.concat(F.lit("="), F.coalesce("source", F.lit("")))
+    groups = F.array(F.when(large, own), F.when(large_lang & (F.col("least") < LEAST_GROUP), "*"), F.lit(None if all_large else "**"))
+    return sizes.join(langs, F.col("lang").eqNullSafe(F.col("l_lang"))).select(
+        F.col("lang").alias("s_lang"),
+        F.col("source").alias("s_source"),
+        F.when(large, own).when(large_lang, "*").otherwise("**").alias("judged_by"),
+        F.array_compact(groups).alias("counts_for"),
+    )
+
+
+def _grouped(rows: DataFrame, places: DataFrame, group: Column) -> DataFrame:
+    """Add the group of each row as ``_lang`` and ``_source``; ``group`` is
+    taken from the columns of :func:`_places`."""
+    places = F.broadcast(places) if places.count() <= BROADCAST_GROUPS else places
     same = rows["lang"].eqNullSafe(F.col("s_lang")) & rows["source"].eqNullSafe(F.col("s_source"))
-    rows = rows.join(large, same, "left")
-    source = F.when(F.col("large"), F.concat(F.lit("="), F.coalesce("source", F.lit("")))).otherwise("*")
-    return rows.withColumns({"_lang": F.col("lang"), "_source": source}).drop("s_lang", "s_source", "large")
+    rows = rows.join(places, same, "left").withColumn("_source", group)
+    return rows.withColumn("_lang", F.when(F.col("_source") != "**", F.col("lang"))).drop(*places.columns)
 
 
 def fit(stats: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Sizes of the groups, and centre and spread of each from its core.
+    """The groups of each source, and centre and spread of each group from its
+    core.
 
     ``stats`` is what :func:`text_statistics` returns, without the texts.
     Documents that fail the base rules are left out.
     """
+    sizes = settle(stats.groupBy("lang", "source").agg(F.count_if(~base_failed()).alias("size")), "group-sizes")
+    places = settle(_places(sizes), "group-places")
     rows = stats.where(~base_failed()).select("lang", "source", *[v.alias(k) for k, v in _features().items()])
-    sizes = settle(rows.groupBy("lang", "source").agg(F.count("*").alias("size")), "group-sizes")
-    rows = settle(_grouped(rows, sizes).select("_lang", "_source", *FEATURES), "group-rows")
+    rows = settle(_grouped(rows, places, F.explode("counts_for")).select("_lang", "_source", *FEATURES), "group-rows")
 
     middle = [F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(x) for x in FEATURES]
     groups = rows.groupBy("_lang", "_source").agg(F.count("*").alias("size"), *middle)
@@ -195,7 +215,7 @@ def fit(stats: DataFrame) -> tuple[DataFrame, DataFrame]:
         if before is not None and abs(after - before) < 1e-3 * max(1.0, abs(before)):
             break
         before = after
-    return sizes, groups
+    return places, groups
 
 
 def _step(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -214,13 +234,13 @@ def _step(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def judge(stats: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """Add ``base_failed``, ``distance`` (squared; null if the group has fewer
-    than ``LEAST_GROUP`` documents even by language) and ``kept``."""
-    sizes, groups = model
+    """Add ``base_failed``, ``distance`` (squared; null only if every document
+    of the corpus fails the base rules) and ``kept``."""
+    places, groups = model
     columns = [c for c in stats.columns if c not in ("base_failed", "distance", "kept")]
     whole = F.struct(*columns).alias("_row")  # apart from the model's columns
-    rows = _grouped(stats.select(whole, "lang", "source", "n_words", "n_repeat_words", *[v.alias(k) for k, v in _features().items()]), sizes)
-    rows = _with_distance(_joined(rows, groups.where(F.col("size") >= LEAST_GROUP)))
+    rows = _grouped(stats.select(whole, "lang", "source", "n_words", "n_repeat_words", *[v.alias(k) for k, v in _features().items()]), places, F.col("judged_by"))
+    rows = _with_distance(_joined(rows, groups))
     return rows.select(
         "_row.*",
         base_failed().alias("base_failed"),

@@ -124,6 +124,16 @@ def test_statistics_and_outliers(spark, docs, texts):
     assert {r["doc_id"] for r in verdicts if not r["kept"]} == {1000 + k for k in range(40)}
 
 
+def test_outliers_of_small_groups(spark):
+    junk = lambda k: " ".join(x + "$%$" for x in _prose(k, 90))
+    rows = [(k, " ".join(_prose(k, 80 + k % 50)), "en", "large") for k in range(300)]
+    rows += [(1000 + k, " ".join(_prose(300 + k, 90)), *group) for k, group in enumerate([("en", "small"), ("de", "large"), (None, None)] * 10)]
+    rows += [(2000 + k, junk(k), *group) for k, group in enumerate([("en", "small"), ("de", "large"), (None, None)])]
+    verdicts = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(verdicts) == len(rows) and all(r["distance"] is not None for r in verdicts)
+    assert {r["doc_id"] for r in verdicts if not r["kept"]} == {2000, 2001, 2002}
+
+
 def test_shards(docs, texts):
     rows = shards.shard_plan(docs, 5).collect()
     size, slots = Counter(), defaultdict(list)
