@@ -27,10 +27,15 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_PAIR = re.compile(
-    r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]{0,2}[ \t]*+(?:=>|:=|=(?!=)|:)[ \t]*+"""
-    r"""(?:"([^"\\\n]*+)"|'([^'\\\n]*+)'|([A-Za-z0-9_+/.=~-]++))"""
-)
+#: A name and what sets it; the value is read apart, as it may hold pairs too.
+_SET = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]{0,2}[ \t]*+(?:=>|:=|=(?!=)|:)[ \t]*+""")
+_QUOTED = re.compile(r"""[BbFfRrUu]{0,2}(?:"((?:[^"\\\n]++|\\.)*+)"|'((?:[^'\\\n]++|\\.)*+)')""")
+#: What ends a value without quotes: white space, a comma, a semicolon, a
+#: comment or the next parameter of an address.
+_END = re.compile(r"[\s,;]|/\*|[?&](?=[\w.-]++=)|\Z")
+_NAME = re.compile(r"[\w.-]++")
+#: Values that only tell where the secret is: variables, placeholders, calls.
+_REFERENCE = re.compile(r"""\$\{?[A-Za-z_]\w*\}?|\$\(.*|\$?\{\{.*|%\w+%|<[\w\s-]+>|[A-Za-z_][\w.]*(?:\(.*\)|\[.*\]|[(\[]["'].*)""", re.S)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 #: How much each part of a name says that its value is secret.
 SENSITIVE = {
@@ -52,17 +57,47 @@ def _looks_random(value: str) -> bool:
     return kinds >= 2 and -sum(c / n * math.log2(c / n) for c in Counter(value).values()) >= 2.8
 
 
+def _without_closing(value: str) -> str:
+    """A value without the brackets and quotes that close what is around it."""
+    closing = "".join(c for o, c in ("()", "[]", "{}", "<>") if o not in value)
+    return value.rstrip(closing + "".join(q for q in "\"'`" if value.count(q) == 1))
+
+
 def _named(text: str) -> list[tuple[int, int]]:
     literals: dict[str, tuple[int, int]] = {}
     found: dict[tuple[int, int], int] = {}
-    for m in _PAIR.finditer(text):
-        name, group = m[1], m.lastindex
-        span = m.span(group)
-        if group == 4 and m[4] in literals:  # a constant set before
-            span = literals[m[4]]
+    bare: dict[int, int] = {}  # by end: of pairs within a value, the innermost
+    end = quote_end = 0
+    for m in _SET.finditer(text):
+        name, at = m[1], m.end()
+        score = _name_score(name)
+        if quoted := _QUOTED.match(text, at):
+            span = quoted.span(quoted.lastindex)
+            quote_end = max(quote_end, span[1])
+        else:
+            if at >= end:
+                end = _END.search(text, at).start()
+            stop = min(end, quote_end) if at < quote_end else end
+            if at == stop or (text[at - 1] in " \t" and text.startswith(("#", "//"), at)):
+                continue
+            span = (at, stop)
+            constant = _NAME.match(text, at)
+            if constant and constant.end() == stop and constant[0] in literals:  # set before
+                span = literals[constant[0]]
+            elif score >= 2:
+                bare[stop] = at
         literals[name] = span
-        found[span] = max(found.get(span, 0), _name_score(name))
-    return [span for span, score in found.items() if score >= 2 and _looks_random(text[slice(*span)])]
+        found[span] = max(found.get(span, 0), score)
+    out = []
+    for (a, b), score in found.items():
+        if score < 2 or bare.get(b, a) > a:
+            continue
+        value = text[a:b]
+        if b in bare:
+            value = "" if _REFERENCE.fullmatch(value) else _without_closing(value)
+        if _looks_random(value):
+            out.append((a, a + len(value)))
+    return out
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -76,7 +111,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if "=" in text or ":" in text:
         known = [s[1:] for s in spans]
-        spans += [("named", a, b) for a, b in _named(text) if not any(x < b and a < y for x, y in known)]
+        spans += [("named", a, b) for a, b in _named(text) if not any(x <= a and b <= y for x, y in known)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -178,6 +178,19 @@ def test_secrets():
     assert secret_scan.find_secrets("the token: is x") == []
 
 
+def test_secrets_are_read_to_their_end():
+    # Made-up credentials.
+    cases = {
+        "DB_PWD=p@55w0rd!xYz9 # old": "p@55w0rd!xYz9", "Note: DB_PWD=p@55w0rd!xYz9; next": "p@55w0rd!xYz9",
+        r'{"passphrase": "aB3\"dE5\\gH7"}': r'aB3\"dE5\\gH7', 'x = connect(pwd="aB3dE5gH7!")': "aB3dE5gH7!",
+        "https://example.com/a?pwd=aB3dE5gH7!&page=2": "aB3dE5gH7!", r'c = "Server=a\\b;Pwd=aB3dE5gH7!"': "aB3dE5gH7!",
+        "f(pwd=aB3dE5gH7!)": "aB3dE5gH7!", 'password = "abcdefg!H7jK9"': "abcdefg!H7jK9",
+        "db_pwd = ${DB_PASSWORD_1}": None, 'db_pwd = os.getenv("DB_PASSWORD")': None,
+    }
+    for text, secret in cases.items():
+        assert [text[a:b] for kind, a, b in secret_scan.find_secrets(text) if kind == "named"] == [secret] * bool(secret), text
+
+
 def test_personal_data_model_on_held_out_passages():
     # Made-up people.
     lines = []
