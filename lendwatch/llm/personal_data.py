@@ -14,6 +14,8 @@ from __future__ import annotations
 import math
 import random
 import re
+from array import array
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -136,19 +138,20 @@ class SpanModel:
     def __init__(self):
         self.weights: dict[tuple[int, str], float] = {}
 
+    def spans_from(self, text: str, tokens: list, i: int):
+        """End, features and score by type of every span from token i on."""
+        get = self.weights.get
+        for j in range(i + 1, min(len(tokens), i + SPAN_TOKENS * 2) + 1):
+            whole = not (_inside_word(text, tokens[i][0]) or _inside_word(text, tokens[j - 1][1]))
+            if whole:
+                features = _span_features(text, tokens, i, j)
+                yield j, features, [sum(get((k, f), 0.0) for f in features) if k or j == i + 1 else -1e9 for k in range(5)]
+            elif j == i + 1:
+                yield j, ["bias"], [get((0, "bias"), 0.0), -1e9, -1e9, -1e9, -1e9]
+
     def lattice(self, text: str, tokens: list) -> dict[tuple[int, int], tuple[list[str], list[float]]]:
         """Features and score by type of every span within the bound."""
-        out = {}
-        get = self.weights.get
-        for i in range(len(tokens)):
-            for j in range(i + 1, min(len(tokens), i + SPAN_TOKENS * 2) + 1):
-                whole = not (_inside_word(text, tokens[i][0]) or _inside_word(text, tokens[j - 1][1]))
-                if whole:
-                    features = _span_features(text, tokens, i, j)
-                    out[i, j] = features, [sum(get((k, f), 0.0) for f in features) if k or j == i + 1 else -1e9 for k in range(5)]
-                elif j == i + 1:
-                    out[i, j] = ["bias"], [get((0, "bias"), 0.0), -1e9, -1e9, -1e9, -1e9]
-        return out
+        return {(i, j): (features, scores) for i in range(len(tokens)) for j, features, scores in self.spans_from(text, tokens, i)}
 
     @staticmethod
     def probabilities(n: int, lattice: dict) -> dict[tuple[int, int, int], float]:
@@ -183,29 +186,37 @@ class SpanModel:
 
     def find(self, text: str) -> list[tuple[str, int, int]]:
         """Spans of the best cut of each stretch that are probable enough."""
-        out = []
-        for lo, hi in _stretches(text):
-            tokens = _tokens(text, lo, hi)
-            for at in range(0, len(tokens), 200):  # a longer stretch in parts
-                part = tokens[at : at + 200]
-                lattice = self.lattice(text, part)
-                best: list = [(0.0, None)] + [(-math.inf, None)] * len(part)
-                for (i, j), (_, scores) in sorted(lattice.items(), key=lambda x: x[0][1]):
-                    k = max(range(5), key=scores.__getitem__)
-                    best[j] = max(best[j], (best[i][0] + scores[k], (i, k)), key=lambda x: x[0])
-                chosen, j = [], len(part)
-                while j:
-                    i, k = best[j][1]
-                    if k:
-                        chosen.append((i, j, k))
-                    j = i
-                if chosen:
-                    sure = self.probabilities(len(part), lattice)
-                    out += [(MODEL_KINDS[k - 1], part[i][0], part[j - 1][1]) for i, j, k in reversed(chosen) if sure[i, j, k] >= LEAST_PROBABILITY]
-        return out
-
-
-def _log_sum(x: list[float]) -> float:
+        return [span for lo, hi in _stretches(text) for span in self._best_cut(text, _tokens(text, lo, hi))]
+
+    def _best_cut(self, text: str, tokens: list) -> list[tuple[str, int, int]]:
+        """Of a stretch of any length: a span leaves one number behind, its
+        score summed over the types, for the way back."""
+        n, reach = len(tokens), SPAN_TOKENS * 2
+        totals = array("d", [-1e9]) * (n * reach)
+        ahead, best = array("d", [0.0] + [-1e9] * n), array("d", [0.0] + [-math.inf] * n)
+        came, kinds, gains = array("q", [0]) * (n + 1), bytearray(n + 1), array("d", [0.0]) * (n + 1)
+        for i in range(n):
+            for j, _, scores in self.spans_from(text, tokens, i):
+                total = totals[i * reach + j - i - 1] = _log_sum(scores)
+                ahead[j] = _log_sum((ahead[j], ahead[i] + total))
+                k = max(range(5), key=scores.__getitem__)
+                if best[i] + scores[k] > best[j]:
+                    best[j], came[j], kinds[j], gains[j] = best[i] + scores[k], i, k, scores[k]
+        chosen, j = [], n
+        while j:
+            if kinds[j]:
+                chosen.append((came[j], j))
+            j = came[j]
+        if not chosen:
+            return []
+        back = array("d", [-1e9] * n + [0.0])
+        for i in range(n - 1, -1, -1):
+            back[i] = _log_sum([back[j] + totals[i * reach + j - i - 1] for j in range(i + 1, min(n, i + reach) + 1)])
+        sure = math.log(LEAST_PROBABILITY)
+        return [(MODEL_KINDS[kinds[j] - 1], tokens[i][0], tokens[j - 1][1]) for i, j in reversed(chosen) if ahead[i] + gains[j] + back[j] - ahead[n] >= sure]
+
+
+def _log_sum(x: Sequence[float]) -> float:
     top = max(x)
     return top + math.log(sum(math.exp(v - top) for v in x))
 

@@ -202,6 +202,10 @@ def test_personal_data_model_on_held_out_passages():
     held_out = personal_data.examples(lines[300:], seed=3)
     right = sum(sorted((a, b) for _, a, b in model.find(t)) == sorted(spans) for t, spans in held_out)
     assert right >= 0.9 * len(held_out)
+    # A long list is one stretch: what is found doesn't depend on where an entry stands in it.
+    entry = "ring +1 (212) 555-1000 and ask; "
+    found = model.find(entry * 150)
+    assert len(found) >= 148 and {(entry * 150)[a:b] for _, a, b in found} == {"+1 (212) 555-1000"}
 
 
 def test_line_blocks(spark):
