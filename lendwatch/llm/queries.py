@@ -3,15 +3,32 @@ parameters.  Every function takes ``(spark, tables_dir)``."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwatch.llm import line_blocks, mixing, ngram_join, overlap, personal_data, quality, repeats, secret_scan, shards, urls
+from lendwatch.llm import (
+    fill_in_middle,
+    line_blocks,
+    mixing,
+    ngram_join,
+    overlap,
+    personal_data,
+    quality,
+    repeats,
+    secret_scan,
+    shards,
+    token_files,
+    urls,
+)
 from lendwatch.sources import table_path
+from lendwatch.workspace import scratch_dir
 
 SHARDS = 24
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE, MOST_REPEATS = 1.5, 2.0
+TOKENIZER, END_ID = "word_bpe_49k.json", 2
 SITE_RULES = {
     "org/": "allow",
     "example.org/es/": "block",
@@ -115,3 +132,28 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_line_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without the line blocks that an earlier one has."""
     return line_blocks.without_common_blocks(_read(spark, tables_dir, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's fill-in-the-middle text and of the text
+    rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(_read(spark, tables_dir, "documents").select("doc_id", "text"), seed=42)
+    return made.select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        _sha256(F.col("output")).alias("output_sha256"),
+        _sha256(fill_in_middle.restored()).alias("restored_sha256"),
+    )
+
+
+def token_id_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as files of token ids and read them back: place,
+    length and checksum of each.  The tokenizer lies in ``tokenizer_dir``, by
+    default the folder that the environment variable TOKENIZER_DIR names."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    path = scratch_dir(spark, "token-files")
+    token_files.write_token_files(_read(spark, tables_dir, "documents"), path, tokenizer, END_ID)
+    return token_files.read_token_files(spark, path, with_ids=False)
