@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lendwatch.llm import (
     fill_in_middle,
+    hard_negatives,
     line_blocks,
     mixing,
     ngram_join,
@@ -28,6 +29,7 @@ from lendwatch.workspace import scratch_dir
 SHARDS = 24
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE, MOST_REPEATS = 1.5, 2.0
+CLASSES = 10
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
 SITE_RULES = {
     "org/": "allow",
@@ -134,6 +136,17 @@ def shared_line_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_blocks.without_common_blocks(_read(spark, tables_dir, "documents"))
 
 
+def near_miss_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth vector and each of its best positives, the vectors of
+    other labels that score nearly as high.  Every seventh label is moved on by
+    one, so that near vectors of another label exist."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % CLASSES).otherwise(F.col("label"))
+    kind = "array<float>"  # 256 * x and its floor are exact in single precision
+    vector = F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).cast(kind)
+    rows = _read(spark, tables_dir, "embeddings").where(hard_negatives.usable()).select("vec_id", label.alias("label"), vector.alias("vector"))
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 50 == 0)
+
+
 def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's fill-in-the-middle text and of the text
     rebuilt from it."""
