@@ -30,9 +30,9 @@ from lendwatch.llm.words import Words, word_chunks
 MAGIC = b"TKB1"
 HEAD = struct.Struct("<4sQIQII")
 #: Ids in a block at most, unless one document has more.
-BLOCK_IDS = 1 << 19
+BLOCK_IDS = 1 << 20
 #: Bytes of text behind one sorted run of files, and blocks in a file.
-RUN_BYTES = 128 << 20
+RUN_BYTES = 32 << 20
 FILE_BLOCKS = 256
 #: Words whose ids a task remembers.
 KNOWN_WORDS = 1 << 21
@@ -184,7 +184,7 @@ def _decode(with_ids: bool):
                         "ids_crc32": pa.array(sums, pa.int64()),
                     }
                     if with_ids:
-                        columns["ids"] = pa.ListArray.from_arrays(pa.array(np.append(starts, ends[-1]).astype(np.int32)), pa.array(ids))
+                        columns["ids"] = pa.ListArray.from_arrays(pa.array(np.append(starts, ends[-1]).astype(np.int32)), pa.array(ids, pa.int32()))
                     yield pa.RecordBatch.from_pydict(columns)
 
     return run
