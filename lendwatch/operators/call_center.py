@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch import DEFAULT_AS_OF
@@ -31,6 +31,7 @@ from lendwatch.functions import (
 )
 from lendwatch.functions.numbers import SKETCH_LG_K
 from lendwatch.functions.time import END_OF_DAY, START_OF_DAY
+from lendwatch.operators.timeline import with_nearest_event
 
 # Dialer campaigns whose calls measure contact time on new loans.
 LOAN_CAMPAIGNS = ("LOANS<-", "LOANPredictive<-")
@@ -42,6 +43,12 @@ SYSTEM_PEERS = ("PowerDialer", "Predictive")
 INTERVAL_JSON_SCHEMA = "logged STRING, occupation STRING, state STRING"
 
 
+def is_agent(peer: Column | str = "peer_account") -> Column:
+    """Whether a peer is a person and not a dialer."""
+    peer = F.col(peer) if isinstance(peer, str) else peer
+    return peer.isNotNull() & ~norm_in(peer, SYSTEM_PEERS)
+
+
 def call_wait_values(calls: DataFrame) -> DataFrame:
     """Per call row: the positional wait text and the number it stands for
     in the contact-time metric (NULL for texts of two or more characters)."""
@@ -56,10 +63,9 @@ def call_wait_values(calls: DataFrame) -> DataFrame:
 
 def contact_calls(calls: DataFrame) -> DataFrame:
     """Loan-campaign agent calls with a usable wait value ``v``."""
-    peer = F.col("peer_account")
     return (
         calls.where(norm_in("campaign", LOAN_CAMPAIGNS))
-        .where(peer.isNotNull() & ~norm_in(peer, SYSTEM_PEERS))
+        .where(is_agent())
         .where(F.col("params").isNotNull())
         .withColumn("v", wait_value(wait_text("params")))
         .where(F.col("v").isNotNull())
@@ -267,3 +273,83 @@ def first_contact_by_loan(calls: DataFrame, loans: DataFrame) -> DataFrame:
         days.alias("days"),
         F.coalesce(days == 0, F.lit(False)).alias("same_day"),
     )
+
+
+def call_centre_performance(
+    calls: DataFrame, intervals: DataFrame, logins: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, days: int = 7
+) -> DataFrame:
+    """Staff and calls of each call-centre site over ``W(days)``.
+
+    An agent works at the site of the latest login, so every interval and every
+    call is placed by the login before it.  Per site: agents logged, their logged
+    and occupied seconds and ``production`` (as in :func:`agent_productivity`), the
+    calls they had, each once, those answered, and the mean seconds of these.
+    Work before an agent's first login, or after one without a site, has site NULL.
+    """
+    site = F.initcap(norm("site")).alias("site")
+    latest = logins.select("agent", F.struct("login_ts", "login_id", site).alias("event"))
+    staff = kept_intervals(within_days(intervals, "stat_ts", as_of, days, END_OF_DAY, "stat_date"))
+    staff = with_nearest_event(staff, latest, "agent", "stat_ts", "login")
+    per_agent = staff.groupBy("login.site", "agent").agg(F.sum("logged_capped").alias("logged"), F.sum("occupation_capped").alias("occupied"))
+    staff = per_agent.groupBy("site").agg(
+        F.count("*").alias("agents"), F.sum("logged").alias("logged_seconds"), F.coalesce(F.sum("occupied"), F.lit(0.0)).alias("occupied_seconds")
+    )
+
+    taken = within_days(calls, "call_ts", as_of, days, END_OF_DAY, "call_date").where(is_agent())
+    answered = F.coalesce(norm_in("disposition", ["ANSWERED"]), F.lit(False)).alias("answered")
+    taken = taken.select("call_id", F.col("peer_account").alias("agent"), "call_ts", answered, "duration_s").distinct()
+    taken = with_nearest_event(taken, latest, "agent", "call_ts", "login")
+    talk = F.avg(F.when(F.col("answered"), F.col("duration_s")))
+    taken = taken.groupBy("login.site").agg(F.count("*").alias("calls"), F.count_if("answered").alias("answered"), talk.alias("mean_talk_seconds"))
+
+    both = staff.withColumnRenamed("site", "s").join(taken, F.col("s").eqNullSafe(F.col("site")), "full")
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return both.select(
+        F.coalesce("s", "site").alias("site"),
+        count("agents"),
+        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("logged_seconds", "occupied_seconds")],
+        _production("occupied_seconds", "logged_seconds").alias("production"),
+        count("calls"),
+        count("answered"),
+        "mean_talk_seconds",
+    )
+
+
+QUARTER = 900
+
+
+def _quarter_hour(ts: Column) -> Column:
+    """Start of the quarter hour that holds ``ts``."""
+    minute = (F.floor(F.minute(ts) / 15) * 15).cast("int")
+    return F.date_trunc("hour", ts).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), minute)
+
+
+def interval_staffing(calls: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Per quarter hour, the seconds of agents' calls, the most calls at once,
+    the agents logged and their logged seconds.
+
+    A call is cut at the quarter hours that it crosses.  The most calls at once come
+    from the changes at each instant, summed before they are put in order.
+    """
+    ts, seconds = F.col("call_ts"), F.col("duration_s")
+    once = calls.where((seconds > 0) & ts.isNotNull() & is_agent()).groupBy("call_id").agg(F.min(F.struct("call_ts", "duration_s")).alias("c"))
+    once = once.select("c.*").withColumn("end_ts", ts + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)")))
+    step = F.expr("INTERVAL 15 MINUTES")
+    starts = F.sequence(_quarter_hour(ts), _quarter_hour(F.col("end_ts") - F.expr("INTERVAL 0.000001 SECOND")), step)
+    parts = once.withColumn("interval_start", F.explode(starts))
+    begin = F.greatest("interval_start", "call_ts")
+    end = F.least(F.col("interval_start") + step, F.col("end_ts"))
+    change = F.explode(F.array(F.struct(begin.alias("t"), F.lit(1).alias("n")), F.struct(end.alias("t"), F.lit(-1).alias("n"))))
+    length = F.timestamp_diff("MICROSECOND", begin, end) / 1e6
+    changes = parts.select("interval_start", length.alias("seconds"), change.alias("c"))
+    ends_here = F.when(F.col("c.n") < 0, F.col("seconds"))  # each part's length once
+    changes = changes.groupBy("interval_start", F.col("c.t").alias("t")).agg(F.sum("c.n").alias("n"), F.sum(ends_here).alias("seconds"))
+    so_far = Window.partitionBy("interval_start").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    load = changes.withColumn("at_once", F.sum("n").over(so_far)).groupBy("interval_start").agg(
+        F.sum("seconds").alias("call_seconds"), F.max("at_once").alias("peak_calls")
+    )
+
+    staff = kept_intervals(intervals).where("stat_ts is not null").groupBy(_quarter_hour(F.col("stat_ts")).alias("interval_start"), "agent")
+    staff = staff.agg(F.max("logged_capped").alias("logged")).groupBy("interval_start").agg(F.count("*").alias("agents"), F.sum("logged").alias("logged_seconds"))
+    zero = {"call_seconds": 0.0, "peak_calls": 0, "agents": 0, "logged_seconds": 0.0}
+    return load.join(staff, "interval_start", "full").select("interval_start", *[F.coalesce(c, F.lit(v)).alias(c) for c, v in zero.items()])

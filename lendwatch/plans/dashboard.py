@@ -401,16 +401,24 @@ PERCENT_SERIES = ("returned_percent", "charged_off_percent")
 
 
 def dashboard_checks(series: DataFrame) -> DataFrame:
-    """Laws every refresh keeps, one row each: (check, passed).
+    """Laws every refresh keeps, one row each: (check, passed)."""
+    one_date = series.withColumn("as_of", F.lit(0))
+    asked = series.sparkSession.createDataFrame([(0,)], "as_of int")
+    return history_checks(one_date, asked).select("check", "passed")
 
-    Points are first reduced to one row per metric (its size and its
-    violations), then to the six verdicts.
+
+def history_checks(series: DataFrame, dates: DataFrame) -> DataFrame:
+    """The laws for each of ``dates`` (as_of) over the series of that date:
+    (as_of, check, points, passed), six rows a date, also for one without series.
+
+    Points are first reduced to one row per date and metric (its size and its
+    violations), then to the verdicts.
     """
     m, v = F.col("metric"), F.col("value")
-    prev = F.lag("value").over(Window.partitionBy("metric").orderBy("ord"))
+    prev = F.lag("value").over(Window.partitionBy("as_of", "metric").orderBy("ord"))
     per_metric = (
         series.withColumn("prev", prev)
-        .groupBy("metric")
+        .groupBy("as_of", "metric")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(v < F.col("prev")).alias("shrinks"),
@@ -418,30 +426,25 @@ def dashboard_checks(series: DataFrame) -> DataFrame:
             F.count_if(v < 0).alias("negative"),
         )
     )
-
-    def where_metric(names, cond):
-        return F.count_if(m.isin(list(names)) & cond)
-
-    verdicts = per_metric.agg(
-        where_metric(("number_of_loans_past_due",), F.col("shrinks") > 0).alias("shrinking"),
-        where_metric(PERCENT_SERIES, F.col("outside_percent") > 0).alias("out_of_range"),
-        where_metric(COUNT_SERIES, F.col("negative") > 0).alias("negative"),
-        where_metric(SINGLE_ROW_SERIES, F.col("n") == 1).alias("singles"),
-        where_metric(PAST_DUE_SERIES, F.col("n") == 4).alias("horizons"),
-        where_metric(DATE_SERIES, F.col("n") > 8).alias("long_dates"),
-    )
-    def verdict(name: str, ok: Column) -> Column:
-        return F.struct(F.lit(name).alias("check"), ok.alias("passed"))
-
-    return verdicts.select(
-        F.inline(
-            F.array(
-                verdict("past_due_counts_grow", F.col("shrinking") == 0),
-                verdict("percents_in_range", F.col("out_of_range") == 0),
-                verdict("counts_not_negative", F.col("negative") == 0),
-                verdict("single_rows", F.col("singles") == len(SINGLE_ROW_SERIES)),
-                verdict("horizons_complete", F.col("horizons") == len(PAST_DUE_SERIES)),
-                verdict("week_dates", F.col("long_dates") == 0),
-            )
+    laws = {
+        "past_due_counts_grow": (("number_of_loans_past_due",), F.col("shrinks") > 0, 0),
+        "percents_in_range": (PERCENT_SERIES, F.col("outside_percent") > 0, 0),
+        "counts_not_negative": (COUNT_SERIES, F.col("negative") > 0, 0),
+        "single_rows": (SINGLE_ROW_SERIES, F.col("n") == 1, len(SINGLE_ROW_SERIES)),
+        "horizons_complete": (PAST_DUE_SERIES, F.col("n") == 4, len(PAST_DUE_SERIES)),
+        "week_dates": (DATE_SERIES, F.col("n") > 8, 0),
+    }
+    found = []
+    for i, (metrics, counted, _) in enumerate(laws.values()):
+        named = m.isin(list(metrics))
+        found += [F.count_if(named & counted).alias(f"hits{i}"), F.sum(F.when(named, F.col("n"))).alias(f"points{i}")]
+    verdicts = dates.join(per_metric.groupBy("as_of").agg(*found), "as_of", "left")
+    rows = [
+        F.struct(
+            F.lit(name).alias("check"),
+            F.coalesce(f"points{i}", F.lit(0)).alias("points"),
+            (F.coalesce(f"hits{i}", F.lit(0)) == right).alias("passed"),
         )
-    )
+        for i, (name, (_, _, right)) in enumerate(laws.items())
+    ]
+    return verdicts.select("as_of", F.inline(F.array(*rows)))

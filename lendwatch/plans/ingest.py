@@ -156,6 +156,12 @@ def form_records(forms: DataFrame) -> Split:
     return Split(saved, tagged.where(F.col("reason").isNotNull()))
 
 
+def application_numbers(forms: DataFrame) -> DataFrame:
+    """When each saveable form arrived and the display number it gives."""
+    number = F.from_json("payload", FORM_FIELDS)["DisplayNumber"]
+    return forms.where(form_rejection(forms).isNull()).select("received_ts", number.alias("display_number"))
+
+
 def form_record_save(forms: DataFrame, records_root: str, quarantine_root: str) -> DataFrame:
     """Append the saveable forms to the record table and the rejected ones
     to the quarantine.  Forms already saved by an earlier (possibly stopped)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from lendwatch import DEFAULT_AS_OF
 from lendwatch.operators import call_center as cc
+from lendwatch.operators import collecting as col
 from lendwatch.operators import history as hist
+from lendwatch.operators import lead_quality as leads
 from lendwatch.operators import payments as pay
 from lendwatch.operators import portfolio as pf
 from lendwatch.sources import read_source, table_path
@@ -47,6 +49,14 @@ def _payments(spark, d):
     return _rd(spark, d, "loan_payments")
 
 
+def _returns(spark, d):
+    return _rd(spark, d, "payment_returns")
+
+
+def _logins(spark, d):
+    return _rd(spark, d, "agent_logins")
+
+
 # Call centre ---------------------------------------------------------------
 
 
@@ -239,6 +249,61 @@ def payment_defaults_by_store(spark: SparkSession, tables_dir: str) -> DataFrame
     return pay.payment_defaults_by_store(_loans(spark, tables_dir), _payments(spark, tables_dir))
 
 
+# Collections and lead quality -------------------------------------------------
+
+
+def returned_payment_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return col.returned_payment_recovery(_payments(spark, tables_dir), _returns(spark, tables_dir))
+
+
+def collections_worklist(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    history, payments = _history(spark, tables_dir), _payments(spark, tables_dir)
+    return col.collections_worklist(_loans(spark, tables_dir), history, payments, _calls(spark, tables_dir), as_of)
+
+
+def collections_call_results(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    return col.collections_call_results(_calls(spark, tables_dir), _loans(spark, tables_dir), _payments(spark, tables_dir), days)
+
+
+def call_limit_breaches(spark: SparkSession, tables_dir: str, most: int = 7, days: int = 7) -> DataFrame:
+    return col.call_limit_breaches(_calls(spark, tables_dir), _loans(spark, tables_dir), most, days)
+
+
+def loan_cash_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return col.loan_cash_ledger(_loans(spark, tables_dir), _payments(spark, tables_dir), _returns(spark, tables_dir))
+
+
+def call_centre_performance(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return cc.call_centre_performance(_calls(spark, tables_dir), _intervals(spark, tables_dir), _logins(spark, tables_dir), as_of)
+
+
+def interval_staffing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cc.interval_staffing(_calls(spark, tables_dir), _intervals(spark, tables_dir))
+
+
+def loan_status_transitions(spark: SparkSession, tables_dir: str, from_month="2023-01-01", to_month="2024-06-01") -> DataFrame:
+    return hist.loan_status_transitions(_history(spark, tables_dir), from_month, to_month)
+
+
+def loan_status_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hist.loan_status_reconciliation(_loans(spark, tables_dir), _history(spark, tables_dir))
+
+
+def application_conversion(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    from lendwatch.plans.ingest import application_numbers
+
+    forms = application_numbers(_rd(spark, tables_dir, "application_forms"))
+    return leads.application_conversion(forms, _borrowers(spark, tables_dir), _loans(spark, tables_dir), days)
+
+
+def cohort_repayment_curve(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return leads.cohort_repayment_curve(_loans(spark, tables_dir), _payments(spark, tables_dir), as_of)
+
+
+def first_payment_risk(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return leads.first_payment_risk(_loans(spark, tables_dir), _borrowers(spark, tables_dir), _payments(spark, tables_dir), as_of)
+
+
 # Dashboard -----------------------------------------------------------------
 
 
@@ -440,3 +505,15 @@ def dashboard_backfill(
         spark, load_relations(spark, tables_dir), table_root or scratch_dir(spark, "backfill"), from_date, to_date
     )
     return bf.backfilled(table)
+
+
+def dashboard_history_checks(
+    spark: SparkSession, tables_dir: str, from_date="2024-01-01", to_date=DEFAULT_AS_OF, table_root: str | None = None
+) -> DataFrame:
+    """The dashboard's laws over every date of a stored backfill."""
+    from lendwatch.functions import as_date
+    from lendwatch.plans import dashboard as db
+
+    stored = dashboard_backfill(spark, tables_dir, from_date, to_date, table_root)
+    days = F.sequence(F.lit(as_date(from_date)), F.lit(as_date(to_date)))
+    return db.history_checks(stored, spark.range(1).select(F.explode(days).alias("as_of")))

@@ -93,6 +93,20 @@ APPLICATION_FORMS = _schema(
     ("payload", StringType()),
 )
 
+PAYMENT_RETURNS = _schema(
+    ("return_id", LongType()),
+    ("payment_id", LongType()),
+    ("returned_ts", TimestampNTZType()),
+    ("reason", StringType()),
+)
+
+AGENT_LOGINS = _schema(
+    ("login_id", LongType()),
+    ("agent", StringType()),
+    ("login_ts", TimestampNTZType()),
+    ("site", StringType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "call_records": CALL_RECORDS,
     "agent_intervals": AGENT_INTERVALS,
@@ -101,6 +115,8 @@ SCHEMAS: dict[str, StructType] = {
     "loan_events": LOAN_EVENTS,
     "loan_payments": LOAN_PAYMENTS,
     "application_forms": APPLICATION_FORMS,
+    "payment_returns": PAYMENT_RETURNS,
+    "agent_logins": AGENT_LOGINS,
 }
 
 

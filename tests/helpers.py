@@ -19,6 +19,8 @@ RELATIONS = (
     "loan_events",
     "loan_payments",
     "application_forms",
+    "payment_returns",
+    "agent_logins",
 )
 
 
