@@ -1,40 +1,34 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams.
 
-The n-grams of all texts share one global order, that of their hashes.  The
-order is cut into ranges, so a document's set falls into fragments.
-
-* Candidates: two sets that reach the threshold differ in at most d n-grams.
-  Cut the order into more than d ranges and one range must hold the very same
-  n-grams in both.  So each document sends out one number per fragment, and
-  only documents that agree in a number meet.  A passage or line that many
-  documents share makes no candidates: the rest of their fragments differs.
-* Counts: the overlap of a candidate pair is counted in each of a few broad
-  ranges on its own, then summed per pair.  Pairs whose first range leaves too
-  little to hope for are dropped before the other ranges are looked at.
-
+The n-grams of all texts share one global order: first those that a single text
+has, then the others by their hashes.
+
+* Candidates: two sets that reach the threshold lack only a few of each other's
+  n-grams, so the first n-gram in the order that both have stands near the
+  beginning of both.  Most n-grams stand in one text alone and come first.  A text
+  with too many of them has no near copy, whatever passage it quotes, and a copy
+  whose own changes fill its beginning meets no one.
+* Counts: the order of hashes is cut into a few broad ranges, the overlap of a
+  candidate pair is counted in each on its own, then summed per pair.  Pairs whose
+  first range leaves too little to hope for are dropped before the others are
+  looked at.
 * Sketches: 1024 parities of each set come along.  Two sets differ in at least as
   many n-grams as their parities do, so most chance meetings end there.
 
-Each document is first compared with one other, the smallest of those that
-agree with it in most fragments.  Only where this leaves documents that agree
-in different groups are other pairs compared, so a group of k near copies costs
-about k comparisons and no link between different groups is lost.
-
-A short fragment may hold nothing but a passage that thousands of unrelated
-documents quote.  There are a quarter more ranges than sets may differ in, so near
-copies agree in many fragments.  A document with fewer such common fragments than
-that must agree with any near copy in a rarer one too, and is looked up by those.
+Where texts meet, each is first compared with one of them only: the one with the
+fewest n-grams of its own, which is mostly what the others were copied from.  So a
+group of k near copies costs about k comparisons.  Pairs that meet and are still in
+different groups afterwards are compared as well, so no link is lost.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch.llm.links import components
@@ -46,11 +40,9 @@ BROADCAST_IDS = 1_000_000
 #: Ranges of the global order in which overlaps are counted, a power of two.
 COUNT_RANGES = 8
 PARITIES = tuple(f"p{i}" for i in range(16))
-SET_NUMBERS = ("level", "doc_id", "n_shingles", "n_first", "set_key", *PARITIES)
-#: Groups of documents from which on a fragment that they share is common.
-COMMON_GROUPS = 32
-#: The lowest bits of a fragment's number hold its size class.
-LEVEL_BITS = 6
+SET_NUMBERS = ("doc_id", "n_shingles", "n_first", "set_key", *PARITIES)
+#: N-grams among which repeated ones are found before they are sent.
+CHUNK_GRAMS = 1 << 20
 
 
 def _shingle_sets(batches, n: int):
@@ -73,49 +65,15 @@ def _shingle_sets(batches, n: int):
                 yield doc_id, np.zeros(0, np.uint64)
 
 
-def _size_class(size: int, growth: float) -> int:
-    return int(math.log(size) / math.log(growth))
-
-
-def _cut(grams: np.ndarray, percent: int):
-    """For each size class in which the set can have a partner at least as large
-    as itself: the class, where the ranges begin in the set, which of them to
-    send, and in how many of these any near copy agrees."""
-    growth, size = 1.4, len(grams)
-    high = grams >> np.uint64(32)
-    for level in range(_size_class(size, growth), _size_class(size * 100 // percent, growth) + 1):
-        largest = math.ceil(growth ** (level + 1)) + 1
-        differ = (100 - percent) * 2 * largest // (100 + percent)
-        cuts = differ * 5 // 4 + 3
-        at = np.searchsorted(high, (np.arange(cuts + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(cuts))
-        filled = at[1:] > at[:-1]
-        # With so few filled fragments an empty one may be all that agrees.
-        if filled.sum() > differ:
-            yield level, at, filled, int(filled.sum()) - min(differ, size * (100 - percent) // percent)
-        else:
-            yield level, at, np.ones(cuts, bool), 1
-
-
-def _fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """A number for each fragment to send."""
-    sums, out = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))]), []
-    for level, at, sent, _ in _cut(grams, percent):
-        names = np.arange(len(sent), dtype=np.uint64) + np.uint64(level << 40)
-        numbers = mix((sums[at[1:]] - sums[at[:-1]])[sent] + mix(names[sent]))
-        out.append(numbers >> np.uint64(LEVEL_BITS) << np.uint64(LEVEL_BITS) | np.uint64(level))
-    return np.concatenate(out)
-
-
-def _describe(n: int, percent: int):
+def _describe(n: int):
     def run(batches):
         rows = []
         for doc_id, grams in _shingle_sets(batches, n):
             key = int(np.bitwise_xor.reduce(mix(grams + np.uint64(1)))) & (2**63 - 1) if len(grams) else None
             odd = np.bincount((grams & np.uint64(64 * len(PARITIES) - 1)).astype(np.int64), minlength=64 * len(PARITIES)) & 1
             parities = np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
-            classes = list(_cut(grams, percent)) if len(grams) else []
             n_first = int(np.searchsorted(grams, np.uint64(2**64 // COUNT_RANGES)))
-            rows.append(([c[3] for c in classes], classes[0][0] if classes else None, doc_id, len(grams), n_first, key, *parities))
+            rows.append((doc_id, len(grams), n_first, key, *parities))
             if len(rows) == 10_000:
                 yield _sets_batch(rows)
                 rows = []
@@ -126,36 +84,47 @@ def _describe(n: int, percent: int):
 
 
 def _sets_batch(rows) -> pa.RecordBatch:
-    agree, *numbers = zip(*rows)
-    columns = [pa.array(agree, pa.list_(pa.int64())), *(pa.array(x, pa.int64()) for x in numbers)]
-    return pa.RecordBatch.from_arrays(columns, ["agree", *SET_NUMBERS])
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], list(SET_NUMBERS))
+
 
+def _emit_grams(n: int):
+    """A row for each n-gram of each text: the ``place`` where equal ones meet,
+    and whether it is ``known`` to stand in several texts.  Of n-grams that a chunk
+    has several times only the first goes to their place; the others go anywhere
+    and carry the n-gram itself."""
 
-def _emit_fragments(n: int, percent: int):
     def run(batches):
-        seen: set[int] = set()  # equal sets in one task are sent once
-        found, count = [], 0
+        held, count = [], 0
         for doc_id, grams in _shingle_sets(batches, n):
-            if not len(grams) or doc_id is None:
-                continue
-            same = hash(grams.tobytes())
-            if same in seen:
-                continue
-            seen.add(same)
-            keys = _fragment_keys(grams, percent)
-            found.append((keys.view(np.int64), np.full(len(keys), doc_id, np.int64)))
-            count += len(keys)
-            if count > 200_000:
-                yield _fragments_batch(found)
-                found, count = [], 0
-        if found:
-            yield _fragments_batch(found)
+            if len(grams) and doc_id is not None:
+                held.append((doc_id, grams))
+                count += len(grams)
+            if count > CHUNK_GRAMS:
+                yield _grams_batch(held)
+                held, count = [], 0
+        if held:
+            yield _grams_batch(held)
 
     return run
 
 
-def _fragments_batch(found) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["key", "doc_id"])
+def _grams_batch(held) -> pa.RecordBatch:
+    sizes = np.array([len(g) for _, g in held])
+    docs, sizes, grams = np.repeat([d for d, _ in held], sizes), np.repeat(sizes, sizes), np.concatenate([g for _, g in held])
+    order = np.argsort(grams, kind="stable")
+    again = np.zeros(len(grams), bool)
+    again[order[1:]] = grams[order[1:]] == grams[order[:-1]]
+    known = again.copy()
+    known[order[:-1]] |= again[order[1:]]
+    place = np.where(again, mix(grams + docs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), grams)
+    columns = [
+        pa.array(place.view(np.int64)),
+        pa.array(grams.view(np.int64), mask=~again),
+        pa.array(docs.astype(np.int64)),
+        pa.array(sizes.astype(np.int32)),
+        pa.array(known),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["place", "gram", "doc_id", "size", "known"])
 
 
 def _emit_ranges(n: int, wanted: range):
@@ -228,43 +197,40 @@ def _verified(texts: DataFrame, pairs: DataFrame, sizes: DataFrame, n: int, perc
     return pairs.join(rest, ["a", "b"], "left").where(reach(shared)).select("a", "b")
 
 
-def _class_of(key: str) -> Column:
-    return F.col(key).bitwiseAND(2**LEVEL_BITS - 1)
-
-
-def _by_class() -> WindowSpec:
-    """The fragments of one document in one size class, no more than it has
-    n-grams.  Tables dealt by doc_id need no further shuffle for it."""
-    return Window.partitionBy("doc_id", _class_of("key"))
-
+def _beginnings(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """(key, doc_id, size, at, own, short): the n-grams at the beginning of each
+    set that another text has too.
 
-def _promising(met: DataFrame) -> DataFrame:
-    """Rows of ``met`` without documents that share too few fragments with
-    others to have a near copy."""
-    enough = F.count("*").over(_by_class()) >= F.min("agree").over(_by_class())
-    return met.withColumn("enough", enough).where("enough").drop("enough")
-
-
-def _across(met: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) in different groups that agree in n fragments, as many as
-    near copies must; a is in the group with the larger label, other is the
-    label of b.  Also the rows of ``met`` that join different groups: as groups
-    only merge, a later look needs no others."""
-    label = F.coalesce("component", "doc_id")
-    apart = met.join(groups, met.doc_id == groups.node, "left").select("key", "doc_id", "agree", label.alias("label"))
-    spread = apart.select("key", "label").distinct().groupBy("key").agg(F.count("*").alias("n_groups")).where("n_groups > 1")
-    common = (F.col("n_groups") > COMMON_GROUPS).alias("common")
-    apart = settle(apart.join(spread, "key").select("key", "doc_id", "label", "agree", common), "groups-apart")
-    left = apart.select("key", "doc_id", "agree")
-    rarer = F.min("agree").over(_by_class()) - F.count_if("common").over(_by_class())
-    apart = _promising(apart.repartition("doc_id")).withColumn("rarer", rarer).where("not common or rarer < 1")
-    apart = settle(apart.select("key", "doc_id", "label", "rarer"), "rarer-fragments")
+    ``at`` is the n-gram's place in the set and ``own`` the number of n-grams that
+    no other text has.  A near copy that is no larger than the set may first agree
+    with it anywhere in the beginning, one that is no smaller only in the ``short``
+    part of it.
+    """
+    grams = texts.mapInArrow(_emit_grams(n), "place long, gram long, doc_id long, size int, known boolean")
+    several = F.col("known") | (F.count("*").over(Window.partitionBy("place")) > 1)
+    shared = grams.withColumn("several", several).where("several").select(F.coalesce("gram", "place").alias("key"), "doc_id", "size")
+    text = Window.partitionBy("doc_id", "size")
+    size, own = F.col("size"), F.col("size") - F.count("*").over(text)
+    at = own + F.row_number().over(text.orderBy("key")) - 1
+    shared = shared.withColumns({"own": own, "at": at})
+    largest = size - F.ceil(percent * size / 100) + 1
+    short = size - F.ceil(2 * percent * size / (100 + percent)) + 1
+    return shared.where(F.col("at") < largest).withColumn("short", F.col("at") < short)
+
+
+def _still_apart(met: DataFrame, groups: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) in different groups whose first common n-gram leaves room for
+    enough others, and whose sketches don't rule the threshold out."""
+    met = met.join(groups, met.doc_id == groups.node, "left").withColumn("label", F.coalesce("component", "doc_id"))
+    spread = met.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
+    sets = sizes.select("doc_id", F.col("n_shingles").cast("int").alias("size"), F.struct("n_shingles", *PARITIES).alias("set")).distinct()
+    apart = met.join(spread, "key").select("key", "doc_id", "size", "at", "short", "label").join(sets, ["doc_id", "size"])
+    apart = settle(apart, "groups-apart")
     x, y = apart.alias("x"), apart.alias("y")
-    pairs = x.join(y, F.expr("x.key = y.key and x.label > y.label"))
-    pairs = pairs.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("y.label").alias("other"), _class_of("x.key")).agg(
-        F.count("*").alias("n"), F.max(F.greatest("x.rarer", "y.rarer")).alias("least")
-    )
-    return pairs.where("n >= least").groupBy("a", "b", "other").agg(F.max("n").alias("n")), left
+    enough = f"(100 + {percent}) * least(x.size - x.at, y.size - y.at) >= {percent} * (x.size + y.size)"
+    smaller = "if(x.size < y.size, x.short, if(x.size > y.size, y.short, x.short or y.short))"
+    meet = F.expr(f"x.key = y.key and x.label > y.label and {smaller} and {enough}") & _alike("x.set", "y.set", percent)
+    return x.join(y, meet).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -276,47 +242,30 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
     Words are runs without ASCII white space, compared without regard to A-Z
     case.  A null or blank text has no n-grams and its own id as component; a
-    null doc_id links with nothing.  Rows that repeat a doc_id are one node.
+    null doc_id links with nothing.  Rows that repeat a doc_id are one node.  An
+    empty table gives an empty table.
     """
     texts = docs.select("doc_id", "text")
-    sizes = settle(texts.mapInArrow(_describe(n, percent), "agree array<long>, " + ", ".join(f"{c} long" for c in SET_NUMBERS)), "shingle-sets")
+    sizes = settle(texts.mapInArrow(_describe(n), ", ".join(f"{c} long" for c in SET_NUMBERS)), "shingle-sets")
     known = sizes.where("doc_id is not null and n_shingles > 0")
 
     # Equal sets: linked with the smallest of them, which stands for all.
     equal = known.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first"))
-    stands = settle(known.join(equal, ["n_shingles", "set_key"]).select("doc_id", "first", "level", "agree").distinct(), "equal-sets")
+    stands = settle(known.join(equal, ["n_shingles", "set_key"]).select("doc_id", "first").distinct(), "equal-sets")
     links = stands.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    spare = settle(stands.groupBy("doc_id").agg(F.max("first").alias("first")).where("first < doc_id").select("doc_id"), "copies")
+    spare = F.broadcast(spare) if spare.count() <= BROADCAST_IDS else spare
 
-    fragments = texts.mapInArrow(_emit_fragments(n, percent), "key long, doc_id long")
-    met = fragments.withColumn("low", F.min("doc_id").over(Window.partitionBy("key"))).withColumn(
-        "high", F.max("doc_id").over(Window.partitionBy("key"))
-    )
-    met = settle(met.where("low < high").select("key", "doc_id"), "shared-fragments")
-    # A doc_id with several texts meets the classes of each; one agreement is enough to stay then.
-    agree = F.coalesce(F.get("agree", (_class_of("key") - F.col("level")).cast("int")), F.lit(1))
-    met = met.join(stands, "doc_id").select("key", F.col("first").alias("doc_id"), agree.alias("agree"))
-    met = settle(_promising(met.repartition("doc_id").distinct()), "promising-fragments")
-    low = met.groupBy("key").agg(F.min("doc_id").alias("b"))
-    stars = met.join(low, "key").where("doc_id > b").groupBy(F.col("doc_id").alias("a"), "b").agg(F.count("*").alias("n"))
+    met = settle(_beginnings(texts.join(spare, "doc_id", "left_anti"), n, percent), "set-beginnings")
+    hub = met.groupBy("key").agg(F.min(F.struct("own", "doc_id")).alias("hub")).select("key", F.col("hub.doc_id").alias("b"))
+    stars = met.join(hub, "key").where("doc_id <> b").groupBy(F.col("doc_id").alias("a"), "b").agg(F.count("*").alias("n"))
     tested = settle(stars.groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b")), "first-pairs")
     links = settle(links.unionByName(_verified(texts, tested, sizes, n, percent)), "near-links")
     groups = components(links)
 
-    # Where fragments still join different groups, try each document with the
-    # likeliest of the other group, then all pairs that are left.
-    for every in (False, True):
-        rest, met = _across(met, groups)
-        for a, b in ("ab", "ba"):
-            rest = rest.join(tested.select(F.col("a").alias(a), F.col("b").alias(b)), ["a", "b"], "left_anti")
-        rest = settle(rest, "other-pairs")
-        if rest.isEmpty():
-            break
-        if not every:
-            rest = rest.groupBy("a", "other").agg(F.max_by(F.struct("a", "b"), F.struct("n", "a", "b")).alias("p")).select("p.a", "p.b").distinct()
-            rest = settle(rest, "likely-pairs")
-            tested = tested.unionByName(rest)
-        links = settle(links.unionByName(_verified(texts, rest.select("a", "b").distinct(), sizes, n, percent)), "near-links")
-        groups = components(links)
+    rest = settle(_still_apart(met, groups, sizes, percent), "other-pairs")
+    if not rest.isEmpty():
+        groups = components(links.unionByName(_verified(texts, rest, sizes, n, percent)))
     return sizes.join(groups, sizes.doc_id == groups.node, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
