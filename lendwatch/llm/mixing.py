@@ -152,12 +152,18 @@ def ranked_weights(docs: DataFrame, weights: tuple[int, ...]) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
-    """``docs`` with each row as often as the mix takes it.  Rows equal in
-    doc_id, source and words are taken equally often."""
+    """``docs`` with each row as often as the mix takes it.
+
+    Rows equal in doc_id, source and words share what the mix takes of them as
+    evenly as possible.  An empty table gives an empty table.
+    """
     sized = settle(docs.select("doc_id", "source", word_count().alias("size")), "document-words")
     plan = balanced_mix(sized, source_targets(ranked_weights(sized, weights), share, most))
-    plan = plan.where("copies > 0").groupBy("doc_id", "source", "size").agg(F.max("copies").alias("_copies"))
-    plan = plan.withColumnsRenamed({"doc_id": "_id", "source": "_from", "size": "_size"})
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_from")) & (word_count() == F.col("_size"))
-    taken = docs.join(plan, same)
-    return taken.withColumn("_n", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    plan = plan.groupBy("doc_id", "source", "size").agg(F.sum("copies").alias("copies"), F.count("*").alias("alike")).where("copies > 0")
+    plan = settle(plan.select(F.struct("doc_id", "source", "size").alias("key"), "copies", "alike"), "mix-copies")
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.struct("doc_id", "source", word_count().alias("size")).alias("key"))
+    taken = rows.join(plan, rows["key"].eqNullSafe(plan["key"])).select("document", rows["key"], "copies", "alike")
+    if not plan.where("alike > 1").isEmpty():
+        place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("document")))
+        taken = taken.withColumn("copies", F.floor((F.col("copies") + F.col("alike") - place) / F.col("alike"))).where("copies > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*")

@@ -4,9 +4,9 @@ Every text gets a few counts (words, symbols, repeated lines and phrases).
 Documents of one language and source form a group; its centre and spread come
 from the half to three quarters of the group that lie closest together (minimum
 covariance determinant), so junk in the group doesn't widen what passes as
-normal.  A document too far out by Mahalanobis distance is rejected.  A group
-too small for an estimate is judged by all documents of its language, or of the
-whole corpus if the language is small as well.
+normal.  A document too far out by Mahalanobis distance is rejected.  The fewer
+documents a group has, the more its model is drawn towards that of its language,
+and this one towards the whole corpus.
 
 All of it is DataFrame functions.  A step of the estimate is one aggregation:
 documents fall into narrow bins of distance, each bin keeps its sums and
@@ -38,9 +38,9 @@ LEAST_SPREAD = 0.15
 #: Squared distance beyond which a document is rejected; a normal group has
 #: one such document in 10^12.
 FARTHEST = 64.0
-#: Smaller groups are judged by their whole language, small languages by the
-#: whole corpus.
-LEAST_GROUP = 200
+#: A group of so many documents counts half in its own model; the other half comes
+#: from its whole language, whose model is made with the whole corpus alike.
+HALF_OWN = 200
 #: Groups to send to all tasks at most; more are joined by shuffle.
 BROADCAST_GROUPS = 100_000
 STEPS = 12
@@ -148,8 +148,7 @@ def _factored(groups: DataFrame) -> DataFrame:
     return groups.withColumn("log_det", det)
 
 
-def _model_columns() -> list[str]:
-    return ["lang", "source", "size", "log_det", *[f"m{i}" for i in range(len(FEATURES))], *[f"l{i}{j}" for i, j in PAIRS]]
+MODEL = ["lang", "source", "size", "log_det", *[f"m{i}" for i in range(len(FEATURES))], *[f"{k}{i}{j}" for k in "cl" for i, j in PAIRS]]
 
 
 def _joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -160,43 +159,33 @@ def _joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(own, F.col("_lang").eqNullSafe(F.col("g_lang")) & F.col("_source").eqNullSafe(F.col("g_source")), "left").drop("g_lang", "g_source")
 
 
-def _places(sizes: DataFrame) -> DataFrame:
-    """Which group judges the documents of each language and source, and which
-    groups they count towards.  '*' is a whole language, '**' the whole corpus;
-    both are only formed where they judge someone."""
-    langs = sizes.groupBy("lang").agg(F.sum("size").alias("lang_size"), F.min("size").alias("least")).withColumnRenamed("lang", "l_lang")
-    all_large = langs.where(F.col("lang_size") < LEAST_GROUP).isEmpty()
-    large, large_lang = F.col("size") >= LEAST_GROUP, F.col("lang_size") >= LEAST_GROUP
-    own = F.concat(F.lit("="), F.coalesce("source", F.lit("")))
-    groups = F.array(F.when(large, own), F.when(large_lang & (F.col("least") < LEAST_GROUP), "*"), F.lit(None if all_large else "**"))
-    return sizes.join(langs, F.col("lang").eqNullSafe(F.col("l_lang"))).select(
-        F.col("lang").alias("s_lang"),
-        F.col("source").alias("s_source"),
-        F.when(large, own).when(large_lang, "*").otherwise("**").alias("judged_by"),
-        F.array_compact(groups).alias("counts_for"),
-    )
+def _own_group() -> Column:
+    return F.concat(F.lit("="), F.coalesce("source", F.lit("")))
 
 
-def _grouped(rows: DataFrame, places: DataFrame, group: Column) -> DataFrame:
-    """Add the group of each row as ``_lang`` and ``_source``; ``group`` is
-    taken from the columns of :func:`_places`."""
-    places = F.broadcast(places) if places.count() <= BROADCAST_GROUPS else places
-    same = rows["lang"].eqNullSafe(F.col("s_lang")) & rows["source"].eqNullSafe(F.col("s_source"))
-    rows = rows.join(places, same, "left").withColumn("_source", group)
-    return rows.withColumn("_lang", F.when(F.col("_source") != "**", F.col("lang"))).drop(*places.columns)
+def _blended(groups: DataFrame, wider: DataFrame, same: Column | None) -> DataFrame:
+    """Each model mixed with that of a wider group, by its number of documents."""
+    names = [*[f"m{i}" for i in range(len(FEATURES))], *[f"c{i}{j}" for i, j in PAIRS]]
+    wider = wider.select(F.col("lang").alias("w_lang"), *[F.col(c).alias(f"w_{c}") for c in names])
+    both = groups.join(wider, same) if same is not None else groups.join(F.broadcast(wider))
+    own = F.col("size") / (F.col("size") + HALF_OWN)
+    mixed = {f"m{i}": own * F.col(f"m{i}") + (1 - own) * F.col(f"w_m{i}") for i in range(len(FEATURES))}
+    for i, j in PAIRS:
+        apart = (F.col(f"m{i}") - F.col(f"w_m{i}")) * (F.col(f"m{j}") - F.col(f"w_m{j}"))
+        mixed[f"c{i}{j}"] = own * F.col(f"c{i}{j}") + (1 - own) * F.col(f"w_c{i}{j}") + own * (1 - own) * apart
+    return both.select("lang", "source", "size", *[v.alias(k) for k, v in mixed.items()])
 
 
-def fit(stats: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The groups of each source, and centre and spread of each group from its
-    core.
+def fit(stats: DataFrame) -> DataFrame:
+    """Centre and spread of each language and source, taken from its core and
+    drawn towards those of the language and the corpus where it is small.
 
     ``stats`` is what :func:`text_statistics` returns, without the texts.
     Documents that fail the base rules are left out.
     """
-    sizes = settle(stats.groupBy("lang", "source").agg(F.count_if(~base_failed()).alias("size")), "group-sizes")
-    places = settle(_places(sizes), "group-places")
-    rows = stats.where(~base_failed()).select("lang", "source", *[v.alias(k) for k, v in _features().items()])
-    rows = settle(_grouped(rows, places, F.explode("counts_for")).select("_lang", "_source", *FEATURES), "group-rows")
+    # '*' is a whole language, '**' the whole corpus.
+    rows = stats.where(~base_failed()).select("lang", F.explode(F.array(_own_group(), F.lit("*"), F.lit("**"))).alias("_source"), *[v.alias(k) for k, v in _features().items()])
+    rows = settle(rows.select(F.when(F.col("_source") != "**", F.col("lang")).alias("_lang"), "_source", *FEATURES), "group-rows")
 
     middle = [F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(x) for x in FEATURES]
     groups = rows.groupBy("_lang", "_source").agg(F.count("*").alias("size"), *middle)
@@ -206,7 +195,7 @@ def fit(stats: DataFrame) -> tuple[DataFrame, DataFrame]:
         spread = (F.col(FEATURES[i])[2] - F.col(FEATURES[i])[0]) / 1.35
         groups = groups.withColumn(f"c{i}{j}", spread * spread if i == j else F.lit(0.0))
     names = {"_lang": "lang", "_source": "source"}
-    groups = settle(_factored(groups).withColumnsRenamed(names).select(*_model_columns()), "groups")
+    groups = settle(_factored(groups).withColumnsRenamed(names).select(*MODEL), "groups")
 
     before = None
     for _ in range(STEPS):
@@ -215,7 +204,13 @@ def fit(stats: DataFrame) -> tuple[DataFrame, DataFrame]:
         if before is not None and abs(after - before) < 1e-3 * max(1.0, abs(before)):
             break
         before = after
-    return places, groups
+    source = F.col("source")
+    corpus, langs = groups.where(source == "**"), groups.where(source == "*")
+    langs = _blended(langs, corpus, None)
+    own = _blended(groups.where(source.startswith("=")), langs, F.col("lang").eqNullSafe(F.col("w_lang")))
+    # Groups whose documents all fail the base rules have no model of their own.
+    everyone = own.unionByName(langs).unionByName(corpus.select(*own.columns))
+    return settle(_factored(everyone).select(*MODEL), "quality-model")
 
 
 def _step(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -230,17 +225,17 @@ def _step(rows: DataFrame, groups: DataFrame) -> DataFrame:
     core = core.select(F.col("_lang").alias("lang"), F.col("_source").alias("source"), "size", "core.*")
     core = core.withColumns({f"m{i}": F.col(f"s{i}") / F.col("n") for i in range(len(FEATURES))})
     spread = {f"c{i}{j}": CORE_TO_WHOLE * (F.col(f"p{i}{j}") / F.col("n") - F.col(f"m{i}") * F.col(f"m{j}")) for i, j in PAIRS}
-    return _factored(core.withColumns(spread)).select(*_model_columns())
+    return _factored(core.withColumns(spread)).select(*MODEL)
 
 
-def judge(stats: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """Add ``base_failed``, ``distance`` (squared; null only if every document
-    of the corpus fails the base rules) and ``kept``."""
-    places, groups = model
+def judge(stats: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add ``base_failed``, ``distance`` (squared; null for a language and source
+    of which every document fails the base rules) and ``kept``."""
     columns = [c for c in stats.columns if c not in ("base_failed", "distance", "kept")]
     whole = F.struct(*columns).alias("_row")  # apart from the model's columns
-    rows = _grouped(stats.select(whole, "lang", "source", "n_words", "n_repeat_words", *[v.alias(k) for k, v in _features().items()]), places, F.col("judged_by"))
-    rows = _with_distance(_joined(rows, groups))
+    features = [v.alias(k) for k, v in _features().items()]
+    rows = stats.select(whole, F.col("lang").alias("_lang"), _own_group().alias("_source"), "n_words", "n_repeat_words", *features)
+    rows = _with_distance(_joined(rows, groups.where(F.col("source").startswith("="))))
     return rows.select(
         "_row.*",
         base_failed().alias("base_failed"),
@@ -262,6 +257,6 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the quality rules keep, unchanged."""
-    model = fit(settle(text_statistics(docs).select("lang", "source", *COUNTS, "n_lines"), "text-statistics"))
-    rated = judge(text_statistics(docs), model)
-    return rated.where("kept").select(*docs.columns)
+    counted = text_statistics(docs.select(F.struct(*docs.columns).alias("document"), "text", "lang", "source"))
+    model = fit(settle(counted.select("lang", "source", *COUNTS, "n_lines"), "text-statistics"))
+    return judge(counted.drop("text"), model).where("kept").select("document.*")

@@ -114,7 +114,8 @@ def shard_plan(docs: DataFrame, shards: int) -> DataFrame:
 
     ``checksum`` is the CRC-32 of the text's UTF-8 bytes, a null text having
     none.  Slots count from 0 in each shard without gaps.  Null metadata is a
-    value like any other; every row gets a place, repeated ones too.
+    value like any other; every row gets a place, repeated ones too.  An empty
+    table gives an empty table.
     """
     rows = settle(_rows(docs).select("doc_id", "size", "checksum", "at", "tie"), "document-places")
     rows = rows.withColumn("shard", build_tree(rows, shards).part())
@@ -131,5 +132,6 @@ def with_shard(docs: DataFrame, shards: int) -> DataFrame:
     """``docs`` with the column ``shard``, as in :func:`shard_plan`; a column
     of that name is replaced."""
     docs = docs.drop("shard")
-    tree = build_tree(settle(_rows(docs).select("size", "at", "tie"), "document-places"), shards)
-    return _rows(docs).withColumn("shard", tree.part()).select(*docs.columns, "shard")
+    placed = _rows(docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text", "lang", "source"))
+    tree = build_tree(settle(placed.select("size", "at", "tie"), "document-places"), shards)
+    return placed.withColumn("shard", tree.part()).select("document.*", "shard")
