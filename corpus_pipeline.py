@@ -25,16 +25,23 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_duplicates(docs, n=5, percent=80)
-    spare = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each group of near copies.
+
+    Rows are numbered, so that those with a repeated or missing doc_id are told
+    apart.
+    """
+    rows = settle(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), n=5, percent=80)
+    spare = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(spare, "row", "left_anti").select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share ten words in a row with a benchmark item."""
-    found = benchmark_overlap(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return found.where(F.size("hits") == 0).select(*docs.columns)
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select(F.struct(*others).alias("document"), "text")
+    found = benchmark_overlap(rows, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return found.where(F.size("hits") == 0).select("text", "document.*").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
