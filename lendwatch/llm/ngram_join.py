@@ -40,7 +40,9 @@ BROADCAST_IDS = 1_000_000
 #: Ranges of the global order in which overlaps are counted, a power of two.
 COUNT_RANGES = 8
 PARITIES = tuple(f"p{i}" for i in range(16))
-SET_NUMBERS = ("doc_id", "n_shingles", "n_first", "set_key", *PARITIES)
+SET_NUMBERS = ("doc_id", "n_shingles", "n_first", "n_begun", "set_key", *PARITIES)
+#: The part of the order of hashes that tells which texts can have a near copy.
+BEGUN = int(0.375 * 2**64)
 #: N-grams among which repeated ones are found before they are sent.
 CHUNK_GRAMS = 1 << 20
 
@@ -73,7 +75,8 @@ def _describe(n: int):
             odd = np.bincount((grams & np.uint64(64 * len(PARITIES) - 1)).astype(np.int64), minlength=64 * len(PARITIES)) & 1
             parities = np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
             n_first = int(np.searchsorted(grams, np.uint64(2**64 // COUNT_RANGES)))
-            rows.append((doc_id, len(grams), n_first, key, *parities))
+            n_begun = int(np.searchsorted(grams, np.uint64(BEGUN)))
+            rows.append((doc_id, len(grams), n_first, n_begun, key, *parities))
             if len(rows) == 10_000:
                 yield _sets_batch(rows)
                 rows = []
@@ -87,8 +90,8 @@ def _sets_batch(rows) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], list(SET_NUMBERS))
 
 
-def _emit_grams(n: int):
-    """A row for each n-gram of each text: the ``place`` where equal ones meet,
+def _emit_grams(n: int, begin: bool):
+    """A row for each n-gram of each text before or from BEGUN on: the ``place`` where equal ones meet,
     and whether it is ``known`` to stand in several texts.  Of n-grams that a chunk
     has several times only the first goes to their place; the others go anywhere
     and carry the n-gram itself."""
@@ -97,8 +100,9 @@ def _emit_grams(n: int):
         held, count = [], 0
         for doc_id, grams in _shingle_sets(batches, n):
             if len(grams) and doc_id is not None:
-                held.append((doc_id, grams))
-                count += len(grams)
+                cut = int(np.searchsorted(grams, np.uint64(BEGUN)))
+                held.append((doc_id, len(grams), grams[:cut] if begin else grams[cut:]))
+                count += len(held[-1][2])
             if count > CHUNK_GRAMS:
                 yield _grams_batch(held)
                 held, count = [], 0
@@ -109,8 +113,9 @@ def _emit_grams(n: int):
 
 
 def _grams_batch(held) -> pa.RecordBatch:
-    sizes = np.array([len(g) for _, g in held])
-    docs, sizes, grams = np.repeat([d for d, _ in held], sizes), np.repeat(sizes, sizes), np.concatenate([g for _, g in held])
+    ids, sizes, grams = zip(*held)
+    counts = [len(g) for g in grams]
+    docs, sizes, grams = np.repeat(ids, counts), np.repeat(sizes, counts), np.concatenate(grams)
     order = np.argsort(grams, kind="stable")
     again = np.zeros(len(grams), bool)
     again[order[1:]] = grams[order[1:]] == grams[order[:-1]]
@@ -157,8 +162,7 @@ def _ranges_batch(ids, parts, grams):
 def _range_overlaps(texts: DataFrame, pairs: DataFrame, n: int, parts: range) -> DataFrame:
     """Per pair (a, b), over the given ranges: n-grams of a, of b, shared."""
     ids = settle(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    grams = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_emit_ranges(n, parts), "doc_id long, part int, grams array<long>")
+    grams = texts.join(_few(ids), "doc_id", "left_semi").mapInArrow(_emit_ranges(n, parts), "doc_id long, part int, grams array<long>")
     grams = settle(grams, "candidate-fragments")
     left = grams.select(F.col("doc_id").alias("a"), "part", F.col("grams").alias("grams_a"))
     right = grams.select(F.col("doc_id").alias("b"), "part", F.col("grams").alias("grams_b"))
@@ -197,7 +201,20 @@ def _verified(texts: DataFrame, pairs: DataFrame, sizes: DataFrame, n: int, perc
     return pairs.join(rest, ["a", "b"], "left").where(reach(shared)).select("a", "b")
 
 
-def _beginnings(texts: DataFrame, n: int, percent: int) -> DataFrame:
+def _shared_grams(texts: DataFrame, n: int, begin: bool) -> DataFrame:
+    """(key, doc_id, size) of the n-grams in a part of the order that several of
+    the texts have."""
+    grams = texts.mapInArrow(_emit_grams(n, begin), "place long, gram long, doc_id long, size int, known boolean")
+    several = F.col("known") | (F.count("*").over(Window.partitionBy("place")) > 1)
+    return grams.withColumn("several", several).where("several").select(F.coalesce("gram", "place").alias("key"), "doc_id", "size")
+
+
+def _few(ids: DataFrame) -> DataFrame:
+    """``ids``, to be sent to all tasks if they are few."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def _beginnings(texts: DataFrame, sizes: DataFrame, n: int, percent: int) -> DataFrame:
     """(key, doc_id, size, at, own, short): the n-grams at the beginning of each
     set that another text has too.
 
@@ -205,15 +222,25 @@ def _beginnings(texts: DataFrame, n: int, percent: int) -> DataFrame:
     no other text has.  A near copy that is no larger than the set may first agree
     with it anywhere in the beginning, one that is no smaller only in the ``short``
     part of it.
+
+    Most texts have so many n-grams of their own in the first part of the order of
+    hashes that no near copy is possible.  The second part is sent for the others
+    alone.
     """
-    grams = texts.mapInArrow(_emit_grams(n), "place long, gram long, doc_id long, size int, known boolean")
-    several = F.col("known") | (F.count("*").over(Window.partitionBy("place")) > 1)
-    shared = grams.withColumn("several", several).where("several").select(F.coalesce("gram", "place").alias("key"), "doc_id", "size")
+    size = F.col("size")
+    largest = size - F.ceil(percent * size / 100) + 1
+    begun = settle(_shared_grams(texts, n, True), "shared-beginnings")
+    shared = begun.groupBy("doc_id", "size").agg(F.count("*").alias("shared"))
+    known = sizes.where("n_shingles > 0").select("doc_id", F.col("n_shingles").cast("int").alias("size"), "n_begun")
+    hopeful = known.join(shared, ["doc_id", "size"], "left").where(F.col("n_begun") - F.coalesce("shared", F.lit(0)) < largest)
+    hopeful = _few(settle(hopeful.select("doc_id").distinct(), "hopeful-texts"))
+    rest = _shared_grams(texts.join(hopeful, "doc_id", "left_semi"), n, False)
+    shared = begun.join(hopeful, "doc_id", "left_semi").unionByName(rest)
+
     text = Window.partitionBy("doc_id", "size")
-    size, own = F.col("size"), F.col("size") - F.count("*").over(text)
+    own = size - F.count("*").over(text)
     at = own + F.row_number().over(text.orderBy("key")) - 1
     shared = shared.withColumns({"own": own, "at": at})
-    largest = size - F.ceil(percent * size / 100) + 1
     short = size - F.ceil(2 * percent * size / (100 + percent)) + 1
     return shared.where(F.col("at") < largest).withColumn("short", F.col("at") < short)
 
@@ -253,10 +280,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     equal = known.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first"))
     stands = settle(known.join(equal, ["n_shingles", "set_key"]).select("doc_id", "first").distinct(), "equal-sets")
     links = stands.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    spare = settle(stands.groupBy("doc_id").agg(F.max("first").alias("first")).where("first < doc_id").select("doc_id"), "copies")
-    spare = F.broadcast(spare) if spare.count() <= BROADCAST_IDS else spare
+    spare = _few(settle(stands.groupBy("doc_id").agg(F.max("first").alias("first")).where("first < doc_id").select("doc_id"), "copies"))
 
-    met = settle(_beginnings(texts.join(spare, "doc_id", "left_anti"), n, percent), "set-beginnings")
+    met = settle(_beginnings(texts.join(spare, "doc_id", "left_anti"), sizes, n, percent), "set-beginnings")
     hub = met.groupBy("key").agg(F.min(F.struct("own", "doc_id")).alias("hub")).select("key", F.col("hub.doc_id").alias("b"))
     stars = met.join(hub, "key").where("doc_id <> b").groupBy(F.col("doc_id").alias("a"), "b").agg(F.count("*").alias("n"))
     tested = settle(stars.groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b")), "first-pairs")
