@@ -27,9 +27,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies.
 
-    Rows are numbered, so that those with a repeated or missing doc_id are told
-    apart.
+    Rows with a repeated or missing doc_id are told apart by numbers, for which the
+    documents are written once more.
     """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        spare = near_duplicates(docs, n=5, percent=80).where("doc_id <> component_id").select("doc_id")
+        return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
     rows = settle(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")), "numbered-documents")
     groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), n=5, percent=80)
     spare = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row"))
