@@ -234,6 +234,43 @@ def test_line_blocks_whose_lines_first_stand_in_different_documents(spark):
     assert _without_blocks(spark, rows) == rows | {4: "own 4"}
 
 
+def _rise(places):
+    """Longest rising choice of (here, there) pairs, each from the latest that fits."""
+    best = []
+    for i, (_, there) in enumerate(places):
+        longest = max((len(best[j]) for j in range(i) if places[j][1] < there), default=0)
+        best.append(next((best[j] for j in reversed(range(i)) if len(best[j]) == longest and longest), []) + [places[i]])
+    longest = max(map(len, best), default=0)
+    return next((b for b in reversed(best) if len(b) == longest), [])
+
+
+def test_line_blocks_against_a_plain_patience_diff(spark):
+    draw, rows = random.Random(11), {}
+    for k in range(150):  # lines of a small vocabulary: moved, repeated and interleaved blocks
+        rows[k] = "\n".join(draw.choice(["", *"abcdefghijklmnopqrstuvwxyz"]) for _ in range(draw.randrange(30)))
+    rows[200] = "\n".join(["one", "two", "three", "four", "five"])
+    rows[201] = "\n".join(["four", "five", "own", "one", "two", "three"])  # the shorter block was moved: it stays
+    first, want = {}, {}
+    for k, text in rows.items():
+        lines = text.split("\n")
+        full = [i for i, x in enumerate(lines) if x]
+        pairs = [(lines[i], lines[j]) for i, j in zip(full, full[1:])]
+        uses, shared = Counter(pairs), defaultdict(list)
+        for at, pair in enumerate(pairs):
+            name = (pair, pairs[:at].count(pair))
+            holder, there, once = first.setdefault(name, (k, at, uses[pair] == 1))
+            if holder != k:
+                shared[holder].append((at, there, once and uses[pair] == 1))
+        gone = set()
+        for found in shared.values():
+            anchors = _rise([(a, b) for a, b, once in found if once])
+            between = [(a, b) for a, b, once in found if not once and all((a < x) == (b < y) for x, y in anchors)]
+            gone |= {i for a, _ in anchors + _rise(between) for i in full[a : a + 2]}
+        want[k] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
+    assert want[201] == "four\nfive\nown"
+    assert _without_blocks(spark, rows) == want
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert ngram_join.near_duplicates(none).count() == 0
