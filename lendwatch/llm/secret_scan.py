@@ -2,16 +2,21 @@
 
 Fixed patterns find the usual forms.  Beside them, assignments are read as
 pairs of a name and a literal, in the syntax of common languages and config
-files.  A name that is set to another name takes over its literal, so
-``K = "..."`` followed by ``db_password = K`` is found.  A literal is a secret
-if a sensitive name leads to it and it looks made by a machine.
+files: quoted strings, also joined or listed ones, values without quotes,
+indented blocks, elements and attributes.  A name that is set to another name
+takes over its literals wherever they are set, so ``db_password = K`` is found
+with ``K = "..."`` before or after it.  A literal is a secret if a sensitive
+name leads to it and it looks made by a machine.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,8 +33,17 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: A name and what sets it; the value is read apart, as it may hold pairs too.
-_SET = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]{0,2}[ \t]*+(?:=>|:=|=(?!=)|:)[ \t]*+""")
-_QUOTED = re.compile(r"""[BbFfRrUu]{0,2}(?:"((?:[^"\\\n]++|\\.)*+)"|'((?:[^'\\\n]++|\\.)*+)')""")
+_SET = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)(?:\[\w*+\]|["'\]]{0,2})[ \t]*+(?:=>|:=|=(?!=)|:)[ \t]*+""")
+_QUOTED = re.compile(
+    r'''[BbFfRrUu]{0,2}(?:"""(.*?)"""|\'{3}(.*?)\'{3}|"((?:[^"\\\n]++|\\.)*+)"|\'((?:[^\'\\\n]++|\\.)*+)\'|`([^`\n]*+)`)''', re.S
+)
+_PLUS = re.compile(r"\s*+(?:\+|\.\.?|&)\s*+")
+_OPENING, _COMMA, _COLON = re.compile(r"[\[({]\s*+"), re.compile(r"\s*+,\s*+"), re.compile(r"\s*+[:=]")
+#: An indented block after a name, and its lines.
+_BLOCK, _LINE = re.compile(r"[|>][+-]?[ \t]*+\n(([ \t]++)\S.*+(?:\n\2.*+)*+)"), re.compile(r"\S(?:.*\S)?")
+_ELEMENT = re.compile(r"<([A-Za-z_][\w.-]*+)(?:\s[^<>]*+)?>\s*+([^\s<>]++)\s*+</")
+#: Names whose value names the ``value`` that follows.
+_LABELS = ("key", "name")
 #: What ends a value without quotes: white space, a comma, a semicolon, a
 #: comment or the next parameter of an address.
 _END = re.compile(r"[\s,;]|/\*|[?&](?=[\w.-]++=)|\Z")
@@ -63,40 +77,93 @@ def _without_closing(value: str) -> str:
     return value.rstrip(closing + "".join(q for q in "\"'`" if value.count(q) == 1))
 
 
-def _named(text: str) -> list[tuple[int, int]]:
-    literals: dict[str, tuple[int, int]] = {}
-    found: dict[tuple[int, int], int] = {}
-    bare: dict[int, int] = {}  # by end: of pairs within a value, the innermost
+def _literals(text: str, at: int) -> Iterator[tuple[int, int, str]]:
+    """Start, end and value of the literals that stand at ``at``: one string,
+    strings joined by an operator, a list of strings, or the lines of a block."""
+    if block := _BLOCK.match(text, at):
+        yield from ((*line.span(), line[0]) for line in _LINE.finditer(text, *block.span(1)))
+        return
+    opening = _OPENING.match(text, at)
+    at = opening.end() if opening else at
+    while quoted := _QUOTED.match(text, at):
+        start, parts = quoted.start(quoted.lastindex), []
+        while quoted:
+            parts.append(quoted[quoted.lastindex])
+            stop, at = quoted.end(quoted.lastindex), quoted.end()
+            plus = _PLUS.match(text, at)
+            quoted = plus and _QUOTED.match(text, plus.end())
+        if opening and _COLON.match(text, at):  # a name in a map
+            return
+        yield start, stop, "".join(parts)
+        comma = opening and _COMMA.match(text, at)
+        if not comma:
+            return
+        at = comma.end()
+
+
+def _pairs(text: str) -> Iterator[tuple[str, int, int, str | None, str | None]]:
+    """Name, start, end and literal of all that is set.  A value without quotes
+    has no literal, but the name that it may be."""
     end = quote_end = 0
+    label = None
     for m in _SET.finditer(text):
         name, at = m[1], m.end()
-        score = _name_score(name)
-        if quoted := _QUOTED.match(text, at):
-            span = quoted.span(quoted.lastindex)
-            quote_end = max(quote_end, span[1])
+        if label and name.lower() == "value":
+            name = label
+        label = None
+        literals = list(_literals(text, at))
+        if literals:
+            quote_end = max(quote_end, literals[-1][1])
+            yield from ((name, *literal, None) for literal in literals)
+            label = literals[0][2]
         else:
             if at >= end:
                 end = _END.search(text, at).start()
             stop = min(end, quote_end) if at < quote_end else end
             if at == stop or (text[at - 1] in " \t" and text.startswith(("#", "//"), at)):
                 continue
-            span = (at, stop)
-            constant = _NAME.match(text, at)
-            if constant and constant.end() == stop and constant[0] in literals:  # set before
-                span = literals[constant[0]]
-            elif score >= 2:
-                bare[stop] = at
-        literals[name] = span
-        found[span] = max(found.get(span, 0), score)
+            constant = _NAME.fullmatch(text, at, stop)
+            label = constant and constant[0]
+            yield name, at, stop, None, label
+        if name.lower() not in _LABELS:
+            label = None
+    yield from ((m[1], *m.span(2), m[2], None) for m in _ELEMENT.finditer(text))
+
+
+def _sensitive(pairs: list[tuple]) -> set[str]:
+    """Names that say that their value is secret, and names that such are set to."""
+    leads = defaultdict(list)
+    for name, _, _, _, constant in pairs:
+        if constant:
+            leads[name].append(constant)
+    found = {name for name in {p[0] for p in pairs} if _name_score(name) >= 2}
+    todo = list(found)
+    while todo:
+        new = set(leads[todo.pop()]) - found
+        found |= new
+        todo += new
+    return found
+
+
+def _named(text: str) -> list[tuple[int, int]]:
+    pairs = list(_pairs(text))
+    names, sensitive = {p[0] for p in pairs}, _sensitive(pairs)
+    found: dict[tuple[int, int], str | None] = {}
+    bare: dict[int, int] = {}  # by end: of pairs within a value, the innermost
+    for name, a, b, literal, constant in pairs:
+        if name in sensitive and constant not in names:
+            found[a, b] = literal
+            if literal is None:
+                bare[b] = a
     out = []
-    for (a, b), score in found.items():
-        if score < 2 or bare.get(b, a) > a:
+    for (a, b), value in found.items():
+        if bare.get(b, a) > a:
             continue
-        value = text[a:b]
-        if b in bare:
-            value = "" if _REFERENCE.fullmatch(value) else _without_closing(value)
+        if value is None:
+            value = "" if _REFERENCE.fullmatch(text, a, b) else _without_closing(text[a:b])
+            b = a + len(value)
         if _looks_random(value):
-            out.append((a, a + len(value)))
+            out.append((a, b))
     return out
 
 
@@ -109,9 +176,10 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    if "=" in text or ":" in text:
-        known = [s[1:] for s in spans]
-        spans += [("named", a, b) for a, b in _named(text) if not any(x <= a and b <= y for x, y in known)]
+    if "=" in text or ":" in text or "</" in text:
+        known = sorted(s[1:] for s in spans)
+        starts, reach = [a for a, _ in known], [0, *accumulate((b for _, b in known), max)]
+        spans += [("named", a, b) for a, b in _named(text) if reach[bisect_right(starts, a)] < b]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

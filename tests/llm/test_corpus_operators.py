@@ -191,6 +191,59 @@ def test_secrets_are_read_to_their_end():
         assert [text[a:b] for kind, a, b in secret_scan.find_secrets(text) if kind == "named"] == [secret] * bool(secret), text
 
 
+def test_secrets_in_the_syntax_of_many_languages():
+    value = "aB3dE5gH7!kL9"  # A made-up credential.
+    texts = [
+        f'db_pwd = """{value}"""', f"pwd=`{value}`", f"<pwd>{value}</pwd>", f'<add key="DbPwd" value="{value}"/>', f"- name: DB_PWD\n  value: {value}",
+        f"pwd: |\n  {value}\nuser: anna", f'char pwd[] = {{"{value}"}};', f'db_pwd = ["x", "{value}"]', f'login = {{"pwd": "{value}"}}',
+        f'db_pwd = K\nK = "{value}"', f'A = B\ndb_pwd = A\nB = "{value}"', f'A = "{value}"\nB = A\nA = B\npwd = B',
+    ]
+    for text in texts:
+        assert [text[a:b] for _, a, b in secret_scan.find_secrets(text)] == [value], text
+    joined = f'pwd = "{value[:5]}" + \'{value[5:]}\''
+    assert secret_scan.find_secrets(joined) == [("named", 7, len(joined) - 1)]
+    for text in [f'colour = "{value}"', f"<colour>{value}</colour>", 'pwd = {"user": "anna"}', "pwd: |\n  ask the office for it", "pwd = A\nA = pwd"]:
+        assert secret_scan.find_secrets(text) == [], text
+
+
+def _plain_spans(text, kinds):
+    return [(kind, *m.span()) for kind, pattern, fits in kinds for m in re.finditer(pattern, text) if fits(m)]
+
+
+def _luhn(digits):
+    doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+    return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
+def test_fixed_patterns_on_random_texts():
+    """Made-up texts; the patterns in the library are written for speed, these for reading."""
+    secrets = [
+        ("assign", r"""(?ia:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 6),
+        ("access", "AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+        ("hex", "[0-9a-f]+", lambda m: len(m[0]) >= 24),
+    ]
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    personal = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and _luhn(digits(m))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    ]
+    draw, seen = random.Random(3), Counter()
+    parts = ["password", "PASSWD", "Secret", "to\u212aen", "token", "api_key", "apikey", '"', "'", " ", ":", "=", "\n", "x9+/", "abcdef", "AKIA", "ABCDEFGH12345678", "0123456789abcdef"]
+    parts2 = ["@", ".", "a.b", "-", "+", "+1", " ", "(", ")", "0", "7", "12", "255", "256", "0001", "10.0.", "7.255", ".1.2", "4111 1111 1111 1111", "555-1234", "example", ".com", "%", "é", "\u0663"]
+    for _ in range(6000):
+        text = "".join(draw.choices(parts, k=12))
+        want = _plain_spans(text, secrets)
+        assert sorted(s for s in secret_scan.find_secrets(text) if s[0] != "named") == sorted(want), text
+        seen.update(s[0] for s in want)
+        text = "".join(draw.choices(parts2, k=14))
+        want = _plain_spans(text, personal)
+        assert personal_data.find_by_pattern(text) == want, text
+        seen.update(s[0] for s in want)
+    assert len(seen) == 7 and min(seen.values()) > 20
+
+
 def test_personal_data_model_on_held_out_passages():
     # Made-up people.
     lines = []
