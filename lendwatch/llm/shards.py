@@ -2,7 +2,9 @@
 
 A k-d tree over language, source and text size: every part is cut along the
 dimension in which it is widest, where the bytes on both sides stand in the
-ratio of the shards they are to fill.  A cut is found from a histogram that
+ratio of the shards they are to fill.  The width of a part is the share that it
+spans of the whole table: of its languages, of its sources, or of the range of
+its text sizes, in doublings.  A cut is found from a histogram that
 Spark sums up; documents that tie on it, such as those of one large source, are
 told apart by a hash.  The driver only sees one cut per part, so at most as
 many as there are shards, and the finished tree is a few lookups per row: giving
@@ -20,6 +22,8 @@ from lendwatch.workspace import settle
 
 #: Steps of each dimension, and of the hash that breaks ties.
 CELLS = 4096
+#: Index of the text size among the dimensions; the others are names.
+SIZE = 2
 
 
 def document_size() -> Column:
@@ -55,9 +59,22 @@ class Tree:
         return F.aggregate(F.array(*levels), F.lit(0), down)
 
 
-def _cuts(rows: DataFrame, parts: list[int]) -> dict[int, tuple[int, int, int]]:
+def _spread(least: Column, most: Column, cells: Column) -> Column:
+    """Range of the text sizes, or number of names after the first."""
+    return F.when(F.col("dim") == SIZE, most - least).otherwise(cells - 1)
+
+
+def _whole(rows: DataFrame) -> list[int]:
+    """Spread of all rows in each dimension, at least one."""
+    cells = rows.select(F.posexplode("at").alias("dim", "cell")).distinct()
+    found = cells.groupBy("dim").agg(_spread(F.min("cell"), F.max("cell"), F.count("*")).alias("spread")).collect()
+    spread = {r["dim"]: r["spread"] for r in found}
+    return [max(1, spread.get(dim, 1)) for dim in range(SIZE + 1)]
+
+
+def _cuts(rows: DataFrame, parts: list[int], whole: list[int]) -> dict[int, tuple[int, int, int]]:
     """Dimension, cell and tie at which to cut each part, given the shards
-    that each is to fill."""
+    that each is to fill and the spread of all rows."""
     goals = F.get(F.lit([-(-k // 2) / k for k in parts]), F.col("part"))
     cells = (
         rows.select("part", "size", F.posexplode("at").alias("dim", "cell"))
@@ -67,7 +84,7 @@ def _cuts(rows: DataFrame, parts: list[int]) -> dict[int, tuple[int, int, int]]:
     every, up = Window.partitionBy("part", "dim"), Window.partitionBy("part", "dim").orderBy("cell")
     cells = cells.withColumns(
         {
-            "width": F.max("cell").over(every) - F.min("cell").over(every),
+            "width": _spread(F.min("cell").over(every), F.max("cell").over(every), F.count("*").over(every)) / F.get(F.lit(whole), F.col("dim")),
             "goal": goals * F.sum("size").over(every),
             "upto": F.sum("size").over(up),
         }
@@ -87,9 +104,9 @@ def _cuts(rows: DataFrame, parts: list[int]) -> dict[int, tuple[int, int, int]]:
 
 def build_tree(rows: DataFrame, shards: int) -> Tree:
     """Cut ``rows`` (size, at, tie) until every part fills one shard."""
-    parts, tree = [shards], Tree([])
+    parts, tree, whole = [shards], Tree([]), _whole(rows)
     while max(parts) > 1:
-        cuts = _cuts(rows.withColumn("part", tree.part()), parts)
+        cuts = _cuts(rows.withColumn("part", tree.part()), parts, whole)
         level: dict[str, list[int]] = {k: [] for k in ("dim", "cell", "tie", "left", "right")}
         below: list[int] = []
         for part, k in enumerate(parts):

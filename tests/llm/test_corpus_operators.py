@@ -146,6 +146,13 @@ def test_shards(docs, texts):
     assert max(size.values()) <= sum(size.values()) / 5 + 2 * largest
 
 
+def test_shards_are_cut_where_they_are_widest(spark):
+    rows = [(k, "x" * 2 ** (k // 2 % 8), "de" if k % 2 else "en", "s") for k in range(320)]
+    tree = shards.build_tree(shards._rows(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")), 8)
+    # Once each side has one language, only the text sizes differ.
+    assert [level["dim"] for level in tree.levels] == [[0], [2, 2], [2, 2, 2, 2]]
+
+
 def test_mix(spark):
     rows = [(k, f"s{k % 4}" if k % 5 else None, (k * 37) % 400) for k in range(1, 3000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
