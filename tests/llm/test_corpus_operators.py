@@ -87,6 +87,30 @@ def test_repeats(docs, texts):
     assert got == expected
 
 
+def test_repeats_in_random_texts(spark):
+    """Few different words, so that copies meet unlike surroundings, runs and overlaps of their own."""
+    draw = random.Random(5)
+    passages = [[draw.choice("abcdefgh") for _ in range(draw.randrange(15, 400))] for _ in range(12)]
+    texts = {}
+    for k in range(120):
+        parts = [draw.choice(passages) if draw.random() < 0.6 else [draw.choice("abcdefgh")] * draw.randrange(40) for _ in range(draw.randrange(5))]
+        cuts = [p[draw.randrange(5) : len(p) - draw.randrange(5)] for p in parts]
+        texts[k] = " ".join(w for p in cuts for w in p)
+    seen, want = set(), {}
+    for k, text in texts.items():
+        w, gone = text.split(), set()
+        for i in range(len(w) - 19):
+            run = tuple(w[i : i + 20])
+            gone |= set(range(i, i + 20)) if run in seen else set()
+            seen.add(run)
+        want[k] = " ".join(x for i, x in enumerate(w) if i not in gone)
+    rows = [(k, t) for k, t in texts.items()] + [(None, texts[0]), (500, texts[3]), (500, texts[3])]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {r["doc_id"]: r["text"] for r in got if r["doc_id"] not in (None, 500)} == want
+    assert [r["text"] for r in got if r["doc_id"] is None] == [texts[0]]
+    assert [r["n_removed"] for r in got if r["doc_id"] == 500] == [len(texts[3].split()) if len(texts[3].split()) >= 20 else 0] * 2
+
+
 def test_benchmark_overlap(spark, docs, texts, monkeypatch):
     items = {1: " ".join(_prose(2, 25)[3:]), 2: "A B", 3: None, 4: "$", 5: " ".join(_prose(777, 20))}
     word, windows = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), defaultdict(set)
