@@ -2,7 +2,7 @@
 
 A write lands in its own ``data/version=<id>`` folder and becomes visible
 only when a one-row commit marker is written under ``_commits/<id>``.  Readers
-join the data with the committed versions, so a stopped or failed job leaves
+take the folders of committed versions only, so a stopped or failed job leaves
 readers on the previous version, never on a partial one, and no job deletes
 or overwrites files.  Version ids sort by commit time.
 
@@ -90,16 +90,18 @@ class VersionedTable:
         row = self.commits().agg(F.max(VERSION).alias("v")).first()
         return row["v"] if row else None
 
-    def read_all(self, schema: str | None = None) -> DataFrame:
-        """Rows of every committed version, with their ``version``."""
+    def read_all(self, schema: str | None = None, note: str | None = None) -> DataFrame:
+        """Rows of every committed version, or of those committed with
+        ``note``, with their ``version``."""
         if not self.exists():
             raise FileNotFoundError(f"no committed version under {self.root}")
         reader = self.spark.read.option("basePath", self.data_path)
         if schema:
             reader = reader.schema(schema)
         data = reader.parquet(self.data_path)
-        committed = self.commits().select(VERSION).distinct()
-        return data.join(F.broadcast(committed), VERSION)
+        # The ids prune folders; a join would broadcast them for every read.
+        chosen = self.commits() if note is None else self.commits().where(F.col("note") == note)
+        return data.where(F.col(VERSION).isin([r[VERSION] for r in chosen.select(VERSION).distinct().collect()]))
 
     def read_latest(self) -> DataFrame:
         """Rows of the latest committed version (the version column dropped)."""

@@ -1,8 +1,8 @@
 """Structured Streaming versions of the daily metrics and the call load.
 
-Each job reads a relation as a stream of Parquet files, keeps per-day (or
-per-agent-day) running sums in Spark's state store, and publishes every
-changed row through ``foreachBatch`` to a :class:`VersionedTable`.  The
-checkpoint makes restarts resume where they stopped; a replayed micro-batch
-republishes identical rows, so nothing is lost or counted twice.
+Each job reads a relation as a stream of Parquet files and commits what every
+micro-batch adds through ``foreachBatch`` to a :class:`VersionedTable`; readers
+add the batches up.  The checkpoint makes restarts resume where they stopped,
+and a replayed micro-batch that is committed already is skipped, so nothing is
+lost or counted twice.
 """

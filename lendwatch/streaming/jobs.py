@@ -1,23 +1,21 @@
 """Streaming jobs.
 
-State: the daily metrics keep one state row per day (or per agent and day),
-which grows with the calendar, not with the data, so by default no row is
-ever too late: the final result equals the batch metric over the whole
-table whatever the arrival order.  Passing ``lateness`` adds a watermark on
-the row's day; state older than it is dropped, and so are rows arriving
-later than that.  Watermarks need a ``timestamp`` column while the sources
-are zone-less, so the watermark is on ``day_ts``, the start of the row's
-calendar day cast to ``timestamp``: a one-to-one function of the date.
-
-The call load deduplicates against the call table itself instead of
-keeping every call id in state.
+The daily metrics are sums per day (or per agent and day).  Each micro-batch
+is summed on its own and committed, and a reader adds the batches up.  So no
+batch rewrites what earlier ones left, no state is held between batches, and
+no row is ever too late: the final result equals the batch metric over the
+whole table whatever the arrival order.
+
+Loads that take each id once check a batch against a table of the ids taken
+so far instead of keeping every id in state.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,7 +27,6 @@ from lendwatch.sources.schemas import schema_of
 from lendwatch.sources.versioned import VersionedTable
 
 
-
 def read_stream(spark: SparkSession, name: str, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Relation ``name`` as a stream of Parquet files with its declared schema."""
     reader = spark.readStream.schema(schema_of(name))
@@ -38,20 +35,18 @@ def read_stream(spark: SparkSession, name: str, source_dir: str, files_per_trigg
     return reader.parquet(source_dir)
 
 
-def day_ts(c: Column | str) -> Column:
-    x = F.col(c) if isinstance(c, str) else c
-    return F.to_date(x).cast("timestamp")
-
+@dataclass(frozen=True)
+class DailyMetric:
+    """A metric per day (and agent) that adds up over batches."""
 
-def by_day(df: DataFrame, ts_col: str, lateness: str | None) -> DataFrame:
-    """Add ``day_ts`` and, when ``lateness`` is given, a watermark on it."""
-    keyed = df.withColumn("day_ts", day_ts(ts_col))
-    return keyed if lateness is None else keyed.withWatermark("day_ts", lateness)
+    keys: tuple[str, ...]
+    totals: Callable[[DataFrame], DataFrame]  # source rows -> one row of sums per key
+    finish: Callable[[DataFrame], DataFrame] = lambda sums: sums  # adds what follows from the sums
 
 
 @dataclass
 class StreamSink:
-    """Publishes each micro-batch of changed rows as a committed version.
+    """Commits the sums of each micro-batch as a version of its own.
 
     The epochs already published are read once per run (a restart makes a
     new sink) and kept in memory, so a replayed epoch is skipped without
@@ -59,6 +54,7 @@ class StreamSink:
     """
 
     table: VersionedTable
+    metric: DailyMetric
     published: set | None = None
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
@@ -67,16 +63,15 @@ class StreamSink:
         note = f"epoch={epoch_id}"
         if note in self.published:
             return
-        self.table.commit(batch, note=note)
+        self.table.commit(self.metric.totals(batch), note=note)
         self.published.add(note)
 
 
-def _start(agg: DataFrame, sink_root: str, checkpoint: str, name: str, once: bool) -> StreamingQuery:
-    table = VersionedTable(agg.sparkSession, sink_root)
+def _start(rows: DataFrame, metric: DailyMetric, sink_root: str, checkpoint: str, name: str, once: bool) -> StreamingQuery:
+    table = VersionedTable(rows.sparkSession, sink_root)
     writer = (
-        agg.writeStream.queryName(name)
-        .outputMode("update")
-        .foreachBatch(StreamSink(table))
+        rows.writeStream.queryName(name)
+        .foreachBatch(StreamSink(table, metric))
         .option("checkpointLocation", checkpoint)
     )
     if once:
@@ -85,92 +80,128 @@ def _start(agg: DataFrame, sink_root: str, checkpoint: str, name: str, once: boo
 
 
 def current_rows(spark: SparkSession, sink_root: str, keys: list[str]) -> DataFrame:
-    """The latest published value of every key of a streaming sink."""
-    return VersionedTable(spark, sink_root).read_latest_per(*keys)
+    """The metric with these ``keys`` over all batches published so far."""
+    metric = next(m for m in METRICS if m.keys == tuple(keys))
+    rows = VersionedTable(spark, sink_root).read_all().drop("version")
+    sums = [F.sum(c).alias(c) for c in rows.columns if c not in keys]
+    return metric.finish(rows.groupBy(*keys).agg(*sums))
 
 
 # Contact time --------------------------------------------------------------
 
 
-def contact_time_stream(calls: DataFrame, lateness: str | None = None) -> DataFrame:
-    agg = (
-        by_day(cc.contact_calls(calls), "call_ts", lateness)
-        .groupBy("day_ts")
+def contact_time_totals(calls: DataFrame) -> DataFrame:
+    return (
+        cc.contact_calls(calls)
+        .groupBy(F.to_date("call_ts").alias("call_date"))
         .agg(F.count(F.lit(1)).alias("calls"), F.sum("v").alias("wait_sum"))
     )
-    return agg.select(
-        F.to_date("day_ts").alias("call_date"),
-        "calls",
-        round_even(F.col("wait_sum") / F.col("calls")).alias("avg_wait"),
-    )
+
+
+CONTACT_TIME = DailyMetric(
+    ("call_date",), contact_time_totals,
+    lambda sums: sums.withColumn("avg_wait", round_even(F.col("wait_sum") / F.col("calls"))),
+)
 
 
 def start_time_to_contact(spark, source_dir, sink_root, checkpoint, once=True, files_per_trigger=None):
     calls = read_stream(spark, "call_records", source_dir, files_per_trigger)
-    return _start(contact_time_stream(calls), sink_root, checkpoint, "time_to_contact_stream", once)
+    return _start(calls, CONTACT_TIME, sink_root, checkpoint, "time_to_contact_stream", once)
 
 
 # Agent productivity ----------------------------------------------------------
 
 
-def productivity_stream(intervals: DataFrame, lateness: str | None = None) -> DataFrame:
-    agg = (
-        by_day(cc.kept_intervals(intervals), "stat_ts", lateness)
-        .groupBy("agent", "day_ts")
+def productivity_totals(intervals: DataFrame) -> DataFrame:
+    return (
+        cc.kept_intervals(intervals)
+        .groupBy("agent", F.to_date("stat_ts").alias("stat_date"))
         .agg(
             F.count(F.lit(1)).alias("intervals"),
-            F.sum("logged_capped").alias("l"),
-            F.sum("occupation_capped").alias("o"),
+            F.sum("logged_capped").alias("logged"),
+            F.sum("occupation_capped").alias("occupation"),
         )
     )
-    return agg.select(
-        "agent",
-        F.to_date("day_ts").alias("stat_date"),
-        "intervals",
-        round_even(F.coalesce(F.col("o") * 100 / F.col("l"), F.lit(0.0))).alias("production"),
-    )
+
+
+PRODUCTIVITY = DailyMetric(
+    ("agent", "stat_date"), productivity_totals,
+    lambda sums: sums.withColumn(
+        "production", round_even(F.coalesce(F.col("occupation") * 100 / F.col("logged"), F.lit(0.0)))
+    ),
+)
 
 
 def start_agent_productivity(spark, source_dir, sink_root, checkpoint, once=True, files_per_trigger=None):
     intervals = read_stream(spark, "agent_intervals", source_dir, files_per_trigger)
-    return _start(productivity_stream(intervals), sink_root, checkpoint, "agent_productivity_stream", once)
+    return _start(intervals, PRODUCTIVITY, sink_root, checkpoint, "agent_productivity_stream", once)
+
+
+# Loads that take each key once -------------------------------------------------
+
+
+@dataclass
+class TakenKeys:
+    """The keys that a load has taken so far: an id and its date, one version
+    per epoch.
+
+    The files hold nothing else and lie in no folder per date, so checking a
+    batch stays cheap.  Only keys of dates between the batch's first and last
+    are read.  The join is a merge join however small its sides look: these
+    tables grow, and a broadcast would pass them through the driver each time.
+    """
+
+    table: VersionedTable
+    id_col: str
+    date_col: str
+    epochs: set | None = None
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The distinct keys of ``rows`` that no epoch has taken."""
+        keys = rows.select(self.id_col, self.date_col).distinct()
+        if not self.table.exists():
+            return keys
+        first, last = rows.agg(F.min(self.date_col), F.max(self.date_col)).first()
+        taken = self.table.read_all().where(F.col(self.date_col).between(first, last))
+        return keys.join(taken.select(*keys.columns).hint("merge"), keys.columns, "left_anti")
+
+    def take(self, rows: DataFrame, note: str) -> DataFrame:
+        """The keys that are new with the epoch ``note``; a replayed epoch
+        gets the same ones again."""
+        if self.epochs is None:
+            self.epochs = self.table.notes()
+        if note not in self.epochs:
+            self.table.commit(self.unseen(rows), note=note)
+            self.epochs.add(note)
+        return self.table.read_all(note=note).select(self.id_col, self.date_col)
 
 
 # Loan production ---------------------------------------------------------------
 
 
+def production_totals(loans: DataFrame) -> DataFrame:
+    return loans.groupBy("orig_date").agg(F.count(F.lit(1)).alias("loans"))
+
+
+LOAN_PRODUCTION = DailyMetric(("orig_date",), production_totals)
+
+
 @dataclass
 class LoanProductionSink:
-    """Lands each batch's new loans (a loan id once) and republishes the
-    count of every origination date the batch touched."""
+    """Counts each batch's new loans (a loan id once) per origination date."""
 
-    loans: VersionedTable
-    counts: VersionedTable
+    loans: TakenKeys
+    counts: StreamSink
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        note = f"epoch={epoch_id}"
-        keyed = batch.select("loan_id", F.to_date("origination_ts").alias("orig_date"))
-        dates = [r["orig_date"] for r in keyed.select("orig_date").distinct().collect()]
-        if note not in self.loans.notes():
-            fresh = keyed.dropDuplicates(["loan_id", "orig_date"])
-            if self.loans.exists():
-                landed = self.loans.read_all().where(F.col("orig_date").isin(dates)).select("loan_id", "orig_date")
-                fresh = fresh.join(landed, ["loan_id", "orig_date"], "left_anti")
-            self.loans.commit(fresh, partition_by=("orig_date",), note=note)
-        if note in self.counts.notes() or not dates:
-            return
-        per_day = (
-            self.loans.read_all()
-            .where(F.col("orig_date").isin(dates))
-            .groupBy("orig_date")
-            .agg(F.count(F.lit(1)).alias("loans"))
-        )
-        self.counts.commit(per_day, note=note)
+        fresh = self.loans.take(batch.withColumn("orig_date", F.to_date("origination_ts")), f"epoch={epoch_id}")
+        self.counts(fresh, epoch_id)
 
 
 def start_loan_production(spark, source_dir, sink_root, checkpoint, once=True, files_per_trigger=None):
     loans = read_stream(spark, "loan_accounts", source_dir, files_per_trigger)
-    sink = LoanProductionSink(VersionedTable(spark, f"{sink_root}-loans"), VersionedTable(spark, sink_root))
+    taken = TakenKeys(VersionedTable(spark, f"{sink_root}-loans"), "loan_id", "orig_date")
+    sink = LoanProductionSink(taken, StreamSink(VersionedTable(spark, sink_root), LOAN_PRODUCTION))
     writer = (
         loans.writeStream.queryName("loan_production_stream")
         .foreachBatch(sink)
@@ -184,24 +215,26 @@ def start_loan_production(spark, source_dir, sink_root, checkpoint, once=True, f
 # Payment returns ---------------------------------------------------------------
 
 
-def returns_stream(payments: DataFrame, lateness: str | None = None) -> DataFrame:
-    status = F.col("payment_status")
-    dated = by_day(payments.where(F.col("effective_ts").isNotNull()), "effective_ts", lateness)
-    returned, settled = pay.returned_counts(status)
-    agg = dated.groupBy("day_ts").agg(
+def returns_totals(payments: DataFrame) -> DataFrame:
+    returned, settled = pay.returned_counts(F.col("payment_status"))
+    dated = payments.where(F.col("effective_ts").isNotNull())
+    return dated.groupBy(F.to_date("effective_ts").alias("eff_date")).agg(
         settled.alias("settled"), returned.alias("returned")
     )
-    return agg.select(
-        F.to_date("day_ts").alias("eff_date"),
-        "settled",
-        "returned",
-        percent_trunc("returned", "settled").alias("percent"),
-    )
+
+
+PAYMENT_RETURNS = DailyMetric(
+    ("eff_date",), returns_totals,
+    lambda sums: sums.withColumn("percent", percent_trunc("returned", "settled")),
+)
 
 
 def start_payment_returns(spark, source_dir, sink_root, checkpoint, once=True, files_per_trigger=None):
     payments = read_stream(spark, "loan_payments", source_dir, files_per_trigger)
-    return _start(returns_stream(payments), sink_root, checkpoint, "payment_returns_stream", once)
+    return _start(payments, PAYMENT_RETURNS, sink_root, checkpoint, "payment_returns_stream", once)
+
+
+METRICS = (CONTACT_TIME, PRODUCTIVITY, LOAN_PRODUCTION, PAYMENT_RETURNS)
 
 
 # Call load ---------------------------------------------------------------------

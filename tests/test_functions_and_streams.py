@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from lendwatch.functions import day_label, param_field, percent_trunc, trailing_window
 from lendwatch.sources import schemas, writers
+from lendwatch.sources.versioned import VersionedTable
 from lendwatch.streaming import jobs
 from lendwatch.workspace import scratch_dir
 
@@ -74,6 +75,27 @@ def test_returns_stream_survives_restart_and_late_rows(spark):
     assert got == {"2024-01-01": (1, 1, 100), "2024-03-01": (3, 1, 33), "2024-03-02": (1, 1, 100)}
 
 
+def _loans(spark, rows):
+    return spark.createDataFrame(
+        [(i, f"{i:010d}", i, "ST01", "Open", dt.datetime.fromisoformat(t), None, None, Decimal("100.00")) for i, t in rows],
+        schemas.LOAN_ACCOUNTS,
+    )
+
+
+def test_loan_stream_counts_each_loan_once_without_broadcasts(spark):
+    root = scratch_dir(spark, "test-loan-stream")
+    files = [[(1, "2024-03-01 10:00:00"), (2, "2024-03-02 10:00:00")],
+             [(1, "2024-03-01 10:00:00"), (3, "2024-03-01 12:00:00")], [(2, "2024-03-02 10:00:00")]]
+    for i, rows in enumerate(files):
+        _loans(spark, rows).coalesce(1).write.parquet(f"{root}/src/part-{i}")
+        jobs.start_loan_production(spark, f"{root}/src/*", f"{root}/sink", f"{root}/ck").awaitTermination()
+    got = {r["orig_date"].isoformat(): r["loans"] for r in jobs.current_rows(spark, f"{root}/sink", ["orig_date"]).collect()}
+    assert got == {"2024-03-01": 2, "2024-03-02": 1}
+    landed = VersionedTable(spark, f"{root}/sink-loans")
+    plans = [landed.read_all(), jobs.TakenKeys(landed, "loan_id", "orig_date").unseen(landed.read_all())]
+    assert not any("Broadcast" in p._jdf.queryExecution().executedPlan().toString() for p in plans)
+
+
 def test_metrics_prune_date_partitions_of_ingested_tables(spark, data_root):
     from lendwatch.operators import call_center as cc
     from lendwatch.plans import ingest
