@@ -96,6 +96,32 @@ def test_loan_stream_counts_each_loan_once_without_broadcasts(spark):
     assert not any("Broadcast" in p._jdf.queryExecution().executedPlan().toString() for p in plans)
 
 
+def _calls(spark, rows):
+    # Made-up calls for the test.
+    return spark.createDataFrame(
+        [(i, dt.datetime.fromisoformat(t), "LOANS<-", "agent7", f"id=1:a=2:w={w}", 60, "Answered", "5550100") for i, t, w in rows],
+        schemas.CALL_RECORDS,
+    )
+
+
+CALL_FILES = [
+    [(1, "2024-03-01 10:00:00", 2), (2, "2024-03-02 10:00:00", 4)],
+    [(1, "2024-03-01 10:00:00", 2), (3, "2024-03-01 12:00:00", 5)],
+]
+
+
+def test_contact_time_stream_adds_up_batches_without_state(spark):
+    root = scratch_dir(spark, "test-contact-stream")
+    for i, rows in enumerate(CALL_FILES):
+        _calls(spark, rows).coalesce(1).write.parquet(f"{root}/src/part-{i}")
+        query = jobs.start_time_to_contact(spark, f"{root}/src/*", f"{root}/sink", f"{root}/ck")
+        query.awaitTermination()
+        assert all(p["stateOperators"] == [] for p in query.recentProgress)
+    got = {r["call_date"].isoformat(): (r["calls"], r["avg_wait"])
+           for r in jobs.current_rows(spark, f"{root}/sink", ["call_date"]).collect()}
+    assert got == {"2024-03-01": (3, 3.0), "2024-03-02": (1, 4.0)}
+
+
 def test_metrics_prune_date_partitions_of_ingested_tables(spark, data_root):
     from lendwatch.operators import call_center as cc
     from lendwatch.plans import ingest
