@@ -122,6 +122,21 @@ def test_contact_time_stream_adds_up_batches_without_state(spark):
     assert got == {"2024-03-01": (3, 3.0), "2024-03-02": (1, 4.0)}
 
 
+def test_productivity_stream_adds_up_batches_without_state(spark):
+    root = scratch_dir(spark, "test-productivity-stream")
+    day = dt.datetime(2024, 3, 1, 9)
+    for i, (logged, busy) in enumerate([(900, 450), (300, 300)]):
+        # Made-up interval statistics for the test.
+        stats = f'{{"logged": {logged}, "occupation": {busy}, "state": "ok"}}'
+        rows = spark.createDataFrame([("agent7", day, stats, 900)], schemas.AGENT_INTERVALS)
+        rows.coalesce(1).write.parquet(f"{root}/src/part-{i}")
+        query = jobs.start_agent_productivity(spark, f"{root}/src/*", f"{root}/sink", f"{root}/ck")
+        query.awaitTermination()
+        assert all(p["stateOperators"] == [] for p in query.recentProgress)
+    got = jobs.current_rows(spark, f"{root}/sink", ["agent", "stat_date"]).collect()
+    assert [(r["intervals"], r["production"]) for r in got] == [(2, 62.0)]
+
+
 def test_metrics_prune_date_partitions_of_ingested_tables(spark, data_root):
     from lendwatch.operators import call_center as cc
     from lendwatch.plans import ingest
