@@ -244,32 +244,35 @@ METRICS = (CONTACT_TIME, PRODUCTIVITY, LOAN_PRODUCTION, PAYMENT_RETURNS)
 class CallLoadSink:
     """Appends each micro-batch's new calls to the call table.
 
-    A call and its copies share ``call_date``, so a batch is checked only
-    against the call ids already loaded for the dates it touches (partition
-    pruning on the table), which keeps the load exact for any lateness
-    without holding every call id in streaming state.
+    Whether a call is new is asked of the taken keys next to the table, which
+    keeps the load exact for any lateness without holding every call id in
+    streaming state.
     """
 
     table: VersionedTable
+    calls: TakenKeys
+    epochs: set | None = None
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        if self.epochs is None:
+            self.epochs = self.table.notes()
         note = f"epoch={epoch_id}"
-        if note in self.table.notes():
+        if note in self.epochs:
             return
-        fresh = batch.dropDuplicates(["call_id"]).withColumn("call_date", F.to_date("call_ts"))
-        if self.table.exists():
-            dates = [r["call_date"] for r in fresh.select("call_date").distinct().collect()]
-            loaded = self.table.read_all().where(F.col("call_date").isin(dates)).select("call_id", "call_date")
-            fresh = fresh.join(loaded, ["call_id", "call_date"], "left_anti")
+        dated = batch.withColumn("call_date", F.to_date("call_ts"))
+        new = self.calls.take(dated, note).hint("merge")
+        fresh = dated.join(new, ["call_id", "call_date"], "left_semi").dropDuplicates(["call_id"])
         self.table.commit(fresh.hint("rebalance", "call_date"), partition_by=("call_date",), note=note)
+        self.epochs.add(note)
 
 
 def start_calls_load(spark, source_dir, table_root, checkpoint, once=True, files_per_trigger=None):
     """Append distinct calls to the call table partitioned by call date."""
     calls = read_stream(spark, "call_records", source_dir, files_per_trigger)
+    taken = TakenKeys(VersionedTable(spark, f"{table_root.rstrip('/')}/taken"), "call_id", "call_date")
     writer = (
         calls.writeStream.queryName("calls_ingest_stream")
-        .foreachBatch(CallLoadSink(VersionedTable(spark, table_root)))
+        .foreachBatch(CallLoadSink(VersionedTable(spark, table_root), taken))
         .option("checkpointLocation", checkpoint)
     )
     if once:

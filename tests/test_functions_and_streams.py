@@ -110,6 +110,16 @@ CALL_FILES = [
 ]
 
 
+def test_call_load_takes_repeated_deliveries_once_without_broadcasts(spark):
+    root = scratch_dir(spark, "test-call-load")
+    for i, rows in enumerate(CALL_FILES):
+        _calls(spark, rows).coalesce(1).write.parquet(f"{root}/src/part-{i}")
+        jobs.start_calls_load(spark, f"{root}/src/*", f"{root}/table", f"{root}/ck").awaitTermination()
+    loaded = jobs.loaded_calls(spark, f"{root}/table")
+    assert sorted(r["call_id"] for r in loaded.collect()) == [1, 2, 3]
+    assert "Broadcast" not in loaded._jdf.queryExecution().executedPlan().toString()
+
+
 def test_contact_time_stream_adds_up_batches_without_state(spark):
     root = scratch_dir(spark, "test-contact-stream")
     for i, rows in enumerate(CALL_FILES):
