@@ -1,9 +1,11 @@
 """Keeping the dashboard current as source rows arrive.
 
 Each of the six relations is read as a stream.  Every micro-batch is landed
-in that relation's versioned table (once per epoch), and then only the
-slots that read the relation are recomputed from the landed rows and
-published to the dashboard store.  When every row has arrived the published
+in that relation's versioned table (once per epoch), and then the slots that
+read the relation are recomputed from the landed rows and published to the
+dashboard store.  Publishing runs beside the streams: one publication takes in
+all batches landed since the last, so a backlog of many small batches does not
+read the landed rows once for each of them.  When every row has arrived the published
 slots equal a full refresh over the complete tables, whatever the arrival
 order, batch sizes or restarts: the slots are functions of the landed
 tables, and landing is idempotent per epoch.
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +48,11 @@ class IncrementalDashboard:
         self.root = root.rstrip("/")
         self.as_of = as_of
         self._publishing = threading.Lock()
+        self._publisher = ThreadPoolExecutor(max_workers=1, thread_name_prefix="dashboard-publisher")
+        self._stale: set[str] = set()  # metrics with landed rows that no publication has read
+        self._marking = threading.Lock()
+        self._waiting = False  # whether a publication is due that has not begun
+        self._last: Future | None = None
         self.store = db.DashboardStore(spark, f"{self.root}/store")
 
     def landed(self, name: str) -> VersionedTable:
@@ -75,10 +83,35 @@ class IncrementalDashboard:
             note = f"epoch={epoch_id}"
             if note not in table.notes():
                 table.commit(batch, note=note)
-            self.publish(metrics)
+            self._publish_soon(metrics)
 
         return handle
 
+    def _publish_soon(self, metrics: tuple[str, ...]) -> None:
+        """Have ``metrics`` published after what is being published now.
+        Raises what stopped the last publication; its slots stay stale."""
+        with self._marking:
+            self._stale.update(metrics)
+            last = self._last
+            if last is not None and last.done():
+                self._last = None
+                last.result()
+            if not self._waiting:
+                self._waiting = True
+                self._last = self._publisher.submit(self._publish_stale)
+
+    def _publish_stale(self) -> None:
+        with self._marking:
+            self._waiting = False
+            metrics = tuple(sorted(self._stale))
+            self._stale.clear()
+        try:
+            self.publish(metrics)
+        except Exception:
+            with self._marking:
+                self._stale.update(metrics)
+            raise
+
     def publish(self, metrics: tuple[str, ...] | None = None) -> None:
         chosen = db.slots_for(metrics=metrics)
         # Streams share slots.  One at a time reads the landed rows and commits,
@@ -89,7 +122,11 @@ class IncrementalDashboard:
 
     def start(self, sources: dict[str, str], files_per_trigger: int | None = None, once: bool = True):
         """Start one streaming query per relation; ``sources`` maps relation
-        names to folders of arriving Parquet files."""
+        names to folders of arriving Parquet files.  Slots of rows landed by an
+        earlier run are published again, as it may have stopped before that."""
+        for name in sources:
+            if self.landed(name).exists():
+                self._publish_soon(RELATION_SLOTS[name][1])
         queries = []
         for name, folder in sources.items():
             writer = (
@@ -104,4 +141,7 @@ class IncrementalDashboard:
         return queries
 
     def published(self) -> DataFrame:
+        """The current series, once all rows landed so far are in them."""
+        if self._last is not None:
+            self._last.result()
         return db.published_series(self.store)

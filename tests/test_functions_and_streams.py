@@ -10,6 +10,7 @@ from lendwatch.functions import day_label, param_field, percent_trunc, trailing_
 from lendwatch.sources import schemas, writers
 from lendwatch.sources.versioned import VersionedTable
 from lendwatch.streaming import jobs
+from lendwatch.streaming.dashboard import IncrementalDashboard
 from lendwatch.workspace import scratch_dir
 
 
@@ -147,6 +148,18 @@ def test_productivity_stream_adds_up_batches_without_state(spark):
     assert [(r["intervals"], r["production"]) for r in got] == [(2, 62.0)]
 
 
+def test_dashboard_publishes_waiting_batches_together(spark):
+    board = IncrementalDashboard(spark, scratch_dir(spark, "test-board"), "2024-03-02")
+    land = board.on_batch("call_records")
+    rounds, publish = [], board.publish
+    board.publish = lambda metrics=None: (rounds.append(metrics), publish(metrics))
+    with board._publishing:  # a publication is under way while four batches land
+        for epoch in range(4):
+            land(_calls(spark, [(epoch, "2024-03-01 10:00:00", epoch)]), epoch)
+    assert [(r["metric"], r["value"]) for r in board.published().collect()] == [("timeToContact", 2.0)]
+    assert len(rounds) <= 2
+
+
 def test_metrics_prune_date_partitions_of_ingested_tables(spark, data_root):
     from lendwatch.operators import call_center as cc
     from lendwatch.plans import ingest
