@@ -133,7 +133,14 @@ def _production(occupied_sum: str, logged_sum: str):
 
 
 def kept_intervals(intervals: DataFrame) -> DataFrame:
-    return agent_interval_values(intervals).where(F.col("logged") > 0)
+    """The values of intervals with logged time.
+
+    They pass through ``inline`` because Spark would otherwise move the filter
+    before the parsing, and read each JSON text several times more for it.
+    """
+    values = agent_interval_values(intervals)
+    read = F.struct(*[c for c in values.columns if c not in ("agent", "stat_ts")])
+    return values.select("agent", "stat_ts", F.inline(F.array(read))).where(F.col("logged") > 0)
 
 
 def agent_productivity(

@@ -27,11 +27,22 @@ from lendwatch.sources.schemas import schema_of
 from lendwatch.sources.versioned import VersionedTable
 
 
+# The most input, in Parquet files, that one micro-batch takes by default.
+BATCH_BYTES = 1 << 30
+
+
 def read_stream(spark: SparkSession, name: str, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Relation ``name`` as a stream of Parquet files with its declared schema."""
+    """Relation ``name`` as a stream of Parquet files with its declared schema.
+
+    A micro-batch takes ``files_per_trigger`` files or, if that is not given,
+    files of up to ``BATCH_BYTES``.  A backlog of many files then needs few
+    batches, and each of them has work for all executors.
+    """
     reader = spark.readStream.schema(schema_of(name))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(source_dir)
 
 

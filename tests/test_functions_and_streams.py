@@ -148,6 +148,27 @@ def test_productivity_stream_adds_up_batches_without_state(spark):
     assert [(r["intervals"], r["production"]) for r in got] == [(2, 62.0)]
 
 
+def test_interval_json_is_parsed_once_per_row(spark):
+    stats = '{"logged": 900, "occupation": 450}'  # made up for the test
+    rows = spark.createDataFrame([("agent7", dt.datetime(2024, 3, 1, 9), stats, 900)], schemas.AGENT_INTERVALS)
+    plan = jobs.productivity_totals(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_stream_batches_are_limited_by_size(spark, monkeypatch):
+    root = scratch_dir(spark, "test-batch-size")
+    for i in range(3):
+        _calls(spark, [(i, "2024-03-01 10:00:00", 2)]).coalesce(1).write.parquet(f"{root}/src/part-{i}")
+    epochs = {}
+    for limit in (jobs.BATCH_BYTES, 1):
+        monkeypatch.setattr(jobs, "BATCH_BYTES", limit)
+        sink = f"{root}/sink-{limit}"
+        jobs.start_time_to_contact(spark, f"{root}/src/*", sink, f"{root}/ck-{limit}").awaitTermination()
+        assert [r["calls"] for r in jobs.current_rows(spark, sink, ["call_date"]).collect()] == [3]
+        epochs[limit] = len(VersionedTable(spark, sink).notes())
+    assert list(epochs.values()) == [1, 3]
+
+
 def test_dashboard_publishes_waiting_batches_together(spark):
     board = IncrementalDashboard(spark, scratch_dir(spark, "test-board"), "2024-03-02")
     land = board.on_batch("call_records")
